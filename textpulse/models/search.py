@@ -24,7 +24,7 @@ from textpulse.models import evaluation as ev
 from textpulse.models import features as fx
 
 FOREST_SEED = 2000
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -84,26 +84,32 @@ def cross_validate(
     """(candidate, fold, auc) for every candidate and fold of the train rows."""
     base = fx.term_frequencies(train.withColumn("fold", fx.fold_column())).select("tweet_id", "label", "fold", "tf")
     base = base.persist()
-    results = []
+    cached: list[DataFrame] = [base]
     try:
+        fold_data = []
         for f in range(folds):
             fit_rows = base.where(F.col("fold") != f)
             held = base.where(F.col("fold") == f)
             idf_model = fx.idf().fit(fit_rows)
             fit_feat = idf_model.transform(fit_rows).select("label", "features").persist()
             held_feat = idf_model.transform(held).select("label", "features").persist()
-
-            def run(c: Candidate, fit_feat=fit_feat, held_feat=held_feat, f=f):
-                model = c.make().fit(fit_feat)
-                auc = ev.roc_auc(score(model, held_feat), "label", "probability_1").first()["auc"]
-                return (c.name, f, auc)
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                results.extend(pool.map(run, candidates))
-            fit_feat.unpersist()
-            held_feat.unpersist()
+            cached += [fit_feat, held_feat]
+            fold_data.append((fit_feat, held_feat))
+
+        def run(task):
+            c, f = task
+            fit_feat, held_feat = fold_data[f]
+            model = c.make().fit(fit_feat)
+            auc = ev.roc_auc(score(model, held_feat), "label", "probability_1").first()["auc"]
+            return (c.name, f, auc)
+
+        # Slowest family first, so the long fits start while the short ones fill the gaps.
+        tasks = sorted(((c, f) for f in range(folds) for c in candidates), key=lambda t: "Forest" not in t[0].name)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(run, tasks))
     finally:
-        base.unpersist()
+        for df in cached:
+            df.unpersist()
     schema = T.StructType(
         [T.StructField("candidate", T.StringType()), T.StructField("fold", T.IntegerType()), T.StructField("auc", T.DoubleType())]
     )
