@@ -8,7 +8,8 @@ fitted, and the IDF sees train rows only.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, IDF, StringIndexer, StringIndexerModel, Tokenizer
+import numpy as np
+from pyspark.ml.feature import HashingTF, IDF, IDFModel, StringIndexer, StringIndexerModel, Tokenizer, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,6 +82,18 @@ def idf(input_col: str = "tf", output_col: str = "features", min_doc_freq: int =
     return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=min_doc_freq)
 
 
+def active_slicer(idf_model: IDFModel, input_col: str = "features", output_col: str = "active") -> VectorSlicer:
+    """Keep only the buckets with a non-zero IDF, i.e. those in at least ``minDocFreq`` fit rows.
+
+    Every other bucket is zero in every TF-IDF vector, so it can never split a tree or earn a
+    coefficient; dropping it leaves those models' search space unchanged while their cost stops
+    growing with the full hash width. The index list comes from the fitted model on the driver
+    and is bounded by the number of buckets.
+    """
+    active = np.flatnonzero(idf_model.idf.toArray() > 0).tolist() or [0]
+    return VectorSlicer(inputCol=input_col, outputCol=output_col, indices=active)
+
+
 def label_indexer(input_col: str = "target_text", output_col: str = "label") -> StringIndexer:
     """Targets as text, sorted ascending, get labels 0.0, 1.0, ...; so 0 (negative) is 0.0."""
     return StringIndexer(inputCol=input_col, outputCol=output_col, stringOrderType="alphabetAsc")

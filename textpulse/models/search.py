@@ -16,7 +16,7 @@ from typing import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,16 @@ PARALLEL_FITS = 8
 
 @dataclass(frozen=True)
 class Candidate:
+    """A named estimator. ``compact`` candidates train on the non-zero-IDF buckets only;
+    naive Bayes keeps the full hash width because its smoothing depends on it."""
+
     name: str
     make: Callable[[], object]
+    compact: bool = True
+
+    def estimator(self):
+        est = self.make()
+        return est.setFeaturesCol("active") if self.compact else est
 
 
 def _logistic(reg: float, mix: float):
@@ -56,8 +64,8 @@ CANDIDATES = (
     Candidate("LogisticRegression[0.04, 0.1]", _logistic(0.04, 0.1)),
     Candidate("LogisticRegression[0.04, 0.4]", _logistic(0.04, 0.4)),
     Candidate("RandomForestClassifier[]", _forest),
-    Candidate("NaiveBayes[0.4]", _bayes(0.4)),
-    Candidate("NaiveBayes[1.0]", _bayes(1.0)),
+    Candidate("NaiveBayes[0.4]", _bayes(0.4), compact=False),
+    Candidate("NaiveBayes[1.0]", _bayes(1.0), compact=False),
 )
 
 
@@ -91,15 +99,16 @@ def cross_validate(
             fit_rows = base.where(F.col("fold") != f)
             held = base.where(F.col("fold") == f)
             idf_model = fx.idf().fit(fit_rows)
-            fit_feat = idf_model.transform(fit_rows).select("label", "features").persist()
-            held_feat = idf_model.transform(held).select("label", "features").persist()
+            slicer = fx.active_slicer(idf_model)
+            fit_feat = slicer.transform(idf_model.transform(fit_rows)).select("label", "features", "active").persist()
+            held_feat = slicer.transform(idf_model.transform(held)).select("label", "features", "active").persist()
             cached += [fit_feat, held_feat]
             fold_data.append((fit_feat, held_feat))
 
         def run(task):
             c, f = task
             fit_feat, held_feat = fold_data[f]
-            model = c.make().fit(fit_feat)
+            model = c.estimator().fit(fit_feat)
             auc = ev.roc_auc(score(model, held_feat), "label", "probability_1").first()["auc"]
             return (c.name, f, auc)
 
@@ -122,8 +131,6 @@ def leaderboard(fold_aucs: DataFrame, candidates=CANDIDATES) -> DataFrame:
     grid = spark.createDataFrame([(i, c.name) for i, c in enumerate(candidates)], "grid_index INT, candidate STRING")
     means = fold_aucs.groupBy("candidate").agg(F.avg("auc").alias("mean_auc"))
     joined = grid.join(means, "candidate", "left").select("grid_index", "candidate", "mean_auc")
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("grid_index").asc())
     return joined.withColumn("rank", F.row_number().over(w))
 
@@ -139,9 +146,21 @@ def best_and_worst(board: DataFrame) -> DataFrame:
 
 
 def refit(train: DataFrame, c: Candidate) -> PipelineModel:
-    """The candidate as a text-to-prediction pipeline fitted on all train rows."""
-    pipe = Pipeline(stages=[fx.tokenizer(), fx.hashing_tf(), fx.idf(), c.make()])
-    return pipe.fit(train.select("text", "label"))
+    """The candidate as a text-to-prediction pipeline fitted on all train rows.
+
+    Stages: tokenizer, hashed counts, IDF, (active-bucket slicer), classifier; the whole
+    pipeline is one saveable model that scores raw text in batch or streaming.
+    """
+    rows = train.select("text", "label")
+    prefix = Pipeline(stages=[fx.tokenizer(), fx.hashing_tf(), fx.idf()]).fit(rows)
+    stages = list(prefix.stages)
+    data = prefix.transform(rows)
+    if c.compact:
+        slicer = fx.active_slicer(stages[-1])
+        stages.append(slicer)
+        data = slicer.transform(data)
+    stages.append(c.estimator().fit(data))
+    return PipelineModel(stages=stages)
 
 
 def load_model(path: str) -> PipelineModel:
