@@ -175,3 +175,22 @@ def test_saved_model_predicts_the_same_after_loading(spark):
     a = search.score(model, labelled).select("tweet_id", "probability_1").collect()
     b = search.score(search.load_model(path), labelled).select("tweet_id", "probability_1").collect()
     assert sorted(a) == sorted(b)
+
+
+def _wilson(k, n, z=ev.SHARE_Z):
+    p = k / n
+    centre = (p + z * z / (2 * n)) / (1 + z * z / n)
+    half = z / (1 + z * z / n) * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+    return max(centre - half, 0.0), min(centre + half, 1.0)
+
+
+def test_daily_share_interval_matches_its_formula(spark):
+    # Predictions made up for the test: a day with no positives, one with all, a mixed one.
+    rows = [("d1", 0.0)] * 7 + [("d2", 1.0)] * 3 + [("d3", 1.0)] * 40 + [("d3", 0.0)] * 60
+    got = {r["day"]: r for r in ev.daily_positive_share(spark.createDataFrame(rows, "day STRING, prediction DOUBLE")).collect()}
+    for day, k, n in (("d1", 0, 7), ("d2", 3, 3), ("d3", 40, 100)):
+        low, high = _wilson(k, n)
+        r = got[day]
+        assert (r["posts"], r["positive"]) == (n, k) and r["share"] == pytest.approx(k / n)
+        assert r["share_low"] == pytest.approx(low) and r["share_high"] == pytest.approx(high)
+        assert 0.0 <= r["share_low"] <= r["share"] <= r["share_high"] <= 1.0

@@ -24,6 +24,7 @@ PAIRS = {
     "spam_filter": (cj.spam_filter, cj.SPAM_FILTER_SQL),
     "status_dedupe": (cj.status_dedupe, cj.STATUS_DEDUPE_SQL),
     "captured_posts": (cj.captured_posts, cj.CAPTURED_POSTS_SQL),
+    "capture_sources": (cj.capture_sources, cj.CAPTURE_SOURCES_SQL),
     "capture_funnel": (cj.capture_funnel, cj.CAPTURE_FUNNEL_SQL),
     "daily_capture_counts": (cj.daily_capture_counts, cj.DAILY_CAPTURE_COUNTS_SQL),
     "keyword_daily_counts": (cj.keyword_daily_counts, cj.KEYWORD_DAILY_COUNTS_SQL),
@@ -49,6 +50,7 @@ PAIRS = {
     "cases_by_date": (kj.cases_by_date, kj.CASES_BY_DATE_SQL),
     "cases_vs_recovered": (kj.cases_vs_recovered, kj.CASES_VS_RECOVERED_SQL),
     "latest_per_state": (kj.latest_per_state, kj.LATEST_PER_STATE_SQL),
+    "province_daily_growth": (kj.province_daily_growth, kj.PROVINCE_DAILY_GROWTH_SQL),
     "sort_by_date": (kj.sort_by_date, kj.SORT_BY_DATE_SQL),
     "top_k_recent": (kj.top_k_recent, kj.TOP_K_RECENT_SQL),
     "state_case_map": (kj.state_case_map, kj.STATE_CASE_MAP_SQL),

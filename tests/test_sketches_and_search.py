@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from textpulse.functions.casts import utc_day
 from textpulse.operators import capture as cap
 from textpulse.operators import terms
 from textpulse.plans import capture_jobs, sentiment_jobs, stream_jobs
@@ -88,6 +89,12 @@ def test_scoring_jobs_cover_their_rows(spark, search_outputs):
     daily = capture_jobs.keyword_daily_counts(spark, folder)
     assert sorted(by_kw.select("keyword", "day", "posts").collect()) == sorted(daily.collect())
     assert by_kw.where((F.col("positive") < 0) | (F.col("positive") > F.col("posts"))).count() == 0
+    per_day = scored.join(captured.select("tweet_id", utc_day("date").alias("day")), "tweet_id").groupBy("day").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("prediction") == 1.0).alias("positive")
+    )
+    share = stream_jobs.sentiment_daily_share(spark, folder)
+    assert sorted(share.select("day", "posts", "positive").collect()) == sorted(per_day.collect())
+    assert share.where(~((F.col("share_low") <= F.col("share")) & (F.col("share") <= F.col("share_high")))).count() == 0
     log = read_table(spark, folder, "capture_log")
     file_scores = stream_jobs.capture_file_scoring(spark, folder)
     assert file_scores.count() == log.count()

@@ -174,3 +174,38 @@ def test_report(scored: DataFrame, label_col: str = "label", score_col: str = "p
     )
     pairs = [("hard_roc_auc", "hard_roc_auc"), ("hard_pr_auc", "hard_pr_auc"), ("correct", "correct"), ("incorrect", "incorrect"), *CLASS_MARGINALS]
     return auc.unionByName(_stack(counts, pairs, "metric", "value", "DOUBLE"))
+
+
+# Two-sided 95% normal quantile of the share intervals.
+SHARE_Z = 1.959963984540054
+
+
+def wilson_interval(successes: Column, trials: Column, z: float = SHARE_Z) -> tuple[Column, Column]:
+    """Lower and upper Wilson score bounds of a binomial share (NULL when there are no trials).
+
+    Unlike the normal approximation, the bounds stay inside [0, 1] and remain sensible for
+    days with few posts or a share near 0 or 1.
+    """
+    n = trials.cast("double")
+    p = successes.cast("double") / n
+    z2 = z * z
+    centre = (p + F.lit(z2) / (2 * n)) / (1 + F.lit(z2) / n)
+    half = (F.lit(z) / (1 + F.lit(z2) / n)) * F.sqrt(p * (1 - p) / n + F.lit(z2) / (4 * n * n))
+    ok = trials > 0
+    # The interval always holds p; clamping to p only removes rounding at p = 0 or 1.
+    low = F.least(F.greatest(centre - half, F.lit(0.0)), p)
+    high = F.greatest(F.least(centre + half, F.lit(1.0)), p)
+    return F.when(ok, low), F.when(ok, high)
+
+
+def daily_positive_share(scored: DataFrame, day_col: str = "day", prediction_col: str = "prediction") -> DataFrame:
+    """(day, posts, positive, share, share_low, share_high): share predicted positive per day."""
+    per_day = scored.groupBy(day_col).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col(prediction_col) == 1.0).alias("positive")
+    )
+    low, high = wilson_interval(F.col("positive"), F.col("posts"))
+    return per_day.select(
+        day_col, "posts", "positive",
+        (F.col("positive") / F.col("posts")).alias("share"),
+        low.alias("share_low"), high.alias("share_high"),
+    )

@@ -132,3 +132,21 @@ def keyword_daily_counts(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAU
         .groupBy("keyword", "day")
         .agg(F.count(F.lit(1)).alias("posts"))
     )
+
+
+def capture_sources(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    """(day, source, posts, authors, top_author_posts, top_author_share) of captured posts.
+
+    Posts per client and UTC day, how many accounts posted through it, and how much of the
+    day's volume the busiest account sent: a relay bot shows up as a share near one. Counting
+    first per (day, source, user) and then per (day, source) keeps both shuffles small, since
+    each combines map-side however many posts one account sends.
+    """
+    records = capture_records(statuses, keywords)
+    per_user = records.groupBy(utc_day("date").alias("day"), "source", "user").agg(F.count(F.lit(1)).alias("n"))
+    per_source = per_user.groupBy("day", "source").agg(
+        F.sum("n").alias("posts"),
+        F.count("user").alias("authors"),
+        F.max("n").alias("top_author_posts"),
+    )
+    return per_source.withColumn("top_author_share", F.col("top_author_posts") / F.col("posts"))

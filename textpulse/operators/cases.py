@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textpulse.functions.casts import count_is_rejected, count_to_int, iso_utc_time
+from textpulse.functions.casts import count_is_rejected, count_to_int, iso_utc_time, utc_day
 from textpulse.operators.joins import join_code_table
 
 YEAR_TEXT = "2020"
@@ -141,3 +141,30 @@ def state_case_map(reports: DataFrame, state_codes: DataFrame) -> DataFrame:
     latest = latest_per_province(reports)
     joined = join_code_table(latest, state_codes, latest["province"] == state_codes["state"])
     return joined.select(state_codes["code"].alias("state"), latest["confirmed"].alias("value"))
+
+
+def province_daily_growth(reports: DataFrame) -> DataFrame:
+    """(province, day, confirmed, previous_day, previous_confirmed, change) per reported UTC day.
+
+    A day's count is that of the province's newest report of the day that carries a count;
+    reports without a count or with an unreadable time say nothing about growth and are
+    skipped. ``previous_day`` is the province's previous reported day (gaps stay visible) and
+    ``change`` the difference of the two counts, NULL on a province's first day. The
+    per-day pick combines map-side, so the window only sorts one row per province and day.
+    """
+    at = iso_utc_time("date")
+    keyed = reports.where(F.col("confirmed").isNotNull() & at.isNotNull()).select(
+        "province",
+        utc_day(at).alias("day"),
+        F.struct(at.alias("at"), "report_id", "confirmed").alias("r"),
+    )
+    daily = keyed.groupBy("province", "day").agg(F.max("r").alias("r"))
+    w = Window.partitionBy("province").orderBy("day")
+    out = daily.select("province", "day", F.col("r.confirmed").alias("confirmed"))
+    out = out.withColumns(
+        {
+            "previous_day": F.lag("day").over(w),
+            "previous_confirmed": F.lag("confirmed").over(w),
+        }
+    )
+    return out.withColumn("change", F.col("confirmed") - F.col("previous_confirmed"))

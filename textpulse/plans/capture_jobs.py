@@ -77,6 +77,10 @@ def keyword_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap.keyword_daily_counts(_statuses(spark, data_dir))
 
 
+def capture_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cap.capture_sources(_statuses(spark, data_dir))
+
+
 def captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture records of the statuses table in batch (the stream job's output, computed directly)."""
     return cap.capture_records(_statuses(spark, data_dir))
@@ -219,6 +223,14 @@ KEYWORD_DAILY_COUNTS_SQL = (
     f"SELECT keyword, {_UTC_DAY.format(t='date')} AS day, count(*) AS posts FROM k GROUP BY ALL"
 )
 
+CAPTURE_SOURCES_SQL = (
+    f"WITH c AS ({_CAPTURED}), u AS (SELECT {_UTC_DAY.format(t='date')} AS day, source, \"user\", count(*) AS n "
+    "FROM c GROUP BY ALL), s AS (SELECT day, source, sum(n) AS posts, count(\"user\") AS authors, "
+    "max(n) AS top_author_posts FROM u GROUP BY day, source) "
+    "SELECT day, source, CAST(posts AS BIGINT) AS posts, authors, top_author_posts, "
+    "top_author_posts / posts AS top_author_share FROM s"
+)
+
 _CLEAN_FROM_LINK_FREE = _SPACES_SQL.format(t=_SPECIAL_SQL.format(t="link_free"))
 
 

@@ -61,6 +61,10 @@ def latest_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.latest_per_province(_t(spark, data_dir, "province_reports"))
 
 
+def province_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cases.province_daily_growth(_t(spark, data_dir, "province_reports"))
+
+
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.sort_by_date(_t(spark, data_dir, "province_reports"))
 
@@ -140,3 +144,12 @@ STATE_CASE_MAP_SQL = (
     f"SELECT s.code AS state, l.confirmed AS value FROM ({LATEST_PER_STATE_SQL}) l "
     "JOIN state_codes s ON s.state = l.province"
 )
+PROVINCE_DAILY_GROWTH_SQL = (
+    f"WITH r AS (SELECT province, report_id, confirmed, {_INSTANT} AS instant FROM province_reports "
+    "WHERE confirmed IS NOT NULL), d AS (SELECT province, CAST(timezone('UTC', instant) AS DATE) AS day, confirmed, "
+    "row_number() OVER (PARTITION BY province, CAST(timezone('UTC', instant) AS DATE) ORDER BY instant DESC, report_id DESC) AS rn "
+    "FROM r WHERE instant IS NOT NULL), g AS (SELECT province, day, confirmed, "
+    "lag(day) OVER (PARTITION BY province ORDER BY day) AS previous_day, "
+    "lag(confirmed) OVER (PARTITION BY province ORDER BY day) AS previous_confirmed FROM d WHERE rn = 1) "
+    "SELECT *, confirmed - previous_confirmed AS change FROM g"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions.casts import utc_day
+from textpulse.models import evaluation
 from textpulse.operators import capture as cap
 from textpulse.plans import sentiment_jobs
 from textpulse.sources.capture_file import read_capture_csv, typed_capture_log, write_capture_csv
@@ -92,6 +93,15 @@ def sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentiment_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the share of captured posts (all keywords, each post once) predicted positive,
+    with a 95% Wilson interval, scored by the saved model."""
+    model = sentiment_jobs.saved_model(spark, data_dir)
+    captured = cap.capture_records(read_table(spark, data_dir, "statuses"))
+    scored = sentiment_jobs.search.score(model, captured.withColumnRenamed("tweet", "text"))
+    return evaluation.daily_positive_share(scored.select(utc_day("date").alias("day"), "prediction"))
+
+
 def capture_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every row of the saved capture file with the saved model; write and return the table."""
     model = sentiment_jobs.saved_model(spark, data_dir)
