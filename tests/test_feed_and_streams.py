@@ -17,6 +17,7 @@ from textpulse.sources.capture_file import read_capture_csv
 from textpulse.sources.feed import accepted_statuses, parse_feed_lines
 from textpulse.sources.schemas import CAPTURE_RECORD, FEED_LINE
 from textpulse.sources.tables import read_table, stream_folder
+from textpulse.streaming import jobs
 from textpulse.workspace import new_run_dir
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
@@ -127,6 +128,7 @@ def test_stream_capture_equals_batch(spark):
     streamed = stream_jobs.stream_capture(spark, folder).collect()
     batch = capture_jobs.captured_posts(spark, folder).collect()
     assert as_bag(streamed) == as_bag(batch)
+    assert spark.conf.get(jobs.STATE_PROVIDER_CONF) == jobs.ROCKSDB_PROVIDER, "seen ids are kept on disk"
 
 
 def test_restart_adds_no_duplicates(spark):

@@ -8,8 +8,10 @@ stop), which suits scheduled catch-up runs; pass e.g. ``{"processingTime": "30 s
 to keep a job running.
 
 De-duplication of redelivered statuses keeps every seen id in the state store with no
-watermark, because a redelivery may come arbitrarily late; use the RocksDB state store
-provider for large id sets.
+watermark, because a redelivery may come arbitrarily late. That state grows with the number
+of distinct ids, so stateful jobs use the RocksDB state store (state on executor disk, not in
+the JVM heap) unless the session already names a provider. A checkpoint keeps the provider
+it was started with.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ from textpulse.sources.capture_file import stream_csv_writer
 from textpulse.sources.feed import accepted_statuses, parse_feed_lines, rejected_lines
 
 AVAILABLE_NOW = {"availableNow": True}
+
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 DEFAULT_TIMEOUT_S = 900
 
 
@@ -46,6 +52,15 @@ def await_query(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> No
         raise StreamFailed(str(err))
 
 
+def prefer_disk_state(stream: DataFrame) -> None:
+    """Use the RocksDB state store for this session's stateful queries when the session still
+    has the built-in in-memory provider; any other provider is left alone. Stateful ``start_*``
+    functions call this unless given ``disk_state=False``."""
+    conf = stream.sparkSession.conf
+    if conf.get(STATE_PROVIDER_CONF, IN_MEMORY_PROVIDER) == IN_MEMORY_PROVIDER:
+        conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def start_status_capture(
     statuses: DataFrame,
     output_dir: str,
@@ -53,8 +68,11 @@ def start_status_capture(
     keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,
     link_prefix: str = tx.LINK_PREFIX,
     trigger: dict = AVAILABLE_NOW,
+    disk_state: bool = True,
 ) -> StreamingQuery:
     """Append seven-field capture records (CSV with header) for accepted statuses."""
+    if disk_state:
+        prefer_disk_state(statuses)
     records = capture_records(statuses, keywords, link_prefix)
     return (
         stream_csv_writer(records)
@@ -72,10 +90,11 @@ def start_feed_capture(
     keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,
     link_prefix: str = tx.LINK_PREFIX,
     trigger: dict = AVAILABLE_NOW,
+    disk_state: bool = True,
 ) -> StreamingQuery:
     """Parse feed lines and append capture records of the valid, accepted statuses."""
     statuses = accepted_statuses(parse_feed_lines(lines))
-    return start_status_capture(statuses, output_dir, checkpoint_dir, keywords, link_prefix, trigger)
+    return start_status_capture(statuses, output_dir, checkpoint_dir, keywords, link_prefix, trigger, disk_state)
 
 
 def start_quarantine(lines: DataFrame, quarantine_dir: str, checkpoint_dir: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
@@ -97,6 +116,7 @@ def start_keyword_counts(
     checkpoint_dir: str,
     keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,
     trigger: dict = AVAILABLE_NOW,
+    disk_state: bool = True,
 ) -> StreamingQuery:
     """Keep a running count of distinct captured ids per keyword.
 
@@ -105,6 +125,8 @@ def start_keyword_counts(
     replayed batch finds its snapshot already there and leaves it. ``read_latest_snapshot``
     returns the newest one.
     """
+    if disk_state:
+        prefer_disk_state(statuses)
     accepted = annotate(statuses, keywords).where(F.col("accepted")).select("id", "keywords").dropDuplicates(["id"])
     counts = accepted.select(F.explode("keywords").alias("keyword")).groupBy("keyword").agg(F.count(F.lit(1)).alias("posts"))
 
@@ -134,8 +156,11 @@ def start_scoring(
     checkpoint_dir: str,
     keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,
     trigger: dict = AVAILABLE_NOW,
+    disk_state: bool = True,
 ) -> StreamingQuery:
     """Capture statuses, score each captured text with ``model`` and append (tweet_id, probability, prediction)."""
+    if disk_state:
+        prefer_disk_state(statuses)
     records = capture_records(statuses, keywords).select("tweet_id", F.col("tweet").alias("text"))
     scored = model.transform(records).withColumn("probability_1", probability_of_positive("probability"))
     out = scored.select(
