@@ -65,10 +65,19 @@ def capture_records(
 ) -> DataFrame:
     """Accepted statuses as capture records, one per distinct status id.
 
-    Works on a streaming DataFrame too, where the de-duplication keeps every seen id in
-    state, so a redelivery is dropped however late it arrives.
+    The language test is a plain filter, so it reaches the Parquet scan; the text rules run
+    on the decoded text computed once per status (see ``text.kept_value``). Works on a
+    streaming DataFrame too, where the de-duplication keeps every seen id in state, so a
+    redelivery is dropped however late it arrives.
     """
-    accepted = annotate(statuses, keywords).where(F.col("accepted"))
+    english = statuses.where(F.col("lang") == ENGLISH)
+    accepted_text = tx.kept_value(
+        tx.decoded_text(tx.full_text()),
+        lambda t: t.isNotNull() & tx.any_keyword(t, keywords) & ~tx.is_spam(t),
+    )
+    accepted = english.select("*", F.explode(accepted_text).alias("tweet"))
+    accepted = accepted.withColumn("keywords", tx.matched_keyword_array("tweet", keywords))
+    accepted = accepted.withColumn("matched_keywords", tx.join_keywords("keywords"))
     return to_capture_record(accepted, link_prefix, keep).dropDuplicates(["tweet_id"])
 
 

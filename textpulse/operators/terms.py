@@ -28,10 +28,8 @@ TERM_SKETCH_ITEMS = 10000
 
 def drop_retweets(df: DataFrame, text_col: str = "tweet", out_col: str = "result") -> DataFrame:
     """Remove links, then drop texts that start with the retweet marker (NULL texts stay)."""
-    link_free = tx.strip_urls(text_col)
-    return df.withColumn(out_col, link_free).where(
-        F.col(out_col).isNull() | ~tx.starts_with_marker(out_col)
-    )
+    kept = tx.kept_value(tx.strip_urls(text_col), lambda t: t.isNull() | ~tx.starts_with_marker(t))
+    return df.select(*[c for c in df.columns if c != out_col], F.explode(kept).alias(out_col))
 
 
 def clean_posts(df: DataFrame, text_col: str = "tweet", out_col: str = "cleaned") -> DataFrame:
@@ -63,9 +61,8 @@ def english_clean_statuses(statuses: DataFrame) -> DataFrame:
     filters and cleaning run first and only (id, cleaned) is de-duplicated.
     """
     english = statuses.where(F.col("lang") == "en")
-    kept = english.select("id", tx.decoded_text(tx.full_text()).alias("tweet")).where(
-        F.col("tweet").isNotNull() & ~tx.is_spam("tweet")
-    )
+    not_spam = tx.kept_value(tx.decoded_text(tx.full_text()), lambda t: t.isNotNull() & ~tx.is_spam(t))
+    kept = english.select("id", F.explode(not_spam).alias("tweet"))
     return clean_posts(kept).select("id", "cleaned").dropDuplicates(["id"])
 
 
