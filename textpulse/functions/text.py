@@ -172,15 +172,5 @@ def is_term(word: Column | str, stop_words: Sequence[str] = ENGLISH_STOP_WORDS)
     return (w != "") & ~w.isin(list(stop_words))
 
 
-def kept_value(value: Column, keep) -> Column:
-    """``[value]`` when ``keep(value)`` holds, else ``[]``; explode it to filter rows on a derived value.
-
-    A plain ``where`` on a derived column is rewritten by the optimizer to repeat the whole
-    expression at every reference, so a filter over decoded text would decode it once per
-    rule. Inside the array filter the value is computed once and the rules read a variable.
-    """
-    return F.filter(F.array(value), keep)
-
-
 def permalink(id_col: Column | str, prefix: str = LINK_PREFIX) -> Column:
     return F.concat(F.lit(prefix), _col(id_col).cast("string"))

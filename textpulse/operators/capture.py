@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
+from textpulse.functions.once import kept_value
 from textpulse.functions.casts import utc_day
 
 ENGLISH = "en"
@@ -66,12 +67,12 @@ def capture_records(
     """Accepted statuses as capture records, one per distinct status id.
 
     The language test is a plain filter, so it reaches the Parquet scan; the text rules run
-    on the decoded text computed once per status (see ``text.kept_value``). Works on a
+    on the decoded text computed once per status (see ``functions.once``). Works on a
     streaming DataFrame too, where the de-duplication keeps every seen id in state, so a
     redelivery is dropped however late it arrives.
     """
     english = statuses.where(F.col("lang") == ENGLISH)
-    accepted_text = tx.kept_value(
+    accepted_text = kept_value(
         tx.decoded_text(tx.full_text()),
         lambda t: t.isNotNull() & tx.any_keyword(t, keywords) & ~tx.is_spam(t),
     )

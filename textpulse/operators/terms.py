@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
+from textpulse.functions.once import kept_value
 from textpulse.functions.stopwords import ENGLISH_STOP_WORDS
 
 WORD_CLOUD_SIZE = 150
@@ -28,7 +29,7 @@ TERM_SKETCH_ITEMS = 10000
 
 def drop_retweets(df: DataFrame, text_col: str = "tweet", out_col: str = "result") -> DataFrame:
     """Remove links, then drop texts that start with the retweet marker (NULL texts stay)."""
-    kept = tx.kept_value(tx.strip_urls(text_col), lambda t: t.isNull() | ~tx.starts_with_marker(t))
+    kept = kept_value(tx.strip_urls(text_col), lambda t: t.isNull() | ~tx.starts_with_marker(t))
     return df.select(*[c for c in df.columns if c != out_col], F.explode(kept).alias(out_col))
 
 
@@ -61,7 +62,7 @@ def english_clean_statuses(statuses: DataFrame) -> DataFrame:
     filters and cleaning run first and only (id, cleaned) is de-duplicated.
     """
     english = statuses.where(F.col("lang") == "en")
-    not_spam = tx.kept_value(tx.decoded_text(tx.full_text()), lambda t: t.isNotNull() & ~tx.is_spam(t))
+    not_spam = kept_value(tx.decoded_text(tx.full_text()), lambda t: t.isNotNull() & ~tx.is_spam(t))
     kept = english.select("id", F.explode(not_spam).alias("tweet"))
     return clean_posts(kept).select("id", "cleaned").dropDuplicates(["id"])
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.functions.casts import feed_time
+from textpulse.functions.once import with_columns_once
 from textpulse.sources.schemas import FEED_STATUS_JSON
 
 CORRUPT = "corrupt"
@@ -23,7 +24,9 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (parsed struct) and ``reason`` (NULL for accepted lines)."""
     is_object = F.json_object_keys(F.col("line")).isNotNull()
     parsed = F.from_json(F.col("line"), FEED_STATUS_JSON, {"mode": "PERMISSIVE"})
-    df = lines.withColumn("status", F.when(is_object, parsed)).withColumn("is_object", is_object)
+    # Parse each line once: the reason filters below would otherwise re-parse it per test.
+    df = with_columns_once(lines, {"is_object": is_object, "parsed": parsed})
+    df = df.withColumn("status", F.when(F.col("is_object"), F.col("parsed"))).drop("parsed")
     has_text = F.coalesce(F.col("status.text"), F.col("status.extended_tweet.full_text")).isNotNull()
     reason = (
         F.when(~F.col("is_object"), F.lit(CORRUPT))
