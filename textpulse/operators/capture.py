@@ -89,8 +89,8 @@ def subscribe(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS
 
 def spam_filtered(statuses: DataFrame) -> DataFrame:
     """(id, tweet) of statuses whose decoded text is present and not spam."""
-    t = tx.decoded_text(tx.full_text())
-    return statuses.select("id", t.alias("tweet")).where(F.col("tweet").isNotNull() & ~tx.is_spam("tweet"))
+    kept = kept_value(tx.decoded_text(tx.full_text()), lambda t: t.isNotNull() & ~tx.is_spam(t))
+    return statuses.select("id", F.explode(kept).alias("tweet"))
 
 
 def dedupe_statuses(statuses: DataFrame) -> DataFrame:
