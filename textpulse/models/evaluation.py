@@ -2,9 +2,10 @@
 
 ``roc_auc`` is exact (ties count one half) without sorting the data on one task: scores are
 first collapsed to (score, positives, negatives); the distinct scores are cut into
-quantile ranges; a running sum inside each range plus the totals of lower ranges gives, for
-every score, the number of negatives below it. Only the range boundaries (a bounded list) and
-the per-range totals (one row per range) are small; everything else stays distributed.
+quantile ranges; a running sum inside each range gives the pairs won inside it, and a running
+sum over the per-range totals (one row per range) adds the pairs won against lower ranges.
+Only the range boundaries (a bounded list) and the per-range totals are small; everything
+else stays distributed.
 
 Hard-prediction metrics are one aggregate of four counters.
 """
@@ -45,13 +46,6 @@ def _auc_from_sums(df: DataFrame, numerator: Column) -> DataFrame:
     return totals.select(auc.cast("double").alias("auc"))
 
 
-def _range_offsets(bucketed: DataFrame, value_col: str = "neg") -> DataFrame:
-    """Per range ``b``: the total of ``value_col`` over all lower ranges (one row per range)."""
-    per_range = bucketed.groupBy("b").agg(F.sum(value_col).alias("range_total"))
-    below = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    return per_range.select("b", F.coalesce(F.sum("range_total").over(below), F.lit(0)).alias("before"))
-
-
 def roc_auc(df: DataFrame, label_col: str = "label", score_col: str = "score", ranges: int = AUC_RANGES) -> DataFrame:
     """Exact ROC AUC (one row, ``auc``): P(score of a positive > score of a negative), ties 1/2.
 
@@ -61,13 +55,20 @@ def roc_auc(df: DataFrame, label_col: str = "label", score_col: str = "score", r
     probs = [i / ranges for i in range(1, ranges)]
     bounds = counts.agg(F.percentile_approx("s", probs, QUANTILE_ACCURACY)).first()[0]
     bucketed = _bucketize(counts, _splits(bounds))
-    offsets = _range_offsets(bucketed)
     within = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = bucketed.withColumn("below_in_range", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    # ``offsets`` has one row per range, a bound fixed by ``ranges``.
-    full = ranked.join(F.broadcast(offsets), "b")
-    numerator = F.sum(F.col("pos") * (F.col("before") + F.col("below_in_range") + 0.5 * F.col("neg")))
-    return _auc_from_sums(full, numerator)
+    # Per range: its positives, negatives, and the pairs won inside it. The rows are already
+    # partitioned by range, so this aggregate adds no shuffle; it leaves one row per range.
+    per_range = ranked.groupBy("b").agg(
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+        F.sum(F.col("pos") * (F.col("below_in_range") + 0.5 * F.col("neg"))).alias("inner"),
+    )
+    # Negatives in all lower ranges: a running sum over at most ``ranges`` rows.
+    lower = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    with_before = per_range.withColumn("before", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    numerator = F.sum(F.col("inner") + F.col("pos").cast("double") * F.col("before"))
+    return _auc_from_sums(with_before, numerator)
 
 
 def roc_auc_binned(
