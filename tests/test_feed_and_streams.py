@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +163,38 @@ def test_subscribe_keeps_rows_unchanged(spark):
     statuses = read_table(spark, folder, "statuses")
     kept = statuses.where((F.col("lang") == "en") & tx.any_keyword(tx.full_text()))
     assert as_bag(got.collect()) == as_bag(kept.collect())
+
+
+def test_bounded_capture_forgets_ids_after_the_bound(spark):
+    """Three landed waves on one checkpoint: a copy inside the bound is dropped, one after it is kept."""
+    from textpulse.sources.schemas import CAPTURE_RECORD_ARRIVAL, STATUS
+
+    t0 = datetime(2020, 4, 1, 12, 0, tzinfo=timezone.utc)
+
+    def status(sid, received_at):
+        # A made-up English keyword post; copies of one id share their content.
+        return (sid, f"post {sid} about Covid19", None, (f"user{sid}",), t0, received_at, "web", "en")
+
+    waves = [
+        [status(1, t0), status(2, t0)],
+        [status(3, t0 + timedelta(days=10)), status(1, t0 + timedelta(hours=1))],
+        [status(2, t0 + timedelta(days=10, minutes=1))],
+    ]
+    run = new_run_dir(spark, "test_bounded_capture")
+    for i, wave in enumerate(waves):
+        spark.createDataFrame(wave, STATUS).write.parquet(f"{run}/landing/wave={i}")
+        q = jobs.start_bounded_capture(
+            stream_folder(spark, f"{run}/landing", "statuses"), f"{run}/capture", f"{run}/checkpoint", bound="3 days"
+        )
+        jobs.await_query(q)
+    captured = jobs.number_copies(spark.read.schema(CAPTURE_RECORD_ARRIVAL).parquet(f"{run}/capture"))
+    got = sorted((r["tweet_id"], r["copy"]) for r in captured.collect())
+    assert got == [(1, 1), (2, 1), (2, 2), (3, 1)]
+
+
+def test_windowed_capture_equals_batch_when_copies_come_within_the_bound(spark):
+    folder = data_dir("sf0.01")
+    windowed = stream_jobs.stream_capture_windowed(spark, folder)
+    assert windowed.where(F.col("copy") > 1).count() == 0
+    batch = capture_jobs.captured_posts(spark, folder).collect()
+    assert as_bag(windowed.drop("received_at", "copy").collect()) == as_bag(batch)

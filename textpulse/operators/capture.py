@@ -66,10 +66,22 @@ def capture_records(
 ) -> DataFrame:
     """Accepted statuses as capture records, one per distinct status id.
 
+    Works on a streaming DataFrame too, where the de-duplication keeps every seen id in
+    state, so a redelivery is dropped however late it arrives.
+    """
+    return accepted_records(statuses, keywords, link_prefix, keep).dropDuplicates(["tweet_id"])
+
+
+def accepted_records(
+    statuses: DataFrame,
+    keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,
+    link_prefix: str = tx.LINK_PREFIX,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Capture records of every accepted status row, copies included (no de-duplication).
+
     The language test is a plain filter, so it reaches the Parquet scan; the text rules run
-    on the decoded text computed once per status (see ``functions.once``). Works on a
-    streaming DataFrame too, where the de-duplication keeps every seen id in state, so a
-    redelivery is dropped however late it arrives.
+    on the decoded text computed once per status (see ``functions.once``).
     """
     english = statuses.where(F.col("lang") == ENGLISH)
     accepted_text = kept_value(
@@ -79,7 +91,7 @@ def capture_records(
     accepted = english.select("*", F.explode(accepted_text).alias("tweet"))
     accepted = accepted.withColumn("keywords", tx.matched_keyword_array("tweet", keywords))
     accepted = accepted.withColumn("matched_keywords", tx.join_keywords("keywords"))
-    return to_capture_record(accepted, link_prefix, keep).dropDuplicates(["tweet_id"])
+    return to_capture_record(accepted, link_prefix, keep)
 
 
 def subscribe(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS, languages: Sequence[str] = (ENGLISH,)) -> DataFrame:

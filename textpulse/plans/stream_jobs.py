@@ -15,7 +15,7 @@ from textpulse.models import evaluation
 from textpulse.operators import capture as cap
 from textpulse.plans import sentiment_jobs
 from textpulse.sources.capture_file import read_capture_csv, typed_capture_log, write_capture_csv
-from textpulse.sources.schemas import CAPTURE_LOG_TYPED, CAPTURE_RECORD
+from textpulse.sources.schemas import CAPTURE_LOG_TYPED, CAPTURE_RECORD, CAPTURE_RECORD_ARRIVAL
 from textpulse.sources.tables import read_table, stream_table
 from textpulse.streaming import jobs
 from textpulse.workspace import new_run_dir
@@ -29,6 +29,14 @@ def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_capture_csv(spark, f"{run}/capture", CAPTURE_RECORD)
 
 
+def stream_capture_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the statuses stream with watermark-bounded de-duplication; number the captures of each id."""
+    run = new_run_dir(spark, "stream_capture_windowed")
+    q = jobs.start_bounded_capture(stream_table(spark, data_dir, "statuses"), f"{run}/capture", f"{run}/checkpoint")
+    jobs.await_query(q)
+    return jobs.number_copies(spark.read.schema(CAPTURE_RECORD_ARRIVAL).parquet(f"{run}/capture"))
+
+
 def stream_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """English keyword statuses of the stream, appended unchanged to a Parquet folder."""
     run = new_run_dir(spark, "stream_subscribe")

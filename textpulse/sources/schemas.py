@@ -82,6 +82,9 @@ CAPTURE_RECORD = T.StructType(
     ]
 )
 
+# A capture record with the arrival time of the status copy it came from.
+CAPTURE_RECORD_ARRIVAL = T.StructType([*CAPTURE_RECORD.fields, T.StructField("received_at", T.TimestampType())])
+
 QUARANTINE_RECORD = T.StructType(
     [
         T.StructField("line_id", T.LongType()),

@@ -19,13 +19,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.functions import text as tx
 from textpulse.models.features import probability_of_positive
-from textpulse.operators.capture import annotate, capture_records
+from textpulse.operators.capture import accepted_records, annotate, capture_records
 from textpulse.sources.capture_file import stream_csv_writer
 from textpulse.sources.feed import accepted_statuses, parse_feed_lines, rejected_lines
 
@@ -83,6 +83,54 @@ def start_status_capture(
     )
 
 
+# How long after a status's first arrival a redelivery is still recognised as a copy.
+REDELIVERY_BOUND = "3 days"
+
+
+def start_bounded_capture(
+    statuses: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    bound: str = REDELIVERY_BOUND,
+    keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,
+    link_prefix: str = tx.LINK_PREFIX,
+    trigger: dict = AVAILABLE_NOW,
+    disk_state: bool = True,
+) -> StreamingQuery:
+    """Capture with de-duplication state bounded by a watermark on ``received_at``.
+
+    A copy received within ``bound`` of its status's first arrival is dropped. An id's state
+    is removed once the watermark (latest arrival seen minus ``bound``) passes its first
+    arrival plus ``bound``, so the state holds only ids that arrived during the last two
+    bounds and stops growing with the stream. A copy that arrives later still is captured
+    again rather than lost; the Parquet output keeps ``received_at`` so such repeats can be
+    found (``number_copies``). The watermark is on arrival time, which a feed delivers in
+    order, so no first arrival is older than the watermark; a clock that runs backwards by
+    more than ``bound`` would make Spark drop such rows as late.
+    """
+    if disk_state:
+        prefer_disk_state(statuses)
+    records = accepted_records(statuses, keywords, link_prefix, keep=("received_at",))
+    deduped = records.withWatermark("received_at", bound).dropDuplicatesWithinWatermark(["tweet_id"])
+    return (
+        deduped.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def number_copies(captured: DataFrame) -> DataFrame:
+    """Add ``copy``: 1 for a status's first capture, 2, 3, ... for copies captured again later.
+
+    Groups are the captures of one id (a handful of rows at most), so the window is cheap.
+    """
+    w = Window.partitionBy("tweet_id").orderBy("received_at", "tweet_url")
+    return captured.withColumn("copy", F.row_number().over(w))
+
+
 def start_feed_capture(
     lines: DataFrame,
     output_dir: str,
