@@ -194,3 +194,39 @@ def test_daily_share_interval_matches_its_formula(spark):
         assert (r["posts"], r["positive"]) == (n, k) and r["share"] == pytest.approx(k / n)
         assert r["share_low"] == pytest.approx(low) and r["share_high"] == pytest.approx(high)
         assert 0.0 <= r["share_low"] <= r["share"] <= r["share_high"] <= 1.0
+
+
+def test_cleaning_stage_matches_the_column_cleaning(spark):
+    from textpulse.functions import text as tx
+
+    # Texts made up for the test: links, punctuation, runs of spaces, empty and NULL.
+    texts = ["Stay home!! https://x.co/a-b?c=1  now", "  RT @me: #Covid19 &amp; more ", "", None, "ok\ttab"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "tweet_id LONG, text STRING")
+    staged = fx.text_cleaner().transform(df).select("tweet_id", fx.CLEAN_TEXT_COL)
+    direct = df.select("tweet_id", tx.clean_for_terms(tx.strip_urls("text")).alias(fx.CLEAN_TEXT_COL))
+    assert sorted(staged.collect()) == sorted(direct.collect())
+
+
+def test_model_trained_on_clean_text_cleans_what_it_scores(spark):
+    rows = [(i, f"great happy {i % 7}" if i % 2 else f"awful sad {i % 5}", 4 if i % 2 else 0) for i in range(120)]
+    labelled, _ = fx.index_labels(spark.createDataFrame(rows, "tweet_id LONG, text STRING, target INT"))
+    model = search.refit(labelled, search.candidate("NaiveBayes[1.0]"), clean=True)
+    path = f"{new_run_dir(spark, 'test_clean_model')}/model"
+    model.write().save(path)
+    loaded = search.load_model(path)
+    assert type(loaded.stages[0]).__name__ == "SQLTransformer"
+    probe = spark.createDataFrame(
+        [(1, "great happy"), (2, "great!!! happy... https://x.co/abc")], "tweet_id LONG, text STRING"
+    )
+    p = {r["tweet_id"]: r["probability_1"] for r in search.score(loaded, probe).collect()}
+    assert p[1] == pytest.approx(p[2]) and p[1] > 0.5
+
+
+def test_frequency_label_order_puts_the_majority_first(spark):
+    df = spark.createDataFrame([(i, "t", 4 if i < 7 else 0) for i in range(10)], "tweet_id LONG, text STRING, target INT")
+    by_freq, _ = fx.index_labels(df, order="frequencyDesc")
+    by_text, _ = fx.index_labels(df)
+    assert {(r["target"], r["label"]) for r in by_freq.collect()} == {(4, 0.0), (0, 1.0)}
+    assert {(r["target"], r["label"]) for r in by_text.collect()} == {(0, 0.0), (4, 1.0)}
+    with pytest.raises(ValueError):
+        fx.label_indexer(order="bogus")

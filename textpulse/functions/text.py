@@ -161,6 +161,19 @@ def clean_for_terms(link_free: Column | str) -> Column:
     return normalize_spaces(strip_special_chars(link_free))
 
 
+def strip_urls_sql(expr: str) -> str:
+    """``strip_urls`` as Spark SQL text over the expression ``expr`` (for SQL pipeline stages)."""
+    return f"regexp_replace({expr}, '{URL_PATTERN}', '')"
+
+
+def strip_special_chars_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '{NON_ALPHANUMERIC_PATTERN}', ' ')"
+
+
+def normalize_spaces_sql(expr: str) -> str:
+    return f"btrim(regexp_replace({expr}, ' +', ' '), ' ')"
+
+
 def words(cleaned: Column | str) -> Column:
     """Candidate terms of a cleaned text: ASCII lower case, split on single spaces."""
     return F.split(ascii_lower(cleaned), " ")

@@ -9,11 +9,13 @@ fitted, and the IDF sees train rows only.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import HashingTF, IDF, IDFModel, StringIndexer, StringIndexerModel, Tokenizer, VectorSlicer
+from pyspark.ml.feature import HashingTF, IDF, IDFModel, SQLTransformer, StringIndexer, StringIndexerModel, Tokenizer, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textpulse.functions import text as tx
+
 NUM_FEATURES = 262_144
 MIN_DOC_FREQ = 5
 
@@ -94,21 +96,48 @@ def active_slicer(idf_model: IDFModel, input_col: str = "features", output_col:
     return VectorSlicer(inputCol=input_col, outputCol=output_col, indices=active)
 
 
-def label_indexer(input_col: str = "target_text", output_col: str = "label") -> StringIndexer:
-    """Targets as text, sorted ascending, get labels 0.0, 1.0, ...; so 0 (negative) is 0.0."""
-    return StringIndexer(inputCol=input_col, outputCol=output_col, stringOrderType="alphabetAsc")
+# Label orders: by target text ascending (0 negative -> 0.0 whatever the balance), or by
+# frequency, most frequent first (label 0.0 then names the majority class).
+LABEL_ORDERS = ("alphabetAsc", "frequencyDesc")
+
+
+def label_indexer(input_col: str = "target_text", output_col: str = "label", order: str = "alphabetAsc") -> StringIndexer:
+    """Targets as text get labels 0.0, 1.0, ... in ``order``; the default makes 0 (negative) 0.0."""
+    if order not in LABEL_ORDERS:
+        raise ValueError(f"order must be one of {LABEL_ORDERS}")
+    return StringIndexer(inputCol=input_col, outputCol=output_col, stringOrderType=order)
 
 
-def index_labels(rows: DataFrame) -> tuple[DataFrame, StringIndexerModel]:
+def index_labels(rows: DataFrame, order: str = "alphabetAsc") -> tuple[DataFrame, StringIndexerModel]:
     """Add ``label``; the fitted index maps target text to a 0-based double."""
     with_text = rows.withColumn("target_text", F.col("target").cast("string"))
-    model = label_indexer().fit(with_text)
+    model = label_indexer(order=order).fit(with_text)
     return model.transform(with_text).drop("target_text"), model
 
 
-def term_frequencies(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Add ``words`` and ``tf`` (sparse bucket counts)."""
-    return hashing_tf(num_features=num_features).transform(tokenizer().transform(rows))
+CLEAN_TEXT_COL = "clean_text"
+
+
+def text_cleaner(input_col: str = "text", output_col: str = CLEAN_TEXT_COL) -> SQLTransformer:
+    """Capture cleaning as a saveable pipeline stage: links removed, letters and digits only,
+    single inner spaces. Kept in the fitted pipeline, it applies the same cleaning to every
+    text the model scores."""
+    expr = tx.normalize_spaces_sql(tx.strip_special_chars_sql(tx.strip_urls_sql(f"`{input_col}`")))
+    return SQLTransformer(statement=f"SELECT *, {expr} AS `{output_col}` FROM __THIS__")
+
+
+def text_stages(clean: bool = False, num_features: int = NUM_FEATURES) -> list:
+    """Stateless text stages before the IDF: (cleaner,) tokenizer, hashed counts."""
+    if clean:
+        return [text_cleaner(), tokenizer(input_col=CLEAN_TEXT_COL), hashing_tf(num_features=num_features)]
+    return [tokenizer(), hashing_tf(num_features=num_features)]
+
+
+def term_frequencies(rows: DataFrame, num_features: int = NUM_FEATURES, clean: bool = False) -> DataFrame:
+    """Add ``words`` and ``tf`` (sparse bucket counts); with ``clean``, of the cleaned text."""
+    for stage in text_stages(clean, num_features):
+        rows = stage.transform(rows)
+    return rows
 
 
 def sparse_parts(vector_col: str) -> Column:

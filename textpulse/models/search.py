@@ -87,10 +87,16 @@ def score(model, df: DataFrame) -> DataFrame:
 
 
 def cross_validate(
-    spark: SparkSession, train: DataFrame, candidates=CANDIDATES, folds: int = fx.NUM_FOLDS, parallelism: int = PARALLEL_FITS
+    spark: SparkSession,
+    train: DataFrame,
+    candidates=CANDIDATES,
+    folds: int = fx.NUM_FOLDS,
+    parallelism: int = PARALLEL_FITS,
+    clean: bool = False,
 ) -> DataFrame:
-    """(candidate, fold, auc) for every candidate and fold of the train rows."""
-    base = fx.term_frequencies(train.withColumn("fold", fx.fold_column())).select("tweet_id", "label", "fold", "tf")
+    """(candidate, fold, auc) for every candidate and fold of the train rows (``clean``: of cleaned text)."""
+    tf = fx.term_frequencies(train.withColumn("fold", fx.fold_column()), clean=clean)
+    base = tf.select("tweet_id", "label", "fold", "tf")
     base = base.persist()
     cached: list[DataFrame] = [base]
     try:
@@ -145,14 +151,15 @@ def best_and_worst(board: DataFrame) -> DataFrame:
     )
 
 
-def refit(train: DataFrame, c: Candidate) -> PipelineModel:
+def refit(train: DataFrame, c: Candidate, clean: bool = False) -> PipelineModel:
     """The candidate as a text-to-prediction pipeline fitted on all train rows.
 
-    Stages: tokenizer, hashed counts, IDF, (active-bucket slicer), classifier; the whole
-    pipeline is one saveable model that scores raw text in batch or streaming.
+    Stages: (cleaner), tokenizer, hashed counts, IDF, (active-bucket slicer), classifier; the
+    whole pipeline is one saveable model that scores raw text in batch or streaming, so a
+    model trained on cleaned text also cleans what it scores.
     """
     rows = train.select("text", "label")
-    prefix = Pipeline(stages=[fx.tokenizer(), fx.hashing_tf(), fx.idf()]).fit(rows)
+    prefix = Pipeline(stages=[*fx.text_stages(clean), fx.idf()]).fit(rows)
     stages = list(prefix.stages)
     data = prefix.transform(rows)
     if c.compact:

@@ -64,18 +64,22 @@ class ModelMismatch(RuntimeError):
     pass
 
 
-def run_model_search(spark: SparkSession, data_dir: str) -> SearchRun:
-    """Train, compare, refit and save; returns where the outputs were written."""
+def run_model_search(spark: SparkSession, data_dir: str, clean: bool = False) -> SearchRun:
+    """Train, compare, refit and save; returns where the outputs were written.
+
+    With ``clean`` the candidates train on cleaned text (links removed, letters and digits
+    only), and the saved model cleans what it scores in the same way.
+    """
     run = SearchRun(new_run_dir(spark, "sentiment_model_search"))
     rows = _labelled(spark, data_dir).persist()
     try:
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
-        search.cross_validate(spark, train).write.parquet(run.fold_aucs)
+        search.cross_validate(spark, train, clean=clean).write.parquet(run.fold_aucs)
         board = search.leaderboard(spark.read.parquet(run.fold_aucs))
         board.write.parquet(run.leaderboard)
         best = spark.read.parquet(run.leaderboard).where(F.col("rank") == 1).first()
-        model = search.refit(train, search.candidate(best["candidate"]))
+        model = search.refit(train, search.candidate(best["candidate"]), clean=clean)
         model.write().save(run.model)
         reloaded = search.load_model(run.model)
         cols = ["tweet_id", "label", F.col("probability_1").alias("probability"), "prediction"]
