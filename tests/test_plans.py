@@ -49,3 +49,33 @@ def test_language_filter_reaches_the_scan(spark):
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,en)]" in text
     assert "ReadSchema: struct<id:bigint,text:string,extended_tweet:struct<full_text:string>,lang:string>" in text
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [capture_jobs.top_terms, capture_jobs.captured_posts, capture_jobs.spam_filter], ids=lambda j: j.__name__)
+def test_status_text_is_decoded_once(spark, job):
+    """The decoding chain appears once in the plan, not once per rule that reads the text."""
+    text = optimized(job(spark, data_dir("sf0.01")))
+    assert text.count("&amp;") == 1
+
+
+def test_capture_keeps_the_language_filter_at_the_scan(spark):
+    df = capture_jobs.captured_posts(spark, data_dir("sf0.01"))
+    assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,en)]" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_feed_lines_are_parsed_once(spark):
+    from textpulse.sources.feed import accepted_statuses, parse_feed_lines
+    from textpulse.sources.tables import read_table
+
+    df = accepted_statuses(parse_feed_lines(read_table(spark, data_dir("sf0.01"), "feed_lines")))
+    assert optimized(df).count("from_json(") == 1
+
+
+def test_funnel_aggregates_by_hashing(spark):
+    df = capture_jobs.capture_funnel(spark, data_dir("sf0.01"))
+    p = df._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in p and "HashAggregate" in p
