@@ -79,3 +79,9 @@ def test_funnel_aggregates_by_hashing(spark):
     df = capture_jobs.capture_funnel(spark, data_dir("sf0.01"))
     p = df._jdf.queryExecution().sparkPlan().toString()
     assert "SortAggregate" not in p and "HashAggregate" in p
+
+
+def test_daily_counts_aggregate_by_hashing(spark):
+    df = capture_jobs.daily_capture_counts(spark, data_dir("sf0.01"))
+    p = df._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in p

@@ -138,7 +138,7 @@ def capture_funnel(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KEY
 def daily_capture_counts(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
     """(day, seen, captured): distinct ids created per UTC day and how many the capture kept."""
     per_row = annotate(statuses, keywords).select("id", utc_day("created_at").alias("day"), "accepted")
-    per_id = per_row.groupBy("id").agg(F.first("day").alias("day"), F.max("accepted").alias("accepted"))
+    per_id = per_row.groupBy("id").agg(F.min("day").alias("day"), F.max("accepted").alias("accepted"))
     return per_id.groupBy("day").agg(
         F.count(F.lit(1)).alias("seen"), F.count_if(F.col("accepted")).alias("captured")
     )
