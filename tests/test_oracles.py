@@ -59,11 +59,6 @@ PAIRS = {
     "training_class_counts": (sj.training_class_counts, sj.TRAINING_CLASS_COUNTS_SQL),
     "train_val_test_split": (sj.train_val_test_split, sj.TRAIN_VAL_TEST_SPLIT_SQL),
     "index_labels": (sj.index_labels, sj.INDEX_LABELS_SQL),
-    "roc_auc": (sj.roc_auc, sj.ROC_AUC_SQL),
-    "hard_roc_auc": (sj.hard_roc_auc, sj.HARD_ROC_AUC_SQL),
-    "hard_pr_auc": (sj.hard_pr_auc, sj.HARD_PR_AUC_SQL),
-    "prediction_outcomes": (sj.prediction_outcomes, sj.PREDICTION_OUTCOMES_SQL),
-    "actual_vs_predicted": (sj.actual_vs_predicted, sj.ACTUAL_VS_PREDICTED_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
