@@ -1,6 +1,6 @@
 """Run one job over a data folder and write its result as a Parquet table.
 
-    spark-submit --py-files textpulse.zip -m textpulse.run top_terms hdfs:///data hdfs:///reports/top_terms
+    spark-submit --py-files textpulse.zip textpulse/run.py top_terms hdfs:///data hdfs:///reports/top_terms
 
 (or ``python -m textpulse.run ...`` where PySpark is installed). The job name is any public
 ``job(spark, data_dir)`` function of ``textpulse.plans``; the session comes from the
