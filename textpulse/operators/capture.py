@@ -120,11 +120,13 @@ def dedupe_statuses(statuses: DataFrame) -> DataFrame:
 
 def capture_funnel(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
     """(stage, statuses): redeliveries, then each distinct id under the first rule it fails."""
-    # Stages as their funnel position: an integer minimum keeps the per-id aggregate a hash
-    # aggregate (no sort of the whole feed) and picks the earliest rule any copy failed.
+    # Stages as their funnel position: an integer keeps the per-id aggregate a hash aggregate
+    # (no sort of the whole feed). Copies share their content; should they ever differ, the
+    # furthest stage any copy reached counts, so 'accepted' matches the capture, which keeps
+    # an id when any copy passes.
     position = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STAGES]), F.col("stage")).cast("int")
     per_row = annotate(statuses, keywords).select("id", position.alias("stage"))
-    per_id = per_row.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), F.min("stage").alias("stage"))
+    per_id = per_row.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), F.max("stage").alias("stage"))
     totals = per_id.agg(
         F.sum(F.col("copies") - 1).alias("redelivery"),
         *[F.count_if(F.col("stage") == i + 1).alias(s) for i, s in enumerate(FUNNEL_STAGES) if i > 0],
