@@ -198,3 +198,28 @@ def test_windowed_capture_equals_batch_when_copies_come_within_the_bound(spark):
     assert windowed.where(F.col("copy") > 1).count() == 0
     batch = capture_jobs.captured_posts(spark, folder).collect()
     assert as_bag(windowed.drop("received_at", "copy").collect()) == as_bag(batch)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_funnel_adds_up_and_matches_the_capture(spark, folder):
+    statuses = read_table(spark, data_dir(folder), "statuses")
+    funnel = {r["stage"]: r["statuses"] for r in capture_jobs.capture_funnel(spark, data_dir(folder)).collect()}
+    assert sum(funnel.values()) == statuses.count()
+    assert funnel["accepted"] == capture_jobs.captured_posts(spark, data_dir(folder)).count()
+
+
+def test_funnel_counts_an_id_accepted_when_any_copy_passes(spark):
+    from textpulse.operators.capture import capture_funnel
+    from textpulse.sources.schemas import STATUS
+
+    t0 = datetime(2020, 4, 1, tzinfo=timezone.utc)
+    # Made-up copies of one status that disagree on language, plus one plain non-English post.
+    rows = [
+        (1, "about Covid19", None, ("a",), t0, t0, "web", "es"),
+        (1, "about Covid19", None, ("a",), t0, t0 + timedelta(hours=1), "web", "en"),
+        (2, "hola", None, ("b",), t0, t0, "web", "es"),
+    ]
+    df = spark.createDataFrame(rows, STATUS)
+    got = {r["stage"]: r["statuses"] for r in capture_funnel(df).collect()}
+    assert got == {"redelivery": 1, "not_english": 1, "no_text": 0, "no_keyword": 0, "spam": 0, "accepted": 1}
+    assert capture_records(df).count() == 1
