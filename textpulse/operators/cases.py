@@ -125,8 +125,12 @@ def latest_per_province(reports: DataFrame) -> DataFrame:
 
 
 def sort_by_date(reports: DataFrame) -> DataFrame:
-    """All reports, newest date text first (binary text order), NULL dates last."""
-    return reports.orderBy(F.col("date").desc_nulls_last())
+    """All reports, newest date text first (binary text order), NULL dates last.
+
+    ``report_id`` breaks ties so that the range partitioner behind the sort can split a date
+    that holds a large share of the reports across several tasks.
+    """
+    return reports.orderBy(F.col("date").desc_nulls_last(), F.col("report_id").desc_nulls_last())
 
 
 def top_k_recent(reports: DataFrame, k: int = RECENT_REPORTS) -> DataFrame:
