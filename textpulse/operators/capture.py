@@ -1,7 +1,8 @@
 """Capture of keyword posts from a status feed, in batch or streaming form.
 
-``annotate`` adds the derived columns every capture rule needs, as one projection;
-``capture_records`` keeps accepted statuses and shapes the seven-field capture record.
+``annotate`` adds the derived columns every capture rule needs, as one projection, for the
+accounting jobs; ``accepted_records`` keeps accepted statuses and shapes the seven-field
+capture record, and ``capture_records`` keeps one record per status id.
 Redelivered copies of a status share their content, so every rule gives the same answer for
 each copy: filters run before de-duplication, and only the small projected rows are shuffled.
 """
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
-from textpulse.functions.once import kept_value
 from textpulse.functions.casts import utc_day
+from textpulse.functions.once import kept_value
 
 ENGLISH = "en"
 
