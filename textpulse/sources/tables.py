@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textpulse.sources.schemas import TABLE_SCHEMAS
 
+# Files a stream takes per micro-batch: a catch-up over a large backlog becomes a series of
+# bounded batches (each with its own state commit) instead of one batch over everything.
+FILES_PER_TRIGGER = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -21,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Read one table as a stream: every file of the table that lands in ``data_dir``."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet*")
     if max_files_per_trigger:
@@ -29,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(data_dir.rstrip("/"))
 
 
-def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Read a folder of landed Parquet files of table ``name`` as a stream."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
