@@ -230,3 +230,22 @@ def test_frequency_label_order_puts_the_majority_first(spark):
     assert {(r["target"], r["label"]) for r in by_text.collect()} == {(0, 0.0), (4, 1.0)}
     with pytest.raises(ValueError):
         fx.label_indexer(order="bogus")
+
+
+def test_calibration_matches_brute_force(spark):
+    # Scores made up for the test, including the edges 0 and 1 and a NULL.
+    rows = [(1.0, 0.0), (0.0, 0.05), (1.0, 0.95), (1.0, 1.0), (0.0, 0.5), (1.0, 0.55), (0.0, None), (None, 0.3)]
+    df = spark.createDataFrame(rows, "label DOUBLE, probability DOUBLE")
+    got = {r["bin"]: r for r in ev.calibration(df).collect()}
+    want = {}
+    for label, p in rows:
+        if label is None or p is None:
+            continue
+        want.setdefault(min(int(math.floor(p * 10)), 9), []).append((label, p))
+    assert set(got) == set(want)
+    for b, pairs in want.items():
+        r = got[b]
+        assert r["rows"] == len(pairs)
+        assert r["mean_probability"] == pytest.approx(sum(p for _, p in pairs) / len(pairs))
+        assert r["positive_share"] == pytest.approx(sum(1 for y, _ in pairs if y == 1) / len(pairs))
+        assert (r["lower"], r["upper"]) == pytest.approx((b / 10, (b + 1) / 10))

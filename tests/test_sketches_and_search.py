@@ -70,6 +70,12 @@ def test_search_laws(spark, search_outputs):
     assert bw["best"]["mean_auc"] >= bw["worst"]["mean_auc"] and bw["best"]["grid_index"] == top["grid_index"]
 
 
+def test_calibration_covers_the_test_rows(spark, search_outputs):
+    cal = sentiment_jobs.model_calibration(spark, data_dir("sf0.01")).collect()
+    assert sum(r["rows"] for r in cal) == search_outputs["test"].count()
+    assert all(r["lower"] <= r["mean_probability"] <= r["upper"] and 0 <= r["positive_share"] <= 1 for r in cal)
+
+
 def test_test_report_laws(spark, search_outputs):
     rep = search_outputs["report"]
     n = search_outputs["test"].count()

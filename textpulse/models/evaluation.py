@@ -210,3 +210,30 @@ def daily_positive_share(scored: DataFrame, day_col: str = "day", prediction_col
         (F.col("positive") / F.col("posts")).alias("share"),
         low.alias("share_low"), high.alias("share_high"),
     )
+
+
+CALIBRATION_BINS = 10
+
+
+def calibration(scored: DataFrame, label_col: str = "label", score_col: str = "probability", bins: int = CALIBRATION_BINS) -> DataFrame:
+    """(bin, lower, upper, rows, mean_probability, positive_share) per equal-width probability bin.
+
+    Bin ``i`` holds probabilities in [i/bins, (i+1)/bins); a probability of exactly 1 falls in
+    the last bin. Equal widths make each row's bin a function of its own score, so this is one
+    grouped aggregate with no global ordering. Bins without rows are absent.
+    """
+    valid = scored.where(F.col(label_col).isNotNull() & F.col(score_col).isNotNull())
+    b = F.least(F.floor(F.col(score_col) * bins), F.lit(bins - 1)).cast("int")
+    per_bin = valid.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score_col).alias("mean_probability"),
+        F.avg((F.col(label_col) == 1).cast("double")).alias("positive_share"),
+    )
+    return per_bin.select(
+        "bin",
+        (F.col("bin") / bins).alias("lower"),
+        ((F.col("bin") + 1) / bins).alias("upper"),
+        "rows",
+        "mean_probability",
+        "positive_share",
+    )

@@ -220,6 +220,12 @@ def sentiment_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.test_report(scored, "label", "probability", "prediction")
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved model's test probabilities read as shares: per probability bin, the
+    mean predicted probability against the observed share of positives."""
+    return ev.calibration(predict_sentiment(spark, data_dir), "label", "probability")
+
+
 def saved_model(spark: SparkSession, data_dir: str):
     return search.load_model(model_search_run(spark, data_dir).model)
 
