@@ -30,6 +30,7 @@ PAIRS = {
     "keyword_daily_counts": (cj.keyword_daily_counts, cj.KEYWORD_DAILY_COUNTS_SQL),
     "top_terms": (cj.top_terms, cj.TOP_TERMS_SQL),
     "keyword_top_terms": (cj.keyword_top_terms, cj.KEYWORD_TOP_TERMS_SQL),
+    "daily_top_hashtags": (cj.daily_top_hashtags, cj.DAILY_TOP_HASHTAGS_SQL),
     "capture_typed_read": (cj.capture_typed_read, cj.CAPTURE_TYPED_READ_SQL),
     "csv_sink_roundtrip": (st.csv_sink_roundtrip, cj.CAPTURE_TYPED_READ_SQL),
     "remove_pattern": (cj.remove_pattern, cj.REMOVE_PATTERN_SQL),

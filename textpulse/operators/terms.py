@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
+from textpulse.functions.casts import utc_day
 from textpulse.functions.once import kept_value
 from textpulse.functions.stopwords import ENGLISH_STOP_WORDS
 
@@ -110,3 +111,22 @@ def approx_distinct_authors(captured: DataFrame, lg_k: int = AUTHOR_SKETCH_LG_K)
     return per_kw.groupBy("keyword").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)).cast("bigint").alias("authors")
     )
+
+
+# A hashtag: '#' and the longest run of ASCII letters, digits and '_' after it.
+HASHTAG_PATTERN = r"#([A-Za-z0-9_]+)"
+DAILY_HASHTAGS = 10
+
+
+def daily_top_hashtags(captured: DataFrame, k: int = DAILY_HASHTAGS) -> DataFrame:
+    """(day, rank, hashtag, posts): the k hashtags in most captured posts per UTC day.
+
+    Tags are compared in ASCII lower case and counted once per post. Counts combine
+    map-side per (day, tag), and the per-day ranking keeps k rows per task before its shuffle.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("tweet", F.lit(HASHTAG_PATTERN), 1), tx.ascii_lower))
+    per_post = captured.select(utc_day("date").alias("day"), F.explode(tags).alias("hashtag"))
+    counts = per_post.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+    w = Window.partitionBy("day").orderBy(F.col("posts").desc(), F.col("hashtag").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("day", "rank", "hashtag", "posts")

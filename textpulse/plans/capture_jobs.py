@@ -100,6 +100,10 @@ def keyword_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.keyword_top_terms(cap.captured_with_keywords(_statuses(spark, data_dir)))
 
 
+def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.daily_top_hashtags(cap.capture_records(_statuses(spark, data_dir)))
+
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.approx_distinct_authors(cap.captured_with_keywords(_statuses(spark, data_dir)))
 
@@ -283,6 +287,14 @@ KEYWORD_TOP_TERMS_SQL = (
     "SELECT keyword, CAST(rank AS INTEGER) AS rank, term, count FROM r WHERE rank <= 20"
 )
 
+DAILY_TOP_HASHTAGS_SQL = (
+    f"WITH c AS ({_CAPTURED}), t AS (SELECT DISTINCT tweet_id, {_UTC_DAY.format(t='date')} AS day, "
+    f"unnest(regexp_extract_all(tweet, '#([A-Za-z0-9_]+)', 1)) AS tag FROM c), "
+    f"n AS (SELECT day, {_lower('tag')} AS hashtag, count(DISTINCT tweet_id) AS posts FROM t GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, hashtag ASC) AS rank FROM n) "
+    "SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, posts FROM r WHERE rank <= 10"
+)
+
 _CAPTURE_TIME = (
     "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
     "THEN try_strptime(date || '+00:00', '%Y-%m-%d %H:%M:%S%z') "
