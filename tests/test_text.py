@@ -132,3 +132,16 @@ def test_utc_day_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
     assert got == ["2020-03-31", "2020-04-01"]
+
+
+def test_hashtags_fold_case_and_count_once_per_post(spark):
+    from datetime import datetime, timezone
+
+    from textpulse.operators.terms import daily_top_hashtags
+
+    day = datetime(2020, 4, 2, 23, 30, tzinfo=timezone.utc)
+    # Captured posts made up for the test.
+    rows = [("#Covid19 and #COVID19 #stay_home", day), ("# alone, #Covid19!", day), ("no tags", day)]
+    df = spark.createDataFrame(rows, "tweet STRING, date TIMESTAMP")
+    got = [(r["rank"], r["hashtag"], r["posts"]) for r in daily_top_hashtags(df).orderBy("rank").collect()]
+    assert got == [(1, "covid19", 2), (2, "stay_home", 1)]
