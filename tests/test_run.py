@@ -26,3 +26,11 @@ def test_run_writes_the_job_rows(spark):
     run.run(spark, "state_case_map", data_dir("sf0.001"), out)
     written = spark.read.parquet(out).collect()
     assert as_bag(written) == as_bag(case_jobs.state_case_map(spark, data_dir("sf0.001")).collect())
+
+
+def test_main_lists_jobs_and_requires_arguments(capsys):
+    assert run.main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == run.job_names()
+    with pytest.raises(SystemExit):
+        run.main(["top_terms"])
