@@ -223,3 +223,21 @@ def test_funnel_counts_an_id_accepted_when_any_copy_passes(spark):
     got = {r["stage"]: r["statuses"] for r in capture_funnel(df).collect()}
     assert got == {"redelivery": 1, "not_english": 1, "no_text": 0, "no_keyword": 0, "spam": 0, "accepted": 1}
     assert capture_records(df).count() == 1
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark):
+    from textpulse.sources.tables import stream_table
+
+    table = read_table(spark, data_dir("sf0.01"), "statuses")
+    run = new_run_dir(spark, "test_parts")
+    table.repartition(3).write.parquet(f"{run}/data/statuses.parquet")
+    q = (
+        stream_table(spark, f"{run}/data", "statuses")
+        .writeStream.format("parquet")
+        .option("path", f"{run}/out")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    jobs.await_query(q)
+    assert spark.read.parquet(f"{run}/out").count() == table.count()

@@ -1,8 +1,9 @@
 """Batch and streaming readers for the Parquet tables of a data folder.
 
-A data folder holds one ``<name>.parquet`` per table. Batch reads pass the explicit schema
-so Spark prunes columns and pushes filters into the scan; streaming reads watch the folder
-and pick the table's files with a glob filter, so new files landing there are picked up.
+A data folder holds one ``<name>.parquet`` per table, a single file or a folder of part
+files. Batch reads pass the explicit schema so Spark prunes columns and pushes filters into
+the scan; streaming reads watch the table's path with a glob, so new files landing there are
+picked up.
 """
 
 from __future__ import annotations
@@ -26,11 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """Read one table as a stream: every file of the table that lands in ``data_dir``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet*")
+    """Read one table as a stream: every file of the table that lands in ``data_dir``.
+
+    The source path is the glob ``<name>.parquet*``, which matches the table whether it is
+    one file or a folder of part files, and new files or folders landing under that name.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
