@@ -249,3 +249,15 @@ def test_calibration_matches_brute_force(spark):
         assert r["mean_probability"] == pytest.approx(sum(p for _, p in pairs) / len(pairs))
         assert r["positive_share"] == pytest.approx(sum(1 for y, _ in pairs if y == 1) / len(pairs))
         assert (r["lower"], r["upper"]) == pytest.approx((b / 10, (b + 1) / 10))
+
+
+def test_scoring_and_vector_extraction_stay_in_the_jvm(spark):
+    rows = [(i, f"good {i % 3}" if i % 2 else f"bad {i % 4}", 4 if i % 2 else 0) for i in range(60)]
+    labelled, _ = fx.index_labels(spark.createDataFrame(rows, "tweet_id LONG, text STRING, target INT"))
+    model = search.refit(labelled, search.candidate("LogisticRegression[0.01, 0.1]"))
+    scored = search.score(model, labelled)
+    parts = fx.exploded_vector(fx.term_frequencies(labelled), "tf", "count")
+    for df in (scored, parts):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
