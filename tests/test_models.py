@@ -261,3 +261,14 @@ def test_scoring_and_vector_extraction_stay_in_the_jvm(spark):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_grouped_auc_equals_the_per_group_auc(spark):
+    rng = random.Random(7)
+    # Scores made up for the test: three groups with many ties, and one with a single class.
+    rows = [(g, float(rng.randint(0, 1)), round(rng.random(), 2)) for g in "abc" for _ in range(400)] + [("d", 1.0, 0.5)]
+    df = spark.createDataFrame(rows, "g STRING, label DOUBLE, score DOUBLE")
+    got = {r["g"]: r["auc"] for r in ev.roc_auc_by(df, "g").collect()}
+    for g in "abcd":
+        want = ev.roc_auc(df.where(F.col("g") == g)).first()["auc"]
+        assert got[g] == pytest.approx(want, abs=1e-12) if want is not None else got[g] is None

@@ -237,3 +237,41 @@ def calibration(scored: DataFrame, label_col: str = "label", score_col: str = "p
         "mean_probability",
         "positive_share",
     )
+
+
+def roc_auc_by(df: DataFrame, group_col: str, label_col: str = "label", score_col: str = "score", ranges: int = AUC_RANGES) -> DataFrame:
+    """(group, auc): the exact ROC AUC of every group in one pass, as ``roc_auc`` computes it.
+
+    Range bounds come from one grouped quantile job (at most ``ranges`` per group, for a
+    bounded number of groups such as model candidates); each group's counts are cut by its
+    own bounds and the running sums are partitioned by (group, range).
+    """
+    valid = df.where(F.col(label_col).isNotNull() & F.col(score_col).isNotNull())
+    counts = valid.groupBy(F.col(group_col).alias("g"), F.col(score_col).cast("double").alias("s")).agg(
+        F.count_if(F.col(label_col) == 1).alias("pos"),
+        F.count_if(F.col(label_col) == 0).alias("neg"),
+    )
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds = counts.groupBy("g").agg(F.percentile_approx("s", probs, QUANTILE_ACCURACY).alias("q")).collect()
+    parts = [_bucketize(counts.where(F.col("g") == F.lit(r["g"])), _splits(r["q"])) for r in bounds]
+    if not parts:
+        return df.sparkSession.createDataFrame([], f"{group_col} STRING, auc DOUBLE")
+    bucketed = parts[0]
+    for p in parts[1:]:
+        bucketed = bucketed.unionByName(p)
+    within = Window.partitionBy("g", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.withColumn("below_in_range", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+    per_range = ranked.groupBy("g", "b").agg(
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+        F.sum(F.col("pos") * (F.col("below_in_range") + 0.5 * F.col("neg"))).alias("inner"),
+    )
+    lower = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    with_before = per_range.withColumn("before", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    totals = with_before.groupBy("g").agg(
+        F.sum(F.col("inner") + F.col("pos").cast("double") * F.col("before")).alias("num"),
+        F.sum("pos").alias("p"),
+        F.sum("neg").alias("n"),
+    )
+    auc = F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("num") / (F.col("p").cast("double") * F.col("n")))
+    return totals.select(F.col("g").alias(group_col), auc.cast("double").alias("auc"))

@@ -3,7 +3,8 @@
 The grid spans model families: four regularized logistic regressions, one random forest and
 two multinomial naive Bayes. Tokens and hashed counts are computed once; per fold the IDF is
 fitted once on the other two folds and shared by all seven candidates, whose fits run
-concurrently as separate Spark jobs. The winner (highest mean AUC, first in grid order on
+concurrently as separate Spark jobs; each fold's held-out AUCs of all candidates come from
+one grouped exact-AUC pass. The winner (highest mean AUC, first in grid order on
 ties) is refit on all train rows as a ``PipelineModel`` that starts from raw text, so the
 same saved model scores batch tables and streams.
 """
@@ -11,6 +12,7 @@ same saved model scores batch tables and streams.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from dataclasses import dataclass
 from typing import Callable
 
@@ -111,17 +113,26 @@ def cross_validate(
             cached += [fit_feat, held_feat]
             fold_data.append((fit_feat, held_feat))
 
-        def run(task):
+        def fit(task):
             c, f = task
-            fit_feat, held_feat = fold_data[f]
-            model = c.estimator().fit(fit_feat)
-            auc = ev.roc_auc(score(model, held_feat), "label", "probability_1").first()["auc"]
-            return (c.name, f, auc)
+            return c, f, c.estimator().fit(fold_data[f][0])
+
+        def evaluate(f):
+            # One exact-AUC pass per fold over the held-out scores of every candidate.
+            scored = [
+                score(m, fold_data[f][1]).select(F.lit(c.name).alias("candidate"), "label", "probability_1")
+                for c, mf, m in models
+                if mf == f
+            ]
+            both = reduce(DataFrame.unionByName, scored)
+            aucs = {r["candidate"]: r["auc"] for r in ev.roc_auc_by(both, "candidate", "label", "probability_1").collect()}
+            return [(c.name, f, aucs.get(c.name)) for c in candidates]
 
         # Slowest family first, so the long fits start while the short ones fill the gaps.
         tasks = sorted(((c, f) for f in range(folds) for c in candidates), key=lambda t: "Forest" not in t[0].name)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, tasks))
+            models = list(pool.map(fit, tasks))
+            results = [row for rows in pool.map(evaluate, range(folds)) for row in rows]
     finally:
         for df in cached:
             df.unpersist()
