@@ -15,7 +15,7 @@ from textpulse.models import evaluation
 from textpulse.operators import capture as cap
 from textpulse.plans import sentiment_jobs
 from textpulse.sources.capture_file import read_capture_csv, typed_capture_log, write_capture_csv
-from textpulse.sources.schemas import CAPTURE_LOG_TYPED, CAPTURE_RECORD, CAPTURE_RECORD_ARRIVAL
+from textpulse.sources.schemas import CAPTURE_LOG_TYPED, CAPTURE_RECORD, CAPTURE_RECORD_ARRIVAL, QUARANTINE_RECORD
 from textpulse.sources.tables import read_table, stream_table
 from textpulse.streaming import jobs
 from textpulse.workspace import new_run_dir
@@ -69,8 +69,6 @@ def feed_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_bad_records")
     run_feed_capture(spark, stream_table(spark, data_dir, "feed_lines"), run)
-    from textpulse.sources.schemas import QUARANTINE_RECORD
-
     return spark.read.schema(QUARANTINE_RECORD).parquet(f"{run}/quarantine")
 
 
