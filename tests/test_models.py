@@ -272,3 +272,10 @@ def test_grouped_auc_equals_the_per_group_auc(spark):
     for g in "abcd":
         want = ev.roc_auc(df.where(F.col("g") == g)).first()["auc"]
         assert got[g] == pytest.approx(want, abs=1e-12) if want is not None else got[g] is None
+
+
+def test_grouped_auc_of_no_rows_is_empty(spark):
+    empty = spark.createDataFrame([], "g STRING, label DOUBLE, score DOUBLE")
+    assert ev.roc_auc_by(empty, "g").collect() == []
+    one_class = spark.createDataFrame([("a", 1.0, 0.2), ("a", 1.0, 0.9)], "g STRING, label DOUBLE, score DOUBLE")
+    assert [tuple(r) for r in ev.roc_auc_by(one_class, "g").collect()] == [("a", None)]
