@@ -9,7 +9,7 @@ with a probability of about 0.00003.
 
 Documents with equal sets are one node from the start. Buckets are searched twice: first each
 document is paired with its closest predecessors only, which joins large groups of copies with
-few pairs; then all pairs are checked that are still in different groups.
+few pairs; then whole cells of documents are compared where groups may still meet.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ BANDS = REGISTERS // BAND
 # Chance that two different minima look alike: equal leading zeros, then equal bits.
 CHANCE = 2.0**-MANTISSA / 3
 MARGIN = 4.0  # standard errors below the threshold at which a pair is still confirmed
-BLOCK = 1000
+BLOCK = 500
 FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -95,42 +95,114 @@ def likely_pairs(registers: np.ndarray, n: np.ndarray, one: np.ndarray, two: np.
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
 
-def candidate_pairs(cells: DataFrame, similarity: int, closest_only: bool) -> DataFrame:
-    """Pairs to confirm, from documents dealt out to comparison cells.
+def _cell_columns(table: pa.Table) -> tuple[np.ndarray, ...]:
+    return tuple(table.column(c).to_numpy() for c in ("doc_id", "group", "side", "cell"))
+
+
+def _sides(rows: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The rows of a cell to compare with each other, and whether they are two different sides."""
+    upper = side[rows] == 1
+    return (rows[~upper], rows[upper], True) if upper.any() else (rows, rows, False)
 
-    With ``closest_only``, each document gets its most similar predecessor and the first similar
-    one of its cell; otherwise all likely pairs whose ``group`` differs.
-    """
+
+def closest_pairs(cells: DataFrame, similarity: int) -> DataFrame:
+    """For each document of a cell, its most similar predecessor and the first similar one."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
-            ids, n, group, side = (table.column(c).to_numpy() for c in ("doc_id", "n", "group", "side"))
-            registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            ids, _, side, cell = _cell_columns(table)
+            n, registers = table.column("n").to_numpy(), _registers(table)
             out = []
-            for start, end in group_bounds(table.column("cell").to_numpy()):
-                rows = np.arange(start, end)
-                if not closest_only and (group[rows] == group[start]).all():
-                    continue
-                split = side[rows] == 1
-                one, two = (rows[~split], rows[split]) if split.any() else (rows, rows)
+            for start, end in group_bounds(cell):
+                one, two, split = _sides(np.arange(start, end), side)
                 i, j, estimate = likely_pairs(registers, n, one, two, similarity)
-                if not split.any():
+                if not split:
                     once = ids[i] > ids[j]
                     i, j, estimate = i[once], j[once], estimate[once]
-                if closest_only:
-                    order = np.lexsort((-estimate, i))
-                    best = order[np.flatnonzero(np.diff(i[order], prepend=-1))]
-                    order = np.lexsort((ids[j], i))
-                    first = order[np.flatnonzero(np.diff(i[order], prepend=-1))]
-                    keep = np.union1d(best, first)
-                else:
-                    keep = np.flatnonzero(group[i] != group[j])
-                out.append((ids[i[keep]], ids[j[keep]]))
+                for order in (np.lexsort((-estimate, i)), np.lexsort((ids[j], i))):
+                    keep = order[np.flatnonzero(np.diff(i[order], prepend=-1))]
+                    out.append((ids[i[keep]], ids[j[keep]]))
             a, b = map(np.concatenate, zip(*out)) if out else (np.zeros(0, np.int64),) * 2
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
-    dealt = cells.repartition("cell").sortWithinPartitions("cell", "doc_id")
-    return dealt.mapInArrow(search, "a long, b long").distinct()
+    return _dealt(cells).mapInArrow(search, "a long, b long").distinct()
+
+
+def _dealt(cells: DataFrame) -> DataFrame:
+    return cells.repartition("cell").sortWithinPartitions("cell", "doc_id")
+
+
+def _registers(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+
+def unsettled(cells: DataFrame, similarity: int) -> DataFrame:
+    """Rows of the cells that have a likely partner in another group, met there for the first time."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell"):
+            _, group, side, cell = _cell_columns(table)
+            n, band, registers = table.column("n").to_numpy(), table.column("band").to_numpy(), _registers(table)
+            bands, wanted = registers.view(np.uint64), np.zeros(len(cell), bool)
+            for start, end in group_bounds(cell):
+                if (group[start:end] == group[start]).all():
+                    continue
+                one, two, _ = _sides(np.arange(start, end), side)
+                i, j, _ = likely_pairs(registers, n, one, two, similarity)
+                apart = group[i] != group[j]
+                i, j = i[apart], j[apart]
+                earlier = ((bands[i] == bands[j]) & (bands[i] > 0))[:, : band[start]].any(1)
+                wanted[i[~earlier]] = wanted[j[~earlier]] = True
+            yield from table.select(["cell", "side", "doc_id", "group"]).filter(pa.array(wanted)).to_batches()
+
+    return _dealt(cells).mapInArrow(search, "cell long, side int, doc_id long, group long")
+
+
+def links_between_groups(rows: DataFrame, docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """Confirmed links of documents in different groups, compared on whole texts cell by cell.
+
+    Every document of a cell gets one link to the first document that it reaches there, so the
+    result grows with the documents and not with their pairs.
+    """
+    texts = rows.join(docs.select("doc_id", "text"), "doc_id").select("cell", "side", "doc_id", "group", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell"):
+            ids, group, side, cell = _cell_columns(table)
+            sets = [shingles(t, shingle) for t in utf8_values(table.column("text"))]
+            out = []
+            for start, end in group_bounds(cell):
+                shared, size = common_counts(sets[start:end]), np.array([len(s) for s in sets[start:end]])
+                linked = (shared > 0) & (100 * shared >= similarity * (size[:, None] + size - shared))
+                first, before = np.arange(end - start), None
+                i, j = np.nonzero(linked | (group[start:end, None] == group[start:end]))
+                while before is None or (first != before).any():
+                    before = first.copy()
+                    np.minimum.at(first, i, before[j])
+                out.append((ids[start:end], ids[start + first]))
+            a, b = map(np.concatenate, zip(*out)) if out else (np.zeros(0, np.int64),) * 2
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return _dealt(texts).mapInArrow(compare, "a long, b long").where("a <> b")
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    total = np.diag([len(s) for s in sets]).astype(np.float32)
+    use = np.flatnonzero(count > 1)  # a run that one document alone holds is in no intersection
+    number = np.full(len(values), -1)
+    number[use] = np.arange(len(use))
+    column = number[column]
+    for a in range(0, len(use), 4096):
+        here = (column >= a) & (column < a + 4096)
+        held = np.zeros((len(sets), min(4096, len(use) - a)), np.float32)
+        held[row[here], column[here] - a] = 1
+        both = held @ held.T
+        np.fill_diagonal(both, 0)
+        total += both
+    return total.astype(np.int64)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
@@ -173,15 +245,14 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMIL
 
     bands = nodes.select("doc_id", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
     piece = F.expr(f"substring(registers, band * {2 * BAND} + 1, {2 * BAND})")
-    keyed = bands.withColumn("piece", piece).where(F.col("piece") != F.lit(bytes(2 * BAND))).select("doc_id", F.xxhash64("band", "piece").alias("key"))
+    keyed = bands.withColumn("piece", piece).where(F.col("piece") != F.lit(bytes(2 * BAND))).select("doc_id", "band", F.xxhash64("band", "piece").alias("key"))
     cells = saved(comparison_cells(keyed, "doc_id", BLOCK).join(nodes.select("doc_id", "n", "registers"), "doc_id"), "near-copies")
 
-    close = candidate_pairs(cells.withColumn("group", F.lit(0).cast("long")), similarity, closest_only=True)
+    close = closest_pairs(cells.withColumn("group", F.col("doc_id")), similarity)
     links = saved(confirmed(close, docs, shingle, similarity), "near-copies")
     groups = connected_components(links, "near-copies").select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
     regrouped = cells.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    rest = candidate_pairs(regrouped, similarity, closest_only=False).join(close, ["a", "b"], "left_anti")
-    more = saved(confirmed(rest, docs, shingle, similarity), "near-copies")
+    more = saved(links_between_groups(unsettled(regrouped, similarity), docs, shingle, similarity), "near-copies")
     groups = connected_components(links.unionAll(more), "near-copies").select(F.col("id").alias("doc_id"), "component")
 
     placed = nodes.join(groups, "doc_id", "left").select(*same, F.coalesce("component", "doc_id").alias("component"))
