@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 from textpulse.workspace import new_run_dir
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet under the session's shared folder and read back.
 
     Later steps then start from files that survive lost executors, and nothing upstream runs twice.
+    The shuffle files behind the table are freed once it is written.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def id_fold(doc_id: Column, folds: int = 5) -> Column:

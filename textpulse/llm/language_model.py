@@ -33,7 +33,7 @@ DISCOUNTS, STRENGTH = (0.3, 0.5, 0.7), 1.0
 BURN_IN, SAMPLES = 5, 5
 WORD_SWEEPS = 3
 ANCHORS, REPORTED_WORDS, CONTEXT_DISCOUNT = 12, 256, 0.75
-GROUP_DOCUMENTS = 2000
+GROUP_DOCUMENTS = 4000
 
 
 def seat(customers: np.ndarray, new_mass: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
@@ -181,18 +181,24 @@ class WordSeating:
         self.totals: list[np.ndarray] = []  # per sweep: tables of each context, then of the parent
 
     def sweeps(self, n: np.ndarray, spelling: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """After each known sweep and one more: the words' tables by context, at the parent, and the parent's prediction."""
+        """Before each known sweep and after the last: tables of the used contexts, tables at the parent, its prediction.
+
+        Tables come in the order of ``np.nonzero(n)``.
+        """
         child, parent = self.discounts
         spelled = np.exp(spelling.astype(np.float64))
-        tables = np.minimum(n, 1).astype(np.float64)
-        above = np.minimum(tables.sum(1), 1)
+        row, context = np.nonzero(n)
+        customers, tables = n[row, context], np.ones(len(row))
+        served = np.bincount(row, tables, len(n))
+        above = np.minimum(served, 1)
         for sweep, totals in enumerate(self.totals):
             new = STRENGTH + parent * totals[-1]
-            guess = (tables.sum(1) - parent * above + new * spelled) / (totals[:-1].sum() + STRENGTH)
+            guess = (served - parent * above + new * spelled) / (totals[:-1].sum() + STRENGTH)
             yield tables, above, guess
             seeds = mix(word.view(np.uint64) + np.uint64(sweep))
-            tables = np.stack([seat(n[:, k], (STRENGTH + child * totals[k]) * guess, child, seeds + np.uint64(k << 50)) for k in range(n.shape[1])], 1)
-            above = seat(tables.sum(1).astype(np.int64), new * spelled, parent, seeds ^ np.uint64(1 << 60))
+            tables = seat(customers, (STRENGTH + child * totals[context]) * guess[row], child, seeds[row] + (context.astype(np.uint64) << np.uint64(50)))
+            served = np.bincount(row, tables, len(n))
+            above = seat(served.astype(np.int64), new * spelled, parent, seeds ^ np.uint64(1 << 60))
         yield tables, above, spelled
 
     def sweep(self, words: DataFrame) -> None:
@@ -201,8 +207,9 @@ class WordSeating:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(self.customers) + 1)
             for batch in batches:
-                *_, (tables, above, _) = self.sweeps(*_word_arrays(batch, len(self.customers)))
-                total += [*tables.sum(0), above.sum()]
+                arrays = _word_arrays(batch, len(self.customers))
+                *_, (tables, above, _) = self.sweeps(*arrays)
+                total += [*np.bincount(np.nonzero(arrays[0])[1], tables, len(self.customers)), above.sum()]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["k", "tables"])
 
         found = words.mapInArrow(add, "k int, tables double").groupBy("k").agg(F.sum("tables").alias("tables")).collect()
@@ -214,10 +221,12 @@ class WordSeating:
     def log_probabilities(self, n: np.ndarray, spelling: np.ndarray, word: np.ndarray) -> np.ndarray:
         """log10 probability of each word in each context, averaged over the sweeps."""
         child, parent = self.discounts
+        row, context = np.nonzero(n)
         mean, fresh = np.zeros(n.shape), np.zeros(n.shape[1])
         for (tables, _, guess), totals in zip(self.sweeps(n, spelling, word), self.totals):
             open_ = (STRENGTH + child * totals[:-1]) / (self.customers + STRENGTH)
-            mean += np.maximum(n - child * tables, 0) / (self.customers + STRENGTH) + open_ * guess[:, None]
+            mean += open_ * guess[:, None]
+            mean[row, context] += np.maximum(n[row, context] - child * tables, 0) / (self.customers[context] + STRENGTH)
             fresh += open_ * (STRENGTH + parent * totals[-1]) / (totals[:-1].sum() + STRENGTH)
         # an unseen word of thousands of bytes underflows as a product; its logarithm does not
         unseen = spelling[:, None].astype(np.float64) + np.log(fresh / len(self.totals))
@@ -256,7 +265,7 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
     grouped = docs.select("doc_id", "text", (~F.col("held_out")).cast("double").alias("train"), F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).alias("bucket"))
     requests = saved(_word_requests(grouped, spelling, anchors), "language-model")
     by_context = [F.coalesce(F.sum(F.when(F.col("context") == k, F.col("n"))), F.lit(0)) for k in range(width)]
-    words = saved(requests.groupBy("word").agg(F.array(*by_context).alias("by_context"), F.sum("n").alias("n"), F.max("spelling").alias("spelling")), "language-model")
+    words = saved(requests.repartition("word").groupBy("word").agg(F.array(*by_context).alias("by_context"), F.sum("n").alias("n"), F.max("spelling").alias("spelling")), "language-model")
     uses = lambda k: F.count(F.when(F.col("n") == k, 1))
     stats = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), uses(1), uses(2), *[F.sum(F.col("by_context")[k]) for k in range(width)]).first()
     total, types, once, twice, *customers = (int(x or 0) for x in stats)
@@ -266,19 +275,21 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
     for _ in range(WORD_SWEEPS):
         seating.sweep(words)
 
-    def log_probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = seating.log_probabilities(*_word_arrays(batch, width))
-            lists = pa.ListArray.from_arrays(np.arange(0, scores.size + 1, width, dtype=np.int32), scores.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), lists], ["word", "n", "scores"])
+            word, context = batch.column("word").to_numpy(), batch.column("context").to_numpy()
+            _, first, place = np.unique(word, return_index=True, return_inverse=True)
+            scores = seating.log_probabilities(*_word_arrays(batch.take(pa.array(first)), width))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("bucket"), pa.array(_keys(word.view(np.uint64), context).view(np.int64)), batch.column("n"), pa.array(scores[place, context].astype(np.float32)),
+            ], ["bucket", "token", "n", "score"])
 
-    scored = words.mapInArrow(log_probabilities, "word long, n long, scores array<double>")
-    values = requests.select("bucket", "word", "context").join(scored, "word").select("bucket", "word", "context", "n", F.col("scores")[F.col("context")].alias("score"))
+    values = requests.select("bucket", "word", "context").join(words, "word").mapInArrow(score_requests, "bucket long, token long, n long, score float")
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
-        known = _keys(values.column("word").to_numpy().view(np.uint64), values.column("context").to_numpy())
+        known = values.column("token").to_numpy().view(np.uint64)
         order = np.argsort(known)
-        n, score = values.column("n").to_numpy()[order], values.column("score").to_numpy()[order]
+        n, score = values.column("n").to_numpy()[order], values.column("score").to_numpy()[order].astype(np.float64)
         _, hashes, sizes = _tokens(utf8_values(texts.column("text")))
         at = np.searchsorted(known[order], _keys(hashes, preceding_anchor(hashes, anchors)))
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
