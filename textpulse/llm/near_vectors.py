@@ -2,8 +2,8 @@
 
 A vector's hash in a table is the side of each of ``BITS`` random hyperplanes on which it lies.
 Vectors with equal hashes in any of ``TABLES`` tables are compared exactly. At a cosine of 0.93
-a pair agrees on a hyperplane with probability 0.88, so it meets in some table with
-probability 0.9993. Equal vectors count as one with a weight, and each pair counts in the
+a pair agrees on a hyperplane with probability 0.88, so it misses all tables with
+probability 0.00001. Equal vectors count as one with a weight, and each pair counts in the
 first table where it meets, so links are exact without listing the pairs.
 """
 
@@ -20,7 +20,7 @@ from textpulse.llm.common import group_bounds, saved, whole_groups
 from textpulse.llm.linking import comparison_cells, connected_components
 
 COSINE = 0.93
-BITS, TABLES, SEED = 14, 40, 11
+BITS, TABLES, SEED = 14, 64, 11
 BLOCK = 1000
 
 

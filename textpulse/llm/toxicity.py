@@ -30,7 +30,7 @@ SAMPLE = 1500
 VOCABULARY, LEAST_DOCUMENTS = 20_000, 4
 # Empty texts added to the sample as clean ones, so that a text without words scores low.
 EMPTY = 50
-ROUNDS, BATCH, RATE = 4, 256, 0.01
+ROUNDS, LEAST_STEPS, BATCH, RATE = 4, 30, 256, 0.01
 # Distinct words a worker keeps prepared, and words scored at once.
 PREPARED, AT_ONCE = 60_000, 24_000
 
@@ -233,6 +233,8 @@ def fit(texts: list[str | None], toxic: list[int], toxic_share: float = 0.1, see
         rank = np.arange(len(order)) - np.repeat(np.flatnonzero(np.diff(text, prepend=-1)), np.bincount(text))
         chosen = order[rank < np.where(y[text[order]] > 0, 1, 2)]
         chosen = np.concatenate([chosen, rng.choice(np.flatnonzero(y[text] == 0), len(lists))])
+        # a small sample is read several times a round
+        chosen = np.tile(chosen, max(1, LEAST_STEPS * BATCH // len(chosen)))
         for part in np.array_split(rng.permutation(chosen), max(1, len(chosen) // BATCH)):
             at = starts[part] + np.arange(WINDOW)[:, None]
             real = at < ends[part]
