@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -97,12 +98,22 @@ def test_made_up_feed_lines(spark):
         '{"id": 4, "extended_tweet": {"full_text": "only full covid19"}, "lang": "en"}',
         '{"id": 5, "text": null}',
         '"just a string"',
+        '{"id": 6, "text": "covid19"} xyz',
+        '{"id": 7, "text": "a"} {"id": 8, "text": "b"}',
+        '{"id": 9, "text": "a"}, {"id": 10, "text": "b"}',
+        "{'id': 11, 'text': 'covid19'}",
+        '{"id": 12, "text": 123}',
+        '{"id": 13, "text": {"a": 1}}',
+        '{"id": 14, "text": "raw\ttab"}',
+        '{"id": 15, "text": 7, "extended_tweet": {"full_text": "covid19"}}',
     ]
     df = spark.createDataFrame([(i, "f1", l) for i, l in enumerate(lines)], FEED_LINE)
     got = [r["reason"] for r in parse_feed_lines(df).orderBy("line_id").collect()]
-    assert got == [None, "corrupt", "corrupt", "corrupt", "invalid", "invalid", None, "invalid", "corrupt"]
+    assert got == [None, "corrupt", "corrupt", "corrupt", "invalid", "invalid", None, "invalid", "corrupt",
+                   "corrupt", "corrupt", "corrupt", "corrupt", "invalid", "invalid", "corrupt", None]
     ok = accepted_statuses(parse_feed_lines(df)).orderBy("id").collect()
-    assert [r["id"] for r in ok] == [1, 4]
+    assert [r["id"] for r in ok] == [1, 4, 15]
+    assert ok[2]["text"] is None
     assert ok[0]["created_at"].timestamp() == 1585736523
 
 
@@ -165,7 +176,8 @@ def test_subscribe_keeps_rows_unchanged(spark):
     assert as_bag(got.collect()) == as_bag(kept.collect())
 
 
-def test_bounded_capture_forgets_ids_after_the_bound(spark):
+@pytest.mark.parametrize(("bound", "again"), [("3 days", [(1, 1), (2, 1), (3, 1)]), ("1 second", [(1, 1), (2, 1), (2, 2), (3, 1)])])
+def test_bounded_capture_forgets_ids_after_the_bound(spark, bound, again):
     """Three landed waves on one checkpoint: a copy inside the bound is dropped, one after it is kept."""
     from textpulse.sources.schemas import CAPTURE_RECORD_ARRIVAL, STATUS
 
@@ -176,20 +188,20 @@ def test_bounded_capture_forgets_ids_after_the_bound(spark):
         return (sid, f"post {sid} about Covid19", None, (f"user{sid}",), t0, received_at, "web", "en")
 
     waves = [
-        [status(1, t0), status(2, t0)],
-        [status(3, t0 + timedelta(days=10)), status(1, t0 + timedelta(hours=1))],
+        [status(1, t0), status(2, t0), status(1, t0 + timedelta(hours=1))],
+        [status(3, t0 + timedelta(days=10))],
         [status(2, t0 + timedelta(days=10, minutes=1))],
     ]
     run = new_run_dir(spark, "test_bounded_capture")
     for i, wave in enumerate(waves):
         spark.createDataFrame(wave, STATUS).write.parquet(f"{run}/landing/wave={i}")
         q = jobs.start_bounded_capture(
-            stream_folder(spark, f"{run}/landing", "statuses"), f"{run}/capture", f"{run}/checkpoint", bound="3 days"
+            stream_folder(spark, f"{run}/landing", "statuses"), f"{run}/capture", f"{run}/checkpoint", bound=bound
         )
         jobs.await_query(q)
+        time.sleep(2.5)
     captured = jobs.number_copies(spark.read.schema(CAPTURE_RECORD_ARRIVAL).parquet(f"{run}/capture"))
-    got = sorted((r["tweet_id"], r["copy"]) for r in captured.collect())
-    assert got == [(1, 1), (2, 1), (2, 2), (3, 1)]
+    assert sorted((r["tweet_id"], r["copy"]) for r in captured.collect()) == again
 
 
 def test_windowed_capture_equals_batch_when_copies_come_within_the_bound(spark):
@@ -241,3 +253,52 @@ def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark):
     )
     jobs.await_query(q)
     assert spark.read.parquet(f"{run}/out").count() == table.count()
+
+
+def _status(spark, tweet_id: int, received: str):
+    # A status made up for the test.
+    schema = read_table(spark, data_dir("sf0.001"), "statuses").schema
+    at = datetime.fromisoformat(received).replace(tzinfo=timezone.utc)
+    row = {"id": tweet_id, "text": f"covid19 news {tweet_id}", "created_at": at, "received_at": at, "lang": "en", "source": "web", "author": {"screen_name": "ann"}}
+    return spark.createDataFrame([tuple(row.get(f.name) for f in schema)], schema)
+
+
+def test_bounded_capture_keeps_posts_that_land_late(spark):
+    run = new_run_dir(spark, "test-late")
+    for tweet_id, received in ((1, "2020-04-01"), (3, "2020-04-20"), (2, "2020-04-01")):
+        _status(spark, tweet_id, received).write.mode("append").parquet(f"{run}/in")
+        jobs.await_query(jobs.start_bounded_capture(stream_folder(spark, f"{run}/in", "statuses"), f"{run}/out", f"{run}/checkpoint"))
+    assert sorted(r[0] for r in spark.read.parquet(f"{run}/out").select(F.col("tweet_id").cast("long")).collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("left_behind", ["half", "whole"])
+def test_keyword_counts_survive_an_interrupted_snapshot(spark, left_behind):
+    run = new_run_dir(spark, "test-snapshot")
+    _status(spark, 1, "2020-04-01").write.parquet(f"{run}/in")
+    snapshot = spark.createDataFrame([("Covid19", 1)], "keyword string, posts long")
+    # what a run that was cut off leaves behind: an empty or a complete snapshot of a batch not marked done
+    (snapshot.limit(0) if left_behind == "half" else snapshot).write.parquet(f"{run}/counts/batch_id=0")
+    jobs.await_query(jobs.start_keyword_counts(stream_folder(spark, f"{run}/in", "statuses"), f"{run}/counts", f"{run}/checkpoint"))
+    assert {r["keyword"]: r["posts"] for r in jobs.read_latest_snapshot(spark, f"{run}/counts").collect()} == {"Covid19": 1}
+
+
+def test_waiting_has_no_limit_unless_asked_for(spark):
+    class Endless:
+        name, waited, stopped = "endless", [], False
+
+        def awaitTermination(self, timeout=None):
+            self.waited.append(timeout)
+            return None if timeout is None else False
+
+        def exception(self):
+            return None
+
+        def stop(self):
+            self.stopped = True
+
+    query = Endless()
+    jobs.await_query(query)
+    assert query.waited == [None] and not query.stopped
+    with pytest.raises(jobs.StreamFailed):
+        jobs.await_query(query, 1)
+    assert query.stopped

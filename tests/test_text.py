@@ -141,7 +141,7 @@ def test_hashtags_fold_case_and_count_once_per_post(spark):
 
     day = datetime(2020, 4, 2, 23, 30, tzinfo=timezone.utc)
     # Captured posts made up for the test.
-    rows = [("#Covid19 and #COVID19 #stay_home", day), ("# alone, #Covid19!", day), ("no tags", day)]
+    rows = [("#Covid19 and #COVID19 #stay_home", day), ("# alone, #Covid19!", day), ("a &#62; b #Café", day)]
     df = spark.createDataFrame(rows, "tweet STRING, date TIMESTAMP")
     got = [(r["rank"], r["hashtag"], r["posts"]) for r in daily_top_hashtags(df).orderBy("rank").collect()]
-    assert got == [(1, "covid19", 2), (2, "stay_home", 1)]
+    assert got == [(1, "covid19", 2), (2, "café", 1), (3, "stay_home", 1)]

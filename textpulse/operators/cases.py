@@ -1,9 +1,6 @@
 """Case-count reports: summary payloads, daily timelines and province status reports.
 
-Joins to the code tables go through ``joins.join_code_table``, which broadcasts a code table
-only after checking its row count. "Newest per key" uses an aggregate of a struct, which
-Spark combines map-side, so a province holding a fifth of all reports costs one row per
-map task in the shuffle.
+Joins to the code tables go through ``joins.join_code_table``.
 """
 
 from __future__ import annotations
@@ -74,7 +71,7 @@ def latest_country_totals(payloads: DataFrame, codes: DataFrame) -> DataFrame:
     )
     joined = join_code_table(entries, codes, entries["country"] == codes["country"]).select(
         codes["code"], entries["country"], entries["total_confirmed"], entries["fetched_at"], entries["payload_id"]
-    ).dropDuplicates()
+    )
     w = Window.partitionBy("code").orderBy(
         F.col("fetched_at").desc(),
         F.col("payload_id").desc(),

@@ -1,23 +1,10 @@
-"""Joins of large fact tables to small lookup tables.
-
-A lookup table is broadcast only after its row count has been checked against a limit;
-beyond the limit the join is left to Spark's planner (sort-merge, or a runtime broadcast
-chosen by adaptive execution from real sizes).
-"""
+"""Joins of large fact tables to small lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Code tables hold one row per country or state; far below this in practice.
-MAX_BROADCAST_ROWS = 200_000
 
 
-def join_code_table(
-    facts: DataFrame, codes: DataFrame, on: Column, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Join ``facts`` to ``codes``, broadcasting ``codes`` when it has at most ``max_rows`` rows."""
-    small = codes.limit(max_rows + 1).count() <= max_rows
-    right = F.broadcast(codes) if small else codes
-    return facts.join(right, on, how)
+def join_code_table(facts: DataFrame, codes: DataFrame, on: Column, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to ``codes``; Spark broadcasts ``codes`` if its measured size is below the session's threshold."""
+    return facts.join(codes, on, how)

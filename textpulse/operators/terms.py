@@ -113,8 +113,9 @@ def approx_distinct_authors(captured: DataFrame, lg_k: int = AUTHOR_SKETCH_LG_K)
     )
 
 
-# A hashtag: '#' and the longest run of ASCII letters, digits and '_' after it.
-HASHTAG_PATTERN = r"#([A-Za-z0-9_]+)"
+# A hashtag: '#' and the longest run of letters, accents, digits and '_' of any script after it;
+# '&#' starts a character code such as '&#62;'.
+HASHTAG_PATTERN = r"(?<!&)#([\p{L}\p{M}\p{N}_]+)"
 DAILY_HASHTAGS = 10
 
 

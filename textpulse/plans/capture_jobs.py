@@ -289,7 +289,7 @@ KEYWORD_TOP_TERMS_SQL = (
 
 DAILY_TOP_HASHTAGS_SQL = (
     f"WITH c AS ({_CAPTURED}), t AS (SELECT DISTINCT tweet_id, {_UTC_DAY.format(t='date')} AS day, "
-    f"unnest(regexp_extract_all(tweet, '#([A-Za-z0-9_]+)', 1)) AS tag FROM c), "
+    f"unnest(regexp_extract_all(replace(tweet, '&#', ''), '#([\\p{{L}}\\p{{M}}\\p{{N}}_]+)', 1)) AS tag FROM c), "
     f"n AS (SELECT day, {_lower('tag')} AS hashtag, count(DISTINCT tweet_id) AS posts FROM t GROUP BY ALL), "
     "r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, hashtag ASC) AS rank FROM n) "
     "SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, posts FROM r WHERE rank <= 10"

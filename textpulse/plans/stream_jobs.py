@@ -56,8 +56,12 @@ def run_feed_capture(spark: SparkSession, lines: DataFrame, run: str) -> None:
     """Start and finish the two feed queries (capture records and quarantine) of one run folder."""
     capture = jobs.start_feed_capture(lines, f"{run}/capture", f"{run}/checkpoint/capture")
     quarantine = jobs.start_quarantine(lines, f"{run}/quarantine", f"{run}/checkpoint/quarantine")
-    jobs.await_query(capture)
-    jobs.await_query(quarantine)
+    try:
+        jobs.await_query(capture)
+        jobs.await_query(quarantine)
+    finally:  # if one fails, the other must not run on
+        capture.stop()
+        quarantine.stop()
 
 
 def feed_capture(spark: SparkSession, data_dir: str) -> DataFrame:

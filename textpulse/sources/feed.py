@@ -1,10 +1,11 @@
 """Parsing landed feed lines (one JSON text per line) into statuses, with reject reasons.
 
-A line is *corrupt* when it is not one complete JSON object (empty, truncated, or another
-JSON type) and *invalid* when it is an object without a JSON integer ``id`` or without a
-string in ``text`` or ``extended_tweet.full_text`` (``{"limit": ...}`` notices, for one).
-Parsing uses ``from_json`` with an explicit schema, so it is one native projection that
-works on batch and streaming frames alike.
+A line is *corrupt* when it is not exactly one complete JSON object (empty, truncated, followed
+by more text, single-quoted, with a repeated key, or another JSON type) and *invalid* when it is
+an object without a JSON integer ``id`` or without a string in ``text`` or
+``extended_tweet.full_text`` (``{"limit": ...}`` notices, for one). ``from_json`` reads the fields
+with an explicit schema but forgives much and turns any value into text, so the strict variant
+parser decides on form and types. All of it is native and works on batch and streaming frames.
 """
 
 from __future__ import annotations
@@ -22,11 +23,17 @@ INVALID = "invalid"
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (parsed struct) and ``reason`` (NULL for accepted lines)."""
-    is_object = F.json_object_keys(F.col("line")).isNotNull()
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]"))) == 1
+    strict = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("line"), F.lit("}")))
     parsed = F.from_json(F.col("line"), FEED_STATUS_JSON, {"mode": "PERMISSIVE"})
     # Parse each line once: the reason filters below would otherwise re-parse it per test.
-    df = with_columns_once(lines, {"is_object": is_object, "parsed": parsed})
-    df = df.withColumn("status", F.when(F.col("is_object"), F.col("parsed"))).drop("parsed")
+    df = with_columns_once(lines, {"one_value": one_value, "strict": strict, "parsed": parsed})
+    kind = lambda path: F.coalesce(F.schema_of_variant(F.try_variant_get("strict", path, "variant")), F.lit(""))
+    text_of = lambda column, path: F.when(kind(path) == "STRING", F.col(column))
+    status = F.col("parsed").withField("text", text_of("parsed.text", "$.v.text")).withField(
+        "extended_tweet.full_text", text_of("parsed.extended_tweet.full_text", "$.v.extended_tweet.full_text"))
+    df = df.withColumn("is_object", F.coalesce(F.col("one_value") & kind("$.v").startswith("OBJECT"), F.lit(False)))
+    df = df.withColumn("status", F.when(F.col("is_object"), status)).drop("parsed", "one_value", "strict")
     has_text = F.coalesce(F.col("status.text"), F.col("status.extended_tweet.full_text")).isNotNull()
     reason = (
         F.when(~F.col("is_object"), F.lit(CORRUPT))

@@ -34,17 +34,19 @@ AVAILABLE_NOW = {"availableNow": True}
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-DEFAULT_TIMEOUT_S = 900
 
 
 class StreamFailed(RuntimeError):
     pass
 
 
-def await_query(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for a query to finish; stop it and raise if it fails or overruns."""
+def await_query(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait until the query ends, however long it takes, and raise if it failed.
+
+    With ``timeout_s``, a query that takes longer is stopped and counts as failed.
+    """
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise StreamFailed(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     err = query.exception()
@@ -83,7 +85,7 @@ def start_status_capture(
     )
 
 
-# How long after a status's first arrival a redelivery is still recognised as a copy.
+# How long after a status's first capture a redelivery is still recognised as a copy.
 REDELIVERY_BOUND = "3 days"
 
 
@@ -97,21 +99,19 @@ def start_bounded_capture(
     trigger: dict = AVAILABLE_NOW,
     disk_state: bool = True,
 ) -> StreamingQuery:
-    """Capture with de-duplication state bounded by a watermark on ``received_at``.
-
-    A copy received within ``bound`` of its status's first arrival is dropped. An id's state
-    is removed once the watermark (latest arrival seen minus ``bound``) passes its first
-    arrival plus ``bound``, so the state holds only ids that arrived during the last two
-    bounds and stops growing with the stream. A copy that arrives later still is captured
-    again rather than lost; the Parquet output keeps ``received_at`` so such repeats can be
-    found (``number_copies``). The watermark is on arrival time, which a feed delivers in
-    order, so no first arrival is older than the watermark; a clock that runs backwards by
-    more than ``bound`` would make Spark drop such rows as late.
+    """Capture with de-duplication state that is kept for a bounded time.
+
+    A copy taken up within ``bound`` of its status's first capture is dropped; then the id is
+    forgotten, so the state stops growing with the stream. A later copy is captured again
+    rather than lost; the Parquet output keeps ``received_at`` so such repeats can be found
+    (``number_copies``). The watermark is on the time at which a micro-batch runs, which never
+    goes back, so posts that land late or out of order are never dropped as late.
     """
     if disk_state:
         prefer_disk_state(statuses)
     records = accepted_records(statuses, keywords, link_prefix, keep=("received_at",))
-    deduped = records.withWatermark("received_at", bound).dropDuplicatesWithinWatermark(["tweet_id"])
+    taken = records.withColumn("taken_at", F.current_timestamp()).withWatermark("taken_at", bound)
+    deduped = taken.dropDuplicatesWithinWatermark(["tweet_id"]).drop("taken_at")
     return (
         deduped.writeStream.format("parquet")
         .outputMode("append")
@@ -170,7 +170,7 @@ def start_keyword_counts(
 
     The aggregation state lives in the checkpoint. After each batch the full, small result
     (one row per keyword) is written as snapshot ``batch_id=<n>`` under ``table_dir``; a
-    replayed batch finds its snapshot already there and leaves it. ``read_latest_snapshot``
+    replayed batch writes its own snapshot anew, which also mends a half-written one. ``read_latest_snapshot``
     returns the newest one.
     """
     if disk_state:
@@ -179,7 +179,7 @@ def start_keyword_counts(
     counts = accepted.select(F.explode("keywords").alias("keyword")).groupBy("keyword").agg(F.count(F.lit(1)).alias("posts"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{table_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     return (
         counts.writeStream.outputMode("complete")
