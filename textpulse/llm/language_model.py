@@ -157,13 +157,14 @@ def _word_requests(docs: DataFrame, spelling: np.ndarray, anchors: np.ndarray) -
         keys, first, place = np.unique(_keys(hashes, contexts), return_index=True, return_inverse=True)
         context, symbol, starts = _stream([words[i] for i in first])
         spelled = np.add.reduceat(log_spelling[context, symbol].astype(np.float64), starts)
+        order = np.argsort(hashes[first])  # equal and near values side by side compress well
         return pa.table({
             "bucket": pa.array(np.full(len(keys), table.column("bucket")[0].as_py()), pa.int64()),
             "word": hashes[first].view(np.int64),
             "context": contexts[first].astype(np.int32),
             "n": np.bincount(place, used, len(keys)).astype(np.int64),
             "spelling": spelled.astype(np.float32),
-        })
+        }).take(pa.array(order))
 
     return docs.groupBy("bucket").applyInArrow(request, "bucket long, word long, context int, n long, spelling float")
 
