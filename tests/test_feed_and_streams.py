@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from conftest import as_bag, data_dir
 from textpulse.functions import text as tx
 from textpulse.operators.capture import capture_records
-from textpulse.plans import capture_jobs, stream_jobs
+from textpulse.models import search
+from textpulse.plans import capture_jobs, sentiment_jobs, stream_jobs
 from textpulse.sources.capture_file import read_capture_csv
 from textpulse.sources.feed import accepted_statuses, parse_feed_lines
 from textpulse.sources.schemas import CAPTURE_RECORD, FEED_LINE
@@ -302,3 +303,36 @@ def test_waiting_has_no_limit_unless_asked_for(spark):
     with pytest.raises(jobs.StreamFailed):
         jobs.await_query(query, 1)
     assert query.stopped
+
+
+def test_capture_resumes_in_its_run_folder(spark):
+    # Statuses made up for the test, landed in two waves.
+    folder, run = (new_run_dir(spark, name) for name in ("test_resume_data", "test_resume_run"))
+    land = lambda ids: (read_table(spark, data_dir("sf0.001"), "statuses").limit(1).drop("id", "lang", "text", "extended_tweet")
+        .crossJoin(spark.createDataFrame([(i, "en", "about lockdown") for i in ids], "id LONG, lang STRING, text STRING"))
+        .withColumn("extended_tweet", F.lit(None).cast("struct<full_text: string>"))
+        .write.mode("append").parquet(f"{folder}/statuses.parquet"))
+    captured = lambda: sorted(r["tweet_id"] for r in stream_jobs.stream_capture(spark, folder, run_dir=run, keywords=["LOCKdown"]).collect())
+    land([1, 2])
+    assert captured() == [1, 2]
+    assert captured() == [1, 2]
+    land([2, 3])
+    assert captured() == [1, 2, 3]
+
+
+def test_feed_files_give_the_same_capture_as_the_table(spark):
+    folder, landing = data_dir("sf0.001"), new_run_dir(spark, "test_feed_files")
+    read_table(spark, folder, "feed_lines").select("line").write.option("lineSep", "\n").text(landing)
+    from_files = stream_jobs.feed_capture(spark, folder, feed_dir=landing)
+    assert as_bag(from_files.collect()) == as_bag(stream_jobs.feed_capture(spark, folder).collect())
+    rejected = stream_jobs.stream_bad_records(spark, folder, feed_dir=landing).select("reason", "line")
+    assert as_bag(rejected.collect()) == as_bag(stream_jobs.stream_bad_records(spark, folder).select("reason", "line").collect())
+
+
+def test_scoring_with_a_saved_model_trains_nothing(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "good" if i % 2 else "bad", float(i % 2)) for i in range(40)], "tweet_id LONG, text STRING, label DOUBLE")
+    path = f"{new_run_dir(spark, 'test_model')}/model"
+    search.refit(rows, search.candidate("NaiveBayes[1.0]")).write().save(path)
+    monkeypatch.setattr(sentiment_jobs, "run_model_search", lambda *_, **__: pytest.fail("trained a model"))
+    scored = stream_jobs.stream_score(spark, data_dir("sf0.001"), model_path=path)
+    assert scored.count() == capture_records(read_table(spark, data_dir("sf0.001"), "statuses")).count()

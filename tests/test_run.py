@@ -34,3 +34,11 @@ def test_main_lists_jobs_and_requires_arguments(capsys):
     assert listed == run.job_names()
     with pytest.raises(SystemExit):
         run.main(["top_terms"])
+
+
+def test_options_reach_only_jobs_that_take_them():
+    assert run.job_options("stream_capture", {"run_dir": "/runs/a", "keywords": ["x"], "model_path": None}) == {"run_dir": "/runs/a", "keywords": ["x"]}
+    with pytest.raises(ValueError):
+        run.job_options("top_terms", {"model_path": "/models/a"})
+    with pytest.raises(SystemExit):
+        run.main(["top_terms", "in", "out", "--run-dir", "/runs/a"])

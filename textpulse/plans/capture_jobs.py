@@ -7,6 +7,8 @@ tables registered under their own names; the test suite runs them with DuckDB.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,9 @@ def scrub_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _statuses(spark, data_dir).select("id", tx.decoded_text(tx.full_text()).alias("scrubbed"))
 
 
-def match_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    keywords = tx.matched_keyword_array(tx.decoded_text(tx.full_text()))
-    return _statuses(spark, data_dir).select("id", tx.join_keywords(keywords).alias("matched_keywords"))
+def match_keywords(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    matched = tx.matched_keyword_array(tx.decoded_text(tx.full_text()), keywords)
+    return _statuses(spark, data_dir).select("id", tx.join_keywords(matched).alias("matched_keywords"))
 
 
 def post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,20 +67,20 @@ def status_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- capture accounting -----------------------------------------------------------------
 
-def capture_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cap.capture_funnel(_statuses(spark, data_dir))
+def capture_funnel(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    return cap.capture_funnel(_statuses(spark, data_dir), keywords)
 
 
-def daily_capture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cap.daily_capture_counts(_statuses(spark, data_dir))
+def daily_capture_counts(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    return cap.daily_capture_counts(_statuses(spark, data_dir), keywords)
 
 
-def keyword_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cap.keyword_daily_counts(_statuses(spark, data_dir))
+def keyword_daily_counts(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    return cap.keyword_daily_counts(_statuses(spark, data_dir), keywords)
 
 
-def capture_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cap.capture_sources(_statuses(spark, data_dir))
+def capture_sources(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    return cap.capture_sources(_statuses(spark, data_dir), keywords)
 
 
 def captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +98,12 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.approx_top_terms(_statuses(spark, data_dir))
 
 
-def keyword_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.keyword_top_terms(cap.captured_with_keywords(_statuses(spark, data_dir)))
+def keyword_top_terms(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    return terms.keyword_top_terms(cap.captured_with_keywords(_statuses(spark, data_dir), keywords))
 
 
-def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.daily_top_hashtags(cap.capture_records(_statuses(spark, data_dir)))
+def daily_top_hashtags(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    return terms.daily_top_hashtags(cap.capture_records(_statuses(spark, data_dir), keywords))
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:

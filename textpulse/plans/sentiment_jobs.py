@@ -46,7 +46,7 @@ class SearchRun:
         return f"{self.root}/summary"
 
 
-_RUNS: dict[tuple[str, str], SearchRun] = {}
+_RUNS: dict[tuple, SearchRun] = {}
 _LOCK = threading.Lock()
 
 
@@ -63,13 +63,13 @@ class ModelMismatch(RuntimeError):
     pass
 
 
-def run_model_search(spark: SparkSession, data_dir: str, clean: bool = False) -> SearchRun:
+def run_model_search(spark: SparkSession, data_dir: str, clean: bool = False, run_dir: str | None = None) -> SearchRun:
     """Train, compare, refit and save; returns where the outputs were written.
 
     With ``clean`` the candidates train on cleaned text (links removed, letters and digits
     only), and the saved model cleans what it scores in the same way.
     """
-    run = SearchRun(new_run_dir(spark, "sentiment_model_search"))
+    run = SearchRun(run_dir or new_run_dir(spark, "sentiment_model_search"))
     rows = _labelled(spark, data_dir).persist()
     try:
         train = rows.where(F.col("split") == "train")
@@ -85,7 +85,8 @@ def run_model_search(spark: SparkSession, data_dir: str, clean: bool = False) ->
         search.score(reloaded, test).select(*cols).write.parquet(run.test_scores)
         saved = spark.read.parquet(run.test_scores)
         fresh = search.score(model, test).select(*cols)
-        if fresh.exceptAll(saved).limit(1).count() or saved.exceptAll(fresh).limit(1).count():
+        sides = fresh.withColumn("side", F.lit(1)).union(saved.withColumn("side", F.lit(-1)))
+        if not sides.groupBy(saved.columns).agg(F.sum("side").alias("extra")).where("extra != 0").isEmpty():
             raise ModelMismatch("the reloaded model does not predict like the fitted one")
         test_auc = ev.roc_auc(saved, "label", "probability").first()["auc"]
         counts = rows.groupBy("split").count().collect()
@@ -100,9 +101,16 @@ def run_model_search(spark: SparkSession, data_dir: str, clean: bool = False) ->
     return run
 
 
+def _training_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when a file of the labelled table is added, removed or replaced."""
+    meta = F.col("_metadata")
+    files = _posts(spark, data_dir).select(meta.file_path, meta.file_size, meta.file_modification_time).distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first())
+
+
 def model_search_run(spark: SparkSession, data_dir: str) -> SearchRun:
-    """The saved search for this data folder, running it first if this process has none."""
-    key = (shared_root(spark), data_dir)
+    """The saved search for this data folder, run first if this process has none of its present files."""
+    key = (shared_root(spark), data_dir, _training_version(spark, data_dir))
     with _LOCK:
         if key not in _RUNS:
             _RUNS[key] = run_model_search(spark, data_dir)
@@ -206,8 +214,11 @@ def best_worst_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.best_and_worst(model_leaderboard(spark, data_dir))
 
 
-def sentiment_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(model_search_run(spark, data_dir).summary)
+def sentiment_model_search(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The winning candidate and its test AUC. With ``run_dir``, the search runs anew and leaves its
+    outputs there; scoring jobs take the model from ``<run_dir>/model``."""
+    run = run_model_search(spark, data_dir, run_dir=run_dir) if run_dir else model_search_run(spark, data_dir)
+    return spark.read.parquet(run.summary)
 
 
 def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,8 +236,9 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.calibration(predict_sentiment(spark, data_dir), "label", "probability")
 
 
-def saved_model(spark: SparkSession, data_dir: str):
-    return search.load_model(model_search_run(spark, data_dir).model)
+def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None):
+    """The model saved at ``model_path``, or else the winner of this data folder's search."""
+    return search.load_model(model_path or model_search_run(spark, data_dir).model)
 
 
 # ---- the same results in SQL ------------------------------------------------------------

@@ -1,46 +1,52 @@
 """Streaming jobs run to completion over the tables of a data folder.
 
-Each job starts its stream with ``availableNow`` into a fresh run folder under the shared
-workspace (output, checkpoint, quarantine), waits for it, and returns what the sink holds,
-read back with the sink's explicit schema.
+Each job starts its stream with ``availableNow``, waits for it, and returns what the sink holds,
+read back with the sink's explicit schema. Output, checkpoint and quarantine lie in ``run_dir``:
+a later run with the same folder takes up only what has landed since. Without one, a job starts
+afresh in a new folder under the shared workspace. ``keywords`` names the terms to track.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textpulse.functions import text as tx
 from textpulse.functions.casts import utc_day
 from textpulse.models import evaluation
 from textpulse.operators import capture as cap
 from textpulse.plans import sentiment_jobs
 from textpulse.sources.capture_file import read_capture_csv, typed_capture_log, write_capture_csv
+from textpulse.sources.landed import stream_feed_files
 from textpulse.sources.schemas import CAPTURE_LOG_TYPED, CAPTURE_RECORD, CAPTURE_RECORD_ARRIVAL, QUARANTINE_RECORD
 from textpulse.sources.tables import read_table, stream_table
 from textpulse.streaming import jobs
 from textpulse.workspace import new_run_dir
 
 
-def stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture(spark: SparkSession, data_dir: str, run_dir: str | None = None, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
     """Capture the statuses stream into a CSV folder and return the captured records."""
-    run = new_run_dir(spark, "stream_capture")
-    q = jobs.start_status_capture(stream_table(spark, data_dir, "statuses"), f"{run}/capture", f"{run}/checkpoint")
+    run = run_dir or new_run_dir(spark, "stream_capture")
+    q = jobs.start_status_capture(stream_table(spark, data_dir, "statuses"), f"{run}/capture", f"{run}/checkpoint", keywords)
     jobs.await_query(q)
     return read_capture_csv(spark, f"{run}/capture", CAPTURE_RECORD)
 
 
-def stream_capture_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_windowed(spark: SparkSession, data_dir: str, run_dir: str | None = None, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
     """Capture the statuses stream with watermark-bounded de-duplication; number the captures of each id."""
-    run = new_run_dir(spark, "stream_capture_windowed")
-    q = jobs.start_bounded_capture(stream_table(spark, data_dir, "statuses"), f"{run}/capture", f"{run}/checkpoint")
+    run = run_dir or new_run_dir(spark, "stream_capture_windowed")
+    q = jobs.start_bounded_capture(
+        stream_table(spark, data_dir, "statuses"), f"{run}/capture", f"{run}/checkpoint", keywords=keywords)
     jobs.await_query(q)
     return jobs.number_copies(spark.read.schema(CAPTURE_RECORD_ARRIVAL).parquet(f"{run}/capture"))
 
 
-def stream_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_subscribe(spark: SparkSession, data_dir: str, run_dir: str | None = None, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
     """English keyword statuses of the stream, appended unchanged to a Parquet folder."""
-    run = new_run_dir(spark, "stream_subscribe")
-    kept = cap.subscribe(stream_table(spark, data_dir, "statuses"))
+    run = run_dir or new_run_dir(spark, "stream_subscribe")
+    kept = cap.subscribe(stream_table(spark, data_dir, "statuses"), keywords)
     q = (
         kept.writeStream.format("parquet")
         .option("path", f"{run}/statuses")
@@ -52,9 +58,9 @@ def stream_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(kept.schema).parquet(f"{run}/statuses")
 
 
-def run_feed_capture(spark: SparkSession, lines: DataFrame, run: str) -> None:
+def run_feed_capture(spark: SparkSession, lines: DataFrame, run: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> None:
     """Start and finish the two feed queries (capture records and quarantine) of one run folder."""
-    capture = jobs.start_feed_capture(lines, f"{run}/capture", f"{run}/checkpoint/capture")
+    capture = jobs.start_feed_capture(lines, f"{run}/capture", f"{run}/checkpoint/capture", keywords)
     quarantine = jobs.start_quarantine(lines, f"{run}/quarantine", f"{run}/checkpoint/quarantine")
     try:
         jobs.await_query(capture)
@@ -64,38 +70,44 @@ def run_feed_capture(spark: SparkSession, lines: DataFrame, run: str) -> None:
         quarantine.stop()
 
 
-def feed_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "feed_capture")
-    run_feed_capture(spark, stream_table(spark, data_dir, "feed_lines"), run)
+def _feed_lines(spark: SparkSession, data_dir: str, feed_dir: str | None) -> DataFrame:
+    return stream_feed_files(spark, feed_dir) if feed_dir else stream_table(spark, data_dir, "feed_lines")
+
+
+def feed_capture(spark: SparkSession, data_dir: str, run_dir: str | None = None, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS, feed_dir: str | None = None) -> DataFrame:
+    """Captured records of the feed's lines: of the text files in ``feed_dir``, or else of the table."""
+    run = run_dir or new_run_dir(spark, "feed_capture")
+    run_feed_capture(spark, _feed_lines(spark, data_dir, feed_dir), run, keywords)
     return read_capture_csv(spark, f"{run}/capture", CAPTURE_RECORD)
 
 
-def stream_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_bad_records")
-    run_feed_capture(spark, stream_table(spark, data_dir, "feed_lines"), run)
+def stream_bad_records(spark: SparkSession, data_dir: str, run_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
+    """Rejected feed lines with their reason, while valid ones are captured."""
+    run = run_dir or new_run_dir(spark, "stream_bad_records")
+    run_feed_capture(spark, _feed_lines(spark, data_dir, feed_dir), run)
     return spark.read.schema(QUARANTINE_RECORD).parquet(f"{run}/quarantine")
 
 
-def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_keyword_counts")
-    q = jobs.start_keyword_counts(stream_table(spark, data_dir, "statuses"), f"{run}/counts", f"{run}/checkpoint")
+def stream_keyword_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "stream_keyword_counts")
+    q = jobs.start_keyword_counts(stream_table(spark, data_dir, "statuses"), f"{run}/counts", f"{run}/checkpoint", keywords)
     jobs.await_query(q)
     return jobs.read_latest_snapshot(spark, f"{run}/counts").select("keyword", F.col("posts").cast("bigint"))
 
 
-def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str, run_dir: str | None = None, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS, model_path: str | None = None) -> DataFrame:
     """Score captured posts of the statuses stream with the saved sentiment model."""
-    model = sentiment_jobs.saved_model(spark, data_dir)
-    run = new_run_dir(spark, "stream_score")
-    q = jobs.start_scoring(stream_table(spark, data_dir, "statuses"), model, f"{run}/scores", f"{run}/checkpoint")
+    model = sentiment_jobs.saved_model(spark, data_dir, model_path)
+    run = run_dir or new_run_dir(spark, "stream_score")
+    q = jobs.start_scoring(stream_table(spark, data_dir, "statuses"), model, f"{run}/scores", f"{run}/checkpoint", keywords)
     jobs.await_query(q)
     return spark.read.parquet(f"{run}/scores")
 
 
-def sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_keyword(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS, model_path: str | None = None) -> DataFrame:
     """Daily captured posts and predicted positives per keyword, scored by the saved model."""
-    model = sentiment_jobs.saved_model(spark, data_dir)
-    captured = cap.captured_with_keywords(read_table(spark, data_dir, "statuses"))
+    model = sentiment_jobs.saved_model(spark, data_dir, model_path)
+    captured = cap.captured_with_keywords(read_table(spark, data_dir, "statuses"), keywords)
     scored = sentiment_jobs.search.score(model, captured.withColumnRenamed("tweet", "text"))
     per_kw = scored.select(F.explode("keywords").alias("keyword"), utc_day("date").alias("day"), "prediction")
     return per_kw.groupBy("keyword", "day").agg(
@@ -103,18 +115,18 @@ def sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sentiment_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_daily_share(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS, model_path: str | None = None) -> DataFrame:
     """Per UTC day, the share of captured posts (all keywords, each post once) predicted positive,
     with a 95% Wilson interval, scored by the saved model."""
-    model = sentiment_jobs.saved_model(spark, data_dir)
-    captured = cap.capture_records(read_table(spark, data_dir, "statuses"))
+    model = sentiment_jobs.saved_model(spark, data_dir, model_path)
+    captured = cap.capture_records(read_table(spark, data_dir, "statuses"), keywords)
     scored = sentiment_jobs.search.score(model, captured.withColumnRenamed("tweet", "text"))
     return evaluation.daily_positive_share(scored.select(utc_day("date").alias("day"), "prediction"))
 
 
-def capture_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_file_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every row of the saved capture file with the saved model; write and return the table."""
-    model = sentiment_jobs.saved_model(spark, data_dir)
+    model = sentiment_jobs.saved_model(spark, data_dir, model_path)
     typed = typed_capture_log(read_table(spark, data_dir, "capture_log"))
     present = typed.select("tweet_url", "tweet_id", "tweet", F.coalesce("tweet", F.lit("")).alias("text"))
     scored = sentiment_jobs.search.score(model, present)

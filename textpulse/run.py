@@ -5,7 +5,9 @@
 (or ``python -m textpulse.run ...`` where PySpark is installed). The job name is any public
 ``job(spark, data_dir)`` function of ``textpulse.plans``; the session comes from the
 submitting environment, so cluster settings such as ``spark.checkpoint.dir`` and shuffle
-partitions are taken from there. ``--list`` prints the job names.
+partitions are taken from there. ``--list`` prints the job names. Some jobs take options: stream
+jobs resume in ``--run-dir``, scoring jobs load the model at ``--model-path``, the feed jobs read
+the text files in ``--feed-dir``, and ``--keyword`` (repeatable) names the terms to track.
 """
 
 from __future__ import annotations
@@ -52,9 +54,18 @@ def job_names() -> list[str]:
     )
 
 
-def run(spark: SparkSession, job: str, data_dir: str, out: str, mode: str = "errorifexists") -> None:
-    """Run ``job`` over ``data_dir`` and write its rows to ``out`` (Parquet)."""
-    find_job(job)(spark, data_dir).write.mode(mode).parquet(out)
+def job_options(job: str, given: dict) -> dict:
+    """The options that were given; one that the job doesn't take is refused."""
+    chosen = {name: value for name, value in given.items() if value is not None}
+    unknown = sorted(set(chosen) - set(inspect.signature(find_job(job)).parameters))
+    if unknown:
+        raise ValueError(f"{job} takes no {', '.join(unknown)}")
+    return chosen
+
+
+def run(spark: SparkSession, job: str, data_dir: str, out: str, mode: str = "errorifexists", **options) -> None:
+    """Run ``job`` with its ``options`` over ``data_dir`` and write its rows to ``out`` (Parquet)."""
+    find_job(job)(spark, data_dir, **job_options(job, options)).write.mode(mode).parquet(out)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -63,6 +74,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append", "ignore"])
+    parser.add_argument("--run-dir", help="folder in which the job keeps its output and progress")
+    parser.add_argument("--model-path", help="saved sentiment model to score with")
+    parser.add_argument("--feed-dir", help="folder of landed feed files, one JSON text per line")
+    parser.add_argument("--keyword", action="append", dest="keywords", help="term to track; repeat for more")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -70,8 +85,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.data_dir and args.out):
         parser.error("job, data_dir and out are required")
+    options = {name: getattr(args, name) for name in ("run_dir", "model_path", "feed_dir", "keywords")}
+    try:
+        options = job_options(args.job, options)
+    except (KeyError, ValueError) as problem:
+        parser.error(str(problem.args[0]))
     spark = SparkSession.builder.appName(f"textpulse-{args.job}").getOrCreate()
-    run(spark, args.job, args.data_dir, args.out, args.mode)
+    run(spark, args.job, args.data_dir, args.out, args.mode, **options)
     return 0
 
 

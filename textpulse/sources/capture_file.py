@@ -78,7 +78,3 @@ def read_capture_csv(spark: SparkSession, folder: str, schema: StructType = CAPT
 def stream_csv_writer(stream: DataFrame):
     """A ``DataStreamWriter`` appending CSV files with the same options as the batch sink."""
     return stream.writeStream.format("csv").options(**CSV_WRITE_OPTIONS).outputMode("append")
-
-
-def with_header_names(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(n) for c, n in zip(df.columns, names)])

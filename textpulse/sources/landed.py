@@ -3,6 +3,9 @@
 - Summary responses of the case-count service: JSON objects with a ``Global`` object, a
   ``Countries`` array and the response time ``Date``, under the service's capitalised keys.
   A landing job stores one response per line (JSON Lines) or one per file (``multi_line``).
+- Timeline responses: JSON objects whose ``data`` array holds the daily counts as text.
+- Province reports: JSON arrays of status records.
+- Feed files: text, one JSON status per line.
 - Code tables: CSV files with a header row (``Country,Code`` or ``State,Code``).
 - The labelled sentiment file: six columns without a header (target, id, date, query, user,
   text), read with an explicit schema instead of type inference.
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textpulse.functions.casts import iso_utc_time
-from textpulse.sources.capture_file import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
-from textpulse.sources.schemas import COUNTRY_CODE, STATE_CODE, SUMMARY_PAYLOAD, TRAINING_POST
+from textpulse.sources.capture_file import CSV_READ_OPTIONS
+from textpulse.sources.schemas import COUNTRY_CODE, FEED_LINE, PROVINCE_REPORT, STATE_CODE, SUMMARY_PAYLOAD, TIMELINE_POINT, TRAINING_POST
+from textpulse.sources.tables import FILES_PER_TRIGGER
 
 # Keys of a summary response and of each country entry, as the service names them.
 SUMMARY_RESPONSE = T.StructType(
@@ -78,11 +82,6 @@ def summary_columns(response: Column) -> list[Column]:
     return [iso_utc_time(response["Date"]).alias("fetched_at"), world.alias("global"), countries.alias("countries")]
 
 
-def parse_summary_text(json_text: Column) -> Column:
-    """A summary response held as JSON text, parsed with the response schema (NULL if malformed)."""
-    return F.from_json(json_text, SUMMARY_RESPONSE)
-
-
 def read_summary_responses(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Landed summary responses as ``summary_payloads`` rows.
 
@@ -95,31 +94,46 @@ def read_summary_responses(spark: SparkSession, path: str, multi_line: bool = Fa
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_PAYLOAD.fields])
 
 
-def summary_response_json(payloads: DataFrame) -> DataFrame:
-    """``summary_payloads`` rows as response JSON text (column ``value``), the inverse of the reader."""
-    def country(c: Column) -> Column:
-        return F.struct(
-            c["country"].alias("Country"),
-            c["country_code"].alias("CountryCode"),
-            c["total_confirmed"].alias("TotalConfirmed"),
-            c["new_confirmed"].alias("NewConfirmed"),
-            c["date"].alias("Date"),
-        )
-
-    g = F.col("global")
-    response = F.struct(
-        F.date_format(F.col("fetched_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("Date"),
-        F.when(
-            g.isNotNull(),
-            F.struct(
-                g["total_confirmed"].alias("TotalConfirmed"),
-                g["new_confirmed"].alias("NewConfirmed"),
-                g["total_deaths"].alias("TotalDeaths"),
-            ),
-        ).alias("Global"),
-        F.transform("countries", country).alias("Countries"),
-    )
-    return payloads.select(F.to_json(response, {"ignoreNullFields": "false"}).alias("value"))
+TIMELINE_RESPONSE = (
+    "data ARRAY<STRUCT<countrycode: STRING, area: STRING, date: STRING, cases: STRING, deaths: STRING, recovered: STRING>>"
+)
+PROVINCE_RECORD = "Country STRING, Province STRING, Confirmed BIGINT, Status STRING, Date STRING"
+
+
+def _identified(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """``rows`` (file path, then the table's columns after its id) with a stable 64-bit id of file and content."""
+    key, *rest = schema.fields
+    named = rows.toDF("file", *[f.name for f in rest])
+    return named.select(F.xxhash64("*").alias(key.name), *[f.name for f in rest])
+
+
+def read_timeline_responses(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Landed timeline responses as ``timeline_points`` rows; equal entries of a file share an id."""
+    raw = spark.read.schema(TIMELINE_RESPONSE).option("multiLine", multi_line).json(path)
+    return _identified(raw.select(F.col("_metadata.file_path"), F.inline("data")), TIMELINE_POINT)
+
+
+def read_province_reports(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Landed arrays of province records as ``province_reports`` rows; equal records of a file share an id."""
+    raw = spark.read.schema(PROVINCE_RECORD).option("multiLine", multi_line).json(path)
+    return _identified(raw.select(F.col("_metadata.file_path"), "*"), PROVINCE_REPORT)
+
+
+def _feed_lines(text: DataFrame) -> DataFrame:
+    file = F.col("_metadata.file_path")
+    columns = [F.xxhash64(file, "value"), F.col("_metadata.file_name"), F.col("value")]
+    return text.select(*[c.alias(f.name) for c, f in zip(columns, FEED_LINE.fields)])
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed feed files as ``feed_lines`` rows. Equal lines of a file share an id, so ids don't depend on how it is read."""
+    return _feed_lines(spark.read.option("lineSep", "\n").text(path))
+
+
+def stream_feed_files(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """``read_feed_files`` as a stream: every file that lands in the folder is taken once."""
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _feed_lines(reader.option("lineSep", "\n").text(path))
 
 
 def read_code_csv(spark: SparkSession, path: str, kind: str = "country") -> DataFrame:
@@ -148,10 +162,3 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     options = {**CSV_READ_OPTIONS, "header": "false"}
     return spark.read.schema(TRAINING_POST).options(**options).csv(path)
-
-
-def write_labelled_csv(posts: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write ``training_posts`` rows as the six-column file without a header."""
-    posts.select(*[f.name for f in TRAINING_POST.fields]).write.mode(mode).options(
-        **{**CSV_WRITE_OPTIONS, "header": "false"}
-    ).csv(folder)
