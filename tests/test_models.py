@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -279,3 +280,47 @@ def test_grouped_auc_of_no_rows_is_empty(spark):
     assert ev.roc_auc_by(empty, "g").collect() == []
     one_class = spark.createDataFrame([("a", 1.0, 0.2), ("a", 1.0, 0.9)], "g STRING, label DOUBLE, score DOUBLE")
     assert [tuple(r) for r in ev.roc_auc_by(one_class, "g").collect()] == [("a", None)]
+
+
+@pytest.fixture(scope="module")
+def weighted(spark):
+    """Split, label and TF-IDF entries of every complete row of a small folder."""
+    return sj.text_features(spark, data_dir("sf0.001")).collect()
+
+
+def test_tf_idf_job_matches_brute_force(spark):
+    folder = data_dir("sf0.001")
+    counts = [(r["tweet_id"], r["bucket"], r["count"]) for r in sj.hashing_tf(spark, folder).collect()]
+    n = sj.training_drop_nulls(spark, folder).count()
+    rows_with = Counter(bucket for _, bucket, _ in counts)
+    idf = {b: math.log((n + 1) / (d + 1)) if d >= fx.MIN_DOC_FREQ else 0.0 for b, d in rows_with.items()}
+    want = sorted((i, b, round(c * idf[b], 6)) for i, b, c in counts)
+    got = sorted((r["tweet_id"], r["bucket"], round(r["weight"], 6)) for r in sj.tf_idf(spark, folder).collect())
+    assert got == want
+
+
+def test_term_document_frequency_job_matches_brute_force(spark):
+    folder = data_dir("sf0.001")
+    lists = [r["tokens"] for r in sj.tokenize(spark, folder).collect()]
+    docs = Counter(t for tokens in lists for t in set(tokens))
+    got = {r["term"]: (r["docs"], r["idf"]) for r in sj.term_document_frequency(spark, folder).collect()}
+    assert {t: d for t, (d, _) in got.items()} == docs
+    for d, idf in got.values():
+        assert idf == pytest.approx(math.log((len(lists) + 1) / (d + 1)) if d >= fx.MIN_DOC_FREQ else 0.0)
+
+
+def test_naive_bayes_job_matches_its_formula_at_full_hash_width(spark, weighted):
+    sums, rows = np.zeros((2, fx.NUM_FEATURES)), np.zeros(2)
+    for r in weighted:
+        if r["split"] == "train":
+            np.add.at(sums[int(r["label"])], r["indices"], r["values"])
+            rows[int(r["label"])] += 1
+    prior = np.log((rows + 1) / (rows.sum() + 2))
+    theta = np.log((sums + 1) / (sums.sum(1, keepdims=True) + fx.NUM_FEATURES))
+    want = {}
+    for r in weighted:
+        if r["split"] == "test":
+            a, b = prior + theta[:, r["indices"]] @ np.array(r["values"])
+            want[r["tweet_id"]] = 1 / (1 + math.exp(a - b))
+    got = {r["tweet_id"]: r["probability"] for r in sj.naive_bayes(spark, data_dir("sf0.001")).collect()}
+    assert got == pytest.approx(want, rel=1e-6)

@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.ml.feature import HashingTF, IDF, IDFModel, SQLTransformer, StringIndexer, StringIndexerModel, Tokenizer, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textpulse.functions import text as tx
 
@@ -27,15 +26,6 @@ SPLIT_BUCKETS = 10_000
 FOLD_SALT = "fold"
 NUM_FOLDS = 3
 
-_SPARSE = T.StructType(
-    [
-        T.StructField("type", T.ByteType()),
-        T.StructField("size", T.IntegerType()),
-        T.StructField("indices", T.ArrayType(T.IntegerType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
 
 def complete_rows(posts: DataFrame) -> DataFrame:
     """(tweet_id, text, target) rows with both text and target present ('' text stays)."""
@@ -141,8 +131,8 @@ def term_frequencies(rows: DataFrame, num_features: int = NUM_FEATURES, clean: b
 
 
 def sparse_parts(vector_col: str) -> Column:
-    """The indices and values of a sparse ML vector as a native struct of arrays."""
-    return F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), T.StructType([T.StructField("v", _SPARSE)]))["v"]
+    """The ``indices`` and ``values`` of a sparse ML vector as a native struct of arrays."""
+    return F.unwrap_udt(F.col(vector_col))
 
 
 def exploded_vector(df: DataFrame, vector_col: str, value_name: str, keep=("tweet_id",)) -> DataFrame:
