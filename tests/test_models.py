@@ -324,3 +324,21 @@ def test_naive_bayes_job_matches_its_formula_at_full_hash_width(spark, weighted)
             want[r["tweet_id"]] = 1 / (1 + math.exp(a - b))
     got = {r["tweet_id"]: r["probability"] for r in sj.naive_bayes(spark, data_dir("sf0.001")).collect()}
     assert got == pytest.approx(want, rel=1e-6)
+
+
+@pytest.mark.parametrize("job, least", [(sj.logistic_regression, 0.65), (sj.random_forest, 0.6)])
+def test_classifier_jobs_rank_the_test_rows_and_repeat(spark, job, least):
+    folder = data_dir("sf0.01")
+    first, again = (sorted((r["tweet_id"], r["label"], round(r["probability"], 9), r["prediction"]) for r in job(spark, folder).collect()) for _ in range(2))
+    assert first == again
+    assert [r[0] for r in first] == sorted(r[0] for r in sj.train_val_test_split(spark, folder).where("split = 'test'").collect())
+    assert all(0 <= p <= 1 and hard == (p > 0.5) for _, _, p, hard in first)
+    assert brute_auc([(p, label) for _, label, p, _ in first]) > least
+
+
+def test_forest_sample_is_bounded_and_keeps_copies_together(spark):
+    rows = spark.range(20_000).selectExpr("id % 10000 AS tweet_id")
+    sample = search.forest_sample(rows, 20_000, most=4000)
+    assert 3600 < sample.count() < 4400
+    assert sample.groupBy("tweet_id").count().where("count <> 2").isEmpty()
+    assert search.forest_sample(rows, 20_000, most=20_000).count() == 20_000

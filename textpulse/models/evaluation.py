@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 AUC_RANGES = 1024
 # Thresholds of the binned AUC (at most this many).
 BINNED_THRESHOLDS = 1000
-QUANTILE_ACCURACY = 100_000
+# Ranges and thresholds may be off by one rank in this many.
+QUANTILE_ACCURACY = 10_000
 
 
 def _score_counts(df: DataFrame, label_col: str, score_col: str) -> DataFrame:

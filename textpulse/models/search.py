@@ -26,17 +26,21 @@ from textpulse.models import evaluation as ev
 from textpulse.models import features as fx
 
 FOREST_SEED = 2000
+# Rows that a forest is fitted on, at most (give or take a per cent): Spark's forest holds each row
+# densely over all its buckets, up to a megabyte a row. Every row is still scored.
+FOREST_ROWS = 50_000
+SAMPLE_STEPS = 1_000_000
 PARALLEL_FITS = 8
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A named estimator. ``compact`` candidates train on the non-zero-IDF buckets only;
-    naive Bayes keeps the full hash width because its smoothing depends on it."""
+    """A named estimator. ``compact`` ones see the non-zero-IDF buckets only and are fitted on a
+    bounded sample of the rows; the others take sparse vectors of the full hash width."""
 
     name: str
     make: Callable[[], object]
-    compact: bool = True
+    compact: bool = False
 
     def estimator(self):
         est = self.make()
@@ -65,9 +69,9 @@ CANDIDATES = (
     Candidate("LogisticRegression[0.01, 0.4]", _logistic(0.01, 0.4)),
     Candidate("LogisticRegression[0.04, 0.1]", _logistic(0.04, 0.1)),
     Candidate("LogisticRegression[0.04, 0.4]", _logistic(0.04, 0.4)),
-    Candidate("RandomForestClassifier[]", _forest),
-    Candidate("NaiveBayes[0.4]", _bayes(0.4), compact=False),
-    Candidate("NaiveBayes[1.0]", _bayes(1.0), compact=False),
+    Candidate("RandomForestClassifier[]", _forest, compact=True),
+    Candidate("NaiveBayes[0.4]", _bayes(0.4)),
+    Candidate("NaiveBayes[1.0]", _bayes(1.0)),
 )
 
 
@@ -82,6 +86,13 @@ def labelled_rows(posts: DataFrame) -> DataFrame:
     return labelled
 
 
+def forest_sample(rows: DataFrame, total: int, most: int = FOREST_ROWS) -> DataFrame:
+    """About ``most`` of the ``total`` rows, chosen by a hash of the post id; all if there are no more."""
+    if total <= most:
+        return rows
+    return rows.where(F.pmod(F.xxhash64("tweet_id"), F.lit(SAMPLE_STEPS)) < most * SAMPLE_STEPS // total)
+
+
 def score(model, df: DataFrame) -> DataFrame:
     """Add ``probability_1`` (probability of label 1) and ``prediction`` (1.0 above 0.5)."""
     out = model.transform(df).withColumn("probability_1", fx.probability_of_positive("probability"))
@@ -107,20 +118,24 @@ def cross_validate(
             fit_rows = base.where(F.col("fold") != f)
             held = base.where(F.col("fold") == f)
             idf_model = fx.idf().fit(fit_rows)
-            slicer = fx.active_slicer(idf_model)
-            fit_feat = slicer.transform(idf_model.transform(fit_rows)).select("label", "features", "active").persist()
-            held_feat = slicer.transform(idf_model.transform(held)).select("label", "features", "active").persist()
+            fit_feat = idf_model.transform(fit_rows).select("tweet_id", "label", "features").persist()
+            held_feat = idf_model.transform(held).select("label", "features").persist()
             cached += [fit_feat, held_feat]
-            fold_data.append((fit_feat, held_feat))
+            fold_data.append((fit_feat, held_feat, fx.active_slicer(idf_model), idf_model.numDocs))
 
         def fit(task):
             c, f = task
-            return c, f, c.estimator().fit(fold_data[f][0])
+            rows, _, slicer, total = fold_data[f]
+            return c, f, c.estimator().fit(slicer.transform(forest_sample(rows, total)) if c.compact else rows)
+
+        def held_out(c, f):
+            _, rows, slicer, _ = fold_data[f]
+            return slicer.transform(rows) if c.compact else rows
 
         def evaluate(f):
             # One exact-AUC pass per fold over the held-out scores of every candidate.
             scored = [
-                score(m, fold_data[f][1]).select(F.lit(c.name).alias("candidate"), "label", "probability_1")
+                score(m, held_out(c, f)).select(F.lit(c.name).alias("candidate"), "label", "probability_1")
                 for c, mf, m in models
                 if mf == f
             ]
@@ -169,14 +184,14 @@ def refit(train: DataFrame, c: Candidate, clean: bool = False) -> PipelineModel:
     whole pipeline is one saveable model that scores raw text in batch or streaming, so a
     model trained on cleaned text also cleans what it scores.
     """
-    rows = train.select("text", "label")
+    rows = train.select("tweet_id", "text", "label")
     prefix = Pipeline(stages=[*fx.text_stages(clean), fx.idf()]).fit(rows)
     stages = list(prefix.stages)
     data = prefix.transform(rows)
     if c.compact:
         slicer = fx.active_slicer(stages[-1])
         stages.append(slicer)
-        data = slicer.transform(data)
+        data = slicer.transform(forest_sample(data, stages[-2].numDocs))
     stages.append(c.estimator().fit(data))
     return PipelineModel(stages=stages)
 

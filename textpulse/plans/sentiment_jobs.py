@@ -85,7 +85,8 @@ def run_model_search(spark: SparkSession, data_dir: str, clean: bool = False, ru
         search.score(reloaded, test).select(*cols).write.parquet(run.test_scores)
         saved = spark.read.parquet(run.test_scores)
         fresh = search.score(model, test).select(*cols)
-        if fresh.exceptAll(saved).limit(1).count() or saved.exceptAll(fresh).limit(1).count():
+        both = fresh.withColumn("n", F.lit(1)).unionAll(saved.withColumn("n", F.lit(-1)))
+        if not both.groupBy(saved.columns).agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
             raise ModelMismatch("the reloaded model does not predict like the fitted one")
         test_auc = ev.roc_auc(saved, "label", "probability").first()["auc"]
         counts = rows.groupBy("split").count().collect()
