@@ -126,6 +126,16 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark, docs, none):
     assert score_documents(none).count() == 0
 
 
+def test_language_model_learns_which_word_follows_which(spark):
+    # Sixty equally frequent words, each always followed by the same one: only the preceding word tells.
+    ring = [f"{w}{i}" for i in range(4) for w in WORDS[:15]]
+    texts = [(i, " ".join(ring[(i * 7 + k) % 60] for k in range(50))) for i in range(400)]
+    held = [r for r in score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect() if r["held_out"]]
+    tokens = sum(r["n_tokens"] for r in held)
+    assert 10 ** (-sum(r["base_score"] for r in held) / tokens) > 50
+    assert 10 ** (-sum(r["score"] for r in held) / tokens) < 2
+
+
 def test_toxicity_is_learned_from_documents(spark, docs, none):
     toxic = lambda i: i % 4 == 0
     texts = [(i, f"{prose(i, 70)} {'you utter numbskull' if toxic(i) else 'you kind friend'} {prose(i + 5000, 70)}") for i in range(600)]

@@ -1,22 +1,23 @@
 """Perplexity under a hierarchical Pitman-Yor language model.
 
-Restaurants, from the top: a word's context is the last very frequent word before it (an
-anchor, which tells language and register); each context has a restaurant, and all share a
-parent over the whole training corpus. Above that stands a spelling model, itself a hierarchy:
-each context of two preceding bytes has a restaurant, the contexts that end in the same byte
-share a parent, and those parents share a root over bytes. So a word never seen still gets the probability of its spelling, and the
+Restaurants, from the top: a word's context is the word before it (the end mark before a text's
+first word); each context has a restaurant, and all share a parent over the whole training
+corpus. Above that stands a spelling model, itself a hierarchy: each context of two preceding
+bytes has a restaurant, the contexts that end in the same byte share a parent, and those parents
+share a root over bytes. So a word never seen still gets the probability of its spelling, and the
 probabilities of all words and of the end mark (the empty word) sum to one.
 
 Seating is sampled by Gibbs sweeps and predictive probabilities are averaged over the sweeps.
 Spelling statistics fill a table of fixed size, so they are sampled where the job was
-submitted; word statistics grow with the corpus and stay distributed. A document's words meet
-their counts in groups of documents: each group asks once for each of its distinct words.
+submitted; word statistics grow with the corpus and stay distributed. Documents are read in
+groups. A group counts its distinct word pairs and deals them out in parts by hash, packed as
+arrays; each part adds up its pairs over all groups and answers in the order it was asked. A pair
+seen once has one table in every sample, so sweeps only visit the pairs seen more often.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,8 @@ SPACE = 32
 CONTEXTS, SYMBOLS = 256 * 32, 256
 DISCOUNTS, STRENGTH = (0.3, 0.5, 0.7), 1.0
 BURN_IN, SAMPLES = 5, 5
-WORD_SWEEPS = 3
-ANCHORS, REPORTED_WORDS, CONTEXT_DISCOUNT = 12, 256, 0.75
+WORD_SWEEPS, WORD_SAMPLES = 3, 4
+CONTEXT_DISCOUNT = 0.75
 GROUP_DOCUMENTS = 4000
 
 
@@ -68,28 +69,19 @@ def _stream(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return last.astype(np.int64) * 32 + (before & 31), text[1:], starts
 
 
-def first_counts(docs: DataFrame) -> DataFrame:
-    """Statistics of fixed size: spelling (``cell``: context and byte) and very frequent words (``cell`` NULL).
-
-    Spelling counts each distinct word of a task once. A task reports its most frequent words;
-    one that makes up a thousandth of the corpus is among them practically everywhere.
-    """
+def spelling_counts(docs: DataFrame) -> DataFrame:
+    """How often each byte follows each context (``cell``), with each distinct word of a batch counted once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, frequent = np.zeros(CONTEXTS * SYMBOLS, np.int64), Counter()
+        cells = np.zeros(CONTEXTS * SYMBOLS, np.int64)
         for batch in batches:
-            words = Counter(w for text in utf8_values(batch.column("text")) for w in words_of(text))
-            frequent.update(dict(words.most_common(REPORTED_WORDS)))
+            words = {w: None for text in utf8_values(batch.column("text")) for w in words_of(text)}
             context, symbol, _ = _stream([*words, b""])
             cells += np.bincount(context * SYMBOLS + symbol, minlength=len(cells))
-        used, top = np.flatnonzero(cells), frequent.most_common(REPORTED_WORDS)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([*used.tolist(), *[None] * len(top)], pa.int64()),
-            pa.array([*[None] * len(used), *[w for w, _ in top]], pa.binary()),
-            pa.array([*cells[used].tolist(), *[n for _, n in top]], pa.int64()),
-        ], ["cell", "word", "n"])
+        used = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
 
-    return docs.select("text").mapInArrow(count, "cell long, word binary, n long").groupBy("cell", "word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
 
 
 def spelling_model(cells: np.ndarray, counts: np.ndarray, seed: int = 1) -> np.ndarray:
@@ -122,19 +114,6 @@ def spelling_model(cells: np.ndarray, counts: np.ndarray, seed: int = 1) -> np.n
     return total / SAMPLES
 
 
-def preceding_anchor(hashes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """For each token, which anchor word came last before it (1 and up), or 0 for none.
-
-    ``anchors[0]`` is the end mark, which closes a text and so clears what came before.
-    """
-    order = np.argsort(anchors)
-    at = np.minimum(np.searchsorted(anchors[order], hashes), len(anchors) - 1)
-    found = anchors[order][at] == hashes
-    last = np.maximum.accumulate(np.where(found, np.arange(1, len(hashes) + 1), 0))
-    which = np.concatenate(([0], np.where(found, order[at], 0)))
-    return which[np.concatenate(([0], last[:-1]))]
-
-
 def _tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """All tokens of the texts, their hashes, and the number of tokens of each text."""
     lists = [[*words_of(t), b""] for t in texts]
@@ -142,102 +121,188 @@ def _tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return words, hash_words(words, len(words)), np.array([len(x) for x in lists])
 
 
-def _keys(hashes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return mix(hashes + contexts.astype(np.uint64))
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Part of each hash; parts are ranges, so sorted hashes have sorted parts."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _pair_keys(word: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    return mix(word + mix(previous ^ np.uint64(0x9E3779B97F4A7C15)))
+
 
+def word_pairs(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of a token and the one before it: word, previous, part, and each token's pair.
 
-def _word_requests(docs: DataFrame, spelling: np.ndarray, anchors: np.ndarray) -> DataFrame:
-    """Each document group's distinct words by context: uses in its training documents, spelling."""
+    Pairs are sorted by part, then word: equal values side by side compress well. The end mark
+    closes every text, so it also stands before the first word of the next.
+    """
+    before = np.concatenate((hash_words([b""], 1), hashes[:-1]))
+    keys, first, place = np.unique(_pair_keys(hashes, before), return_index=True, return_inverse=True)
+    order = np.lexsort((hashes[first], _part(keys, parts)))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    first = first[order]
+    return hashes[first], before[first], _part(keys[order], parts), rank[place]
+
+
+def _group_counts(docs: DataFrame, spelling: np.ndarray, parts: int) -> DataFrame:
+    """For each document group and part: its pairs with their uses in training, its words with uses and spelling."""
     log_spelling = np.log(spelling)
 
-    def request(table: pa.Table) -> pa.Table:
+    def count(table: pa.Table) -> pa.Table:
         words, hashes, sizes = _tokens(utf8_values(table.column("text")))
         used = np.repeat(table.column("train").to_numpy(), sizes)
-        contexts = preceding_anchor(hashes, anchors)
-        keys, first, place = np.unique(_keys(hashes, contexts), return_index=True, return_inverse=True)
+        word, previous, part, place = word_pairs(hashes, parts)
+        known, first, at = np.unique(hashes, return_index=True, return_inverse=True)
         context, symbol, starts = _stream([words[i] for i in first])
-        spelled = np.add.reduceat(log_spelling[context, symbol].astype(np.float64), starts)
-        order = np.argsort(hashes[first])  # equal and near values side by side compress well
+        spelled = np.add.reduceat(log_spelling[context, symbol].astype(np.float64), starts).astype(np.float32)
+        pairs = (word, previous, np.bincount(place, used, len(word)).astype(np.int32))
+        alone = (known, np.bincount(at, used, len(known)).astype(np.int32), spelled)
+        cut = lambda arrays, of: [[x.tobytes() for x in np.split(a, np.searchsorted(of, np.arange(1, parts)))] for a in arrays]
+        columns = [*cut(pairs, part), *cut(alone, _part(known, parts))]
+        bucket = np.full(parts, table.column("bucket")[0].as_py(), np.int64)
+        return pa.table([pa.array(np.arange(parts)), pa.array(bucket), *[pa.array(c, pa.binary()) for c in columns]], names=["part", "bucket", "word", "previous", "n", "known", "uses", "spelling"])
+
+    return docs.groupBy("bucket").applyInArrow(count, "part long, bucket long, word binary, previous binary, n binary, known binary, uses binary, spelling binary")
+
+
+def _joined(table: pa.Table | pa.RecordBatch, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x or b"" for x in table.column(column).to_pylist()), kind)
+
+
+def _whole_counts(groups: DataFrame) -> DataFrame:
+    """The groups' counts added up, packed.
+
+    A row with a ``bucket`` answers that group: ``n`` of its pairs in their order, and its words.
+    The row without one holds the part's pairs seen more than once, and what it knows of words:
+    ``uses`` and ``spelling`` of its own, and for all in its pairs seen once, the number of those
+    that end (``served``) and start (``tables``) with the word.
+    """
+
+    def add(table: pa.Table) -> pa.Table:
+        word, previous, n = (_joined(table, c, t) for c, t in (("word", np.uint64), ("previous", np.uint64), ("n", np.int32)))
+        _, first, place = np.unique(_pair_keys(word, previous), return_index=True, return_inverse=True)
+        total = np.bincount(place, n, len(first)).astype(np.int64)
+        ends = np.cumsum([len(x) // 4 for x in table.column("n").to_pylist()])[:-1]
+        answers = [x.tobytes() for x in np.split(total[place], ends)]
+        often, once = first[total > 1], first[total == 1]
+        own = _joined(table, "known", np.uint64)
+        known, at = np.unique(np.concatenate((own, word[once], previous[once])), return_inverse=True)
+        own_at, word_at, previous_at = np.split(at, [len(own), len(own) + len(once)])
+        spelling = np.full(len(known), np.nan, np.float32)
+        spelling[own_at] = _joined(table, "spelling", np.float32)
+        sums = (np.bincount(own_at, _joined(table, "uses", np.int32), len(known)), np.bincount(word_at, minlength=len(known)), np.bincount(previous_at, minlength=len(known)))
+        part, none = table.column("part")[0].as_py(), [None] * len(answers)
+        packed = {"previous": previous[often], "spelling": spelling, **dict(zip(("uses", "served", "tables"), (x.astype(np.int64) for x in sums)))}
         return pa.table({
-            "bucket": pa.array(np.full(len(keys), table.column("bucket")[0].as_py()), pa.int64()),
-            "word": hashes[first].view(np.int64),
-            "context": contexts[first].astype(np.int32),
-            "n": np.bincount(place, used, len(keys)).astype(np.int64),
-            "spelling": spelled.astype(np.float32),
-        }).take(pa.array(order))
+            "part": pa.array([part] * (len(answers) + 1), pa.int64()),
+            "bucket": pa.array([*table.column("bucket").to_pylist(), None], pa.int64()),
+            "word": pa.array([*none, word[often].tobytes()], pa.binary()),
+            "n": pa.array([*answers, total[total > 1].tobytes()], pa.binary()),
+            "known": pa.array([*table.column("known").to_pylist(), known.tobytes()], pa.binary()),
+            **{k: pa.array([*none, v.tobytes()], pa.binary()) for k, v in packed.items()},
+        })
 
-    return docs.groupBy("bucket").applyInArrow(request, "bucket long, word long, context int, n long, spelling float")
+    return groups.groupBy("part").applyInArrow(add, "part long, bucket long, word binary, n binary, known binary, previous binary, spelling binary, uses binary, served binary, tables binary")
+
+
+def _unpacked(packed: DataFrame, *columns: str) -> DataFrame:
+    """One row for each value of the packed columns, with the row's bucket."""
+    kinds = {c: np.float32 if c == "spelling" else np.int64 for c in columns}
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(x) // 8 for x in batch.column(columns[0]).to_pylist()]
+            buckets = batch.column("bucket").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+            yield pa.RecordBatch.from_arrays([buckets, *[pa.array(_joined(batch, c, k)) for c, k in kinds.items()]], ["bucket", *columns])
+
+    return packed.select("bucket", *columns).mapInArrow(unpack, "bucket long, " + ", ".join(f"{c} {'float' if k is np.float32 else 'long'}" for c, k in kinds.items()))
 
 
 class WordSeating:
-    """Gibbs sweeps over the word restaurants: one for each preceding anchor, and their parent.
+    """Gibbs sweeps over the word restaurants: one for each preceding word, and their parent.
 
-    A word's seats depend on its own counts and on the restaurants' totals only, so tasks seat
-    their words alone and share the totals between sweeps.
+    A sample is a triple for each word: ``served`` (tables with this dish in all contexts, the
+    parent's customers), ``above`` (the parent's tables with it) and ``tables`` (of the word's own
+    restaurant, as a context). A pair's tables follow from its count and the sample before, so
+    they are drawn again where they are needed and never stored.
     """
 
-    def __init__(self, customers: list[float], discounts: tuple[float, float]):
-        self.customers = np.array(customers, np.float64)
+    def __init__(self, discounts: tuple[float, float]):
         self.discounts = discounts
-        self.totals: list[np.ndarray] = []  # per sweep: tables of each context, then of the parent
-
-    def sweeps(self, n: np.ndarray, spelling: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Before each known sweep and after the last: tables of the used contexts, tables at the parent, its prediction.
-
-        Tables come in the order of ``np.nonzero(n)``.
-        """
-        child, parent = self.discounts
-        spelled = np.exp(spelling.astype(np.float64))
-        row, context = np.nonzero(n)
-        customers, tables = n[row, context], np.ones(len(row))
-        served = np.bincount(row, tables, len(n))
-        above = np.minimum(served, 1)
-        for sweep, totals in enumerate(self.totals):
-            new = STRENGTH + parent * totals[-1]
-            guess = (served - parent * above + new * spelled) / (totals[:-1].sum() + STRENGTH)
-            yield tables, above, guess
-            seeds = mix(word.view(np.uint64) + np.uint64(sweep))
-            tables = seat(customers, (STRENGTH + child * totals[context]) * guess[row], child, seeds[row] + (context.astype(np.uint64) << np.uint64(50)))
-            served = np.bincount(row, tables, len(n))
-            above = seat(served.astype(np.int64), new * spelled, parent, seeds ^ np.uint64(1 << 60))
-        yield tables, above, spelled
-
-    def sweep(self, words: DataFrame) -> None:
-        """Seat every word once more and add the new totals."""
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(self.customers) + 1)
+        self.totals: list[tuple[float, float]] = []  # per sample: customers and tables of the parent
+
+    def parent(self, sample: int, served: np.ndarray, above: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Probability of words at the parent."""
+        customers, tables = self.totals[sample]
+        d = self.discounts[1]
+        return (served - d * above + (STRENGTH + d * tables) * np.exp(spelling.astype(np.float64))) / (customers + STRENGTH)
+
+    def pair_tables(self, sample: int, n: np.ndarray, keys: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        """Tables of pairs in a sample, from the context's tables and the parent in the one before."""
+        return seat(n, (STRENGTH + self.discounts[0] * tables) * parent, self.discounts[0], mix(keys + np.uint64(sample)))
+
+    def sweep(self, pairs: DataFrame, words: DataFrame, keep: int) -> DataFrame:
+        """``words`` with one more sample, and the ``keep`` before it; the first has one table for each pair."""
+        sample, d = len(self.totals), self.discounts[1]
+        if sample:
+            last = [F.element_at("samples", i).alias(c) for i, c in ((-3, "served"), (-2, "above"))]
+            pairs = pairs.join(words.select("word", "spelling", *last).hint("shuffle_hash"), "word").join(words.select(F.col("word").alias("previous"), F.element_at("samples", -1).alias("tables")).hint("shuffle_hash"), "previous")
+
+        def seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                arrays = _word_arrays(batch, len(self.customers))
-                *_, (tables, above, _) = self.sweeps(*arrays)
-                total += [*np.bincount(np.nonzero(arrays[0])[1], tables, len(self.customers)), above.sum()]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["k", "tables"])
-
-        found = words.mapInArrow(add, "k int, tables double").groupBy("k").agg(F.sum("tables").alias("tables")).collect()
-        total = np.zeros(len(self.customers) + 1)
-        for row in found:
-            total[row["k"]] = row["tables"]
-        self.totals.append(total)
-
-    def log_probabilities(self, n: np.ndarray, spelling: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 probability of each word in each context, averaged over the sweeps."""
-        child, parent = self.discounts
-        row, context = np.nonzero(n)
-        mean, fresh = np.zeros(n.shape), np.zeros(n.shape[1])
-        for (tables, _, guess), totals in zip(self.sweeps(n, spelling, word), self.totals):
-            open_ = (STRENGTH + child * totals[:-1]) / (self.customers + STRENGTH)
-            mean += open_ * guess[:, None]
-            mean[row, context] += np.maximum(n[row, context] - child * tables, 0) / (self.customers[context] + STRENGTH)
-            fresh += open_ * (STRENGTH + parent * totals[-1]) / (totals[:-1].sum() + STRENGTH)
+                get = lambda c: batch.column(c).to_numpy()
+                word, previous, found = get("word"), get("previous"), np.ones(batch.num_rows)
+                if sample:
+                    parent = self.parent(sample - 1, get("served"), get("above"), get("spelling"))
+                    found = self.pair_tables(sample, get("n"), _pair_keys(word.view(np.uint64), previous.view(np.uint64)), get("tables"), parent)
+                both, at = np.unique(np.concatenate((word, previous)), return_inverse=True)
+                sums = [np.bincount(x, found, len(both)).astype(np.int64) for x in np.split(at, 2)]
+                yield pa.RecordBatch.from_arrays([pa.array(both), *map(pa.array, sums)], ["word", "more_served", "more_tables"])
+
+        def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                get = lambda c: batch.column(c).to_numpy()
+                served = get("served") + get("more_served")
+                above = np.minimum(served, 1)
+                if sample:
+                    new = (STRENGTH + d * self.totals[-1][1]) * np.exp(get("spelling").astype(np.float64))
+                    above = seat(served, new, d, mix(get("word").view(np.uint64) + np.uint64(sample))).astype(np.int64)
+                new = np.stack([served, above, get("tables") + get("more_tables")], 1)
+                samples = np.concatenate((batch.column("samples").flatten().to_numpy().reshape(len(new), -1), new), 1)[:, -3 * (keep + 1) :]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(new) + 1) * samples.shape[1], pa.int32()), pa.array(samples.ravel()))
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names[:-1]], lists], names)
+
+        names = ["word", "uses", "spelling", "served", "tables", "samples"]
+        sums = pairs.mapInArrow(seat_pairs, "word long, more_served long, more_tables long").groupBy("word").agg(F.sum("more_served").alias("more_served"), F.sum("more_tables").alias("more_tables"))
+        words = saved(words.join(sums.hint("shuffle_hash"), "word", "left").na.fill(0, ["more_served", "more_tables"]).mapInArrow(seat_words, words.select(names).schema), "language-model")
+        self.totals.append(tuple(float(x or 0) for x in words.agg(*[F.sum(F.element_at("samples", i)) for i in (-3, -2)]).first()))
+        return words
+
+    def log_probabilities(self, n: np.ndarray, keys: np.ndarray, word: np.ndarray, previous: np.ndarray, known: dict[str, np.ndarray]) -> np.ndarray:
+        """log10 probability of each pair's word after the previous one, averaged over the samples.
+
+        ``known`` holds ``uses``, ``spelling`` and ``samples`` of words, ``word`` and ``previous`` places in it.
+        """
+        child, top = self.discounts
+        count = known["samples"].shape[1] // 3
+        mean, fresh, often = np.zeros(len(n)), np.zeros(len(known["uses"])), np.flatnonzero(n > 1)
+        customers = known["uses"] + STRENGTH
+        for k in range(count):
+            sample = len(self.totals) - count + k
+            served, above, tables = known["samples"][:, 3 * k : 3 * k + 3].T
+            parent = self.parent(sample, served, above, known["spelling"])
+            if k >= count - WORD_SAMPLES:
+                drawn = np.minimum(n, 1).astype(np.float64)
+                if k:
+                    drawn[often] = self.pair_tables(sample, n[often], keys[often], before[0][previous[often]], before[1][word[often]])
+                open_ = (STRENGTH + child * tables) / customers
+                mean += (n - child * drawn) / customers[previous] + open_[previous] * parent[word]
+                fresh += open_ * (STRENGTH + top * self.totals[sample][1]) / (self.totals[sample][0] + STRENGTH)
+            before = tables, parent
         # an unseen word of thousands of bytes underflows as a product; its logarithm does not
-        unseen = spelling[:, None].astype(np.float64) + np.log(fresh / len(self.totals))
-        seen = n.sum(1, keepdims=True) > 0
-        return np.where(seen, np.log(np.maximum(mean / len(self.totals), 1e-300)), unseen) / math.log(10)
-
-
-def _word_arrays(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n = batch.column("by_context").flatten().to_numpy().reshape(-1, width)
-    return n, batch.column("spelling").to_numpy(), batch.column("word").to_numpy()
+        unseen = known["spelling"].astype(np.float64)[word] + np.log(fresh / WORD_SAMPLES)[previous]
+        return np.where(known["uses"][word] > 0, np.log(np.maximum(mean / WORD_SAMPLES, 1e-300)), unseen) / math.log(10)
 
 
 def _discount(once: int, twice: int) -> float:
@@ -256,51 +321,46 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
     n_groups = max(1, math.ceil(docs.count() / GROUP_DOCUMENTS))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.coalesce(id_fold(F.col("doc_id"), folds) == held_out_fold, F.lit(False)).alias("held_out"))
-    first = first_counts(docs.where("not held_out")).toPandas()
-    cells = first[first["cell"].notna()]
+    cells = spelling_counts(docs.where("not held_out")).toPandas()
     spelling = spelling_model(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64))
-    frequent = first[first["cell"].isna()].sort_values(["n", "word"], ascending=False)["word"].head(ANCHORS)
-    anchors = hash_words([b"", *map(bytes, frequent)], len(frequent) + 1)
-    width = len(anchors)
 
     grouped = docs.select("doc_id", "text", (~F.col("held_out")).cast("double").alias("train"), F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).alias("bucket"))
-    requests = saved(_word_requests(grouped, spelling, anchors), "language-model")
-    by_context = [F.coalesce(F.sum(F.when(F.col("context") == k, F.col("n"))), F.lit(0)) for k in range(width)]
-    words = saved(requests.repartition("word").groupBy("word").agg(F.array(*by_context).alias("by_context"), F.sum("n").alias("n"), F.max("spelling").alias("spelling")), "language-model")
-    uses = lambda k: F.count(F.when(F.col("n") == k, 1))
-    stats = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), uses(1), uses(2), *[F.sum(F.col("by_context")[k]) for k in range(width)]).first()
-    total, types, once, twice, *customers = (int(x or 0) for x in stats)
-
-    seating = WordSeating(customers, (CONTEXT_DISCOUNT, _discount(once, twice)))
-    seating.totals.append(np.array([*(min(c, types) for c in customers), types], np.float64))
-    for _ in range(WORD_SWEEPS):
-        seating.sweep(words)
-
-    def score_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, context = batch.column("word").to_numpy(), batch.column("context").to_numpy()
-            _, first, place = np.unique(word, return_index=True, return_inverse=True)
-            scores = seating.log_probabilities(*_word_arrays(batch.take(pa.array(first)), width))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("bucket"), pa.array(_keys(word.view(np.uint64), context).view(np.int64)), batch.column("n"), pa.array(scores[place, context].astype(np.float32)),
-            ], ["bucket", "token", "n", "score"])
+    counts = saved(_whole_counts(_group_counts(grouped, spelling, n_groups)), "language-model")
+    answers, whole = counts.where("bucket is not null"), counts.where("bucket is null")
+    pairs = saved(_unpacked(whole, "word", "previous", "n").drop("bucket"), "language-model")
+    words = _unpacked(whole, "known", "uses", "spelling", "served", "tables").withColumn("spelling", F.nanvl("spelling", F.lit(None)))
+    words = words.groupBy(F.col("known").alias("word")).agg(*[F.sum(c).alias(c) if c != "spelling" else F.max(c).alias(c) for c in ("uses", "spelling", "served", "tables")])
+    words = saved(words.withColumn("samples", F.array().cast("array<long>")), "language-model")
+    total, types, once, twice = (int(x or 0) for x in words.agg(F.sum("uses"), *[F.count_if(c) for c in (F.col("uses") > 0, F.col("uses") == 1, F.col("uses") == 2)]).first())
+
+    seating = WordSeating((CONTEXT_DISCOUNT, _discount(once, twice)))
+    for _ in range(1 + WORD_SWEEPS):
+        words = seating.sweep(pairs, words, WORD_SAMPLES)
 
-    values = requests.select("bucket", "word", "context").join(words, "word").mapInArrow(score_requests, "bucket long, token long, n long, score float")
+    asked = _unpacked(answers, "known").withColumnRenamed("known", "word").join(words.select("word", "uses", "spelling", "samples").hint("shuffle_hash"), "word")
+    values = answers.select("bucket", "part", "n").unionByName(asked, allowMissingColumns=True)
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
-        known = values.column("token").to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        n, score = values.column("n").to_numpy()[order], values.column("score").to_numpy()[order].astype(np.float64)
-        _, hashes, sizes = _tokens(utf8_values(texts.column("text")))
-        at = np.searchsorted(known[order], _keys(hashes, preceding_anchor(hashes, anchors)))
+        hashes, sizes = _tokens(utf8_values(texts.column("text")))[1:]
+        word, previous, _, place = word_pairs(hashes, n_groups)
+        packed = values.column("part").is_valid()
+        n = _joined(values.filter(packed).sort_by("part"), "n", np.int64)
+        known = values.filter(values.column("word").is_valid())
+        names = known.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(names)
+        facts = {c: known.column(c).to_numpy()[order] for c in ("uses", "spelling")}
+        facts["samples"] = known.column("samples").combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order]
+        at = np.searchsorted(names[order], word)
+        score = seating.log_probabilities(n, _pair_keys(word, previous), at, np.searchsorted(names[order], previous), facts)[place]
+        uses = facts["uses"][at][place]
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
         return pa.table({
             "doc_id": texts.column("doc_id"),
             "held_out": pa.array(texts.column("train").to_numpy() == 0),
             "n_tokens": sizes.astype(np.int64),
-            "n_known": np.add.reduceat((n[at] > 0).astype(np.int64), starts),
-            "base_sum": np.add.reduceat(np.log10(n + 0.5)[at], starts),
-            "score": np.add.reduceat(score[at], starts),
+            "n_known": np.add.reduceat((uses > 0).astype(np.int64), starts),
+            "base_sum": np.add.reduceat(np.log10(uses + 0.5), starts),
+            "score": np.add.reduceat(score, starts),
         })
 
     summed = grouped.groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(
