@@ -49,8 +49,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shard and slot of every document of the stream."""
-    return shard_documents(docs, SHARDS)
+    """Shard and slot of every document of the stream; slots follow the order in which it is stored."""
+    file = F.col("_metadata.file_name")
+    place = F.struct(F.regexp_extract(file, r"part-(\d+)", 1).try_cast("int").alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    return shard_documents(docs.select("doc_id", "text", place.alias("place")), SHARDS, "place")
 
 
 STAGES = [

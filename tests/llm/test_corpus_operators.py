@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from textpulse.llm.contamination import find_leaks
 from textpulse.llm.language_model import score_documents
 from textpulse.llm.mixing import mix_sources
@@ -155,6 +156,19 @@ def test_shards_are_even_and_slots_gapless(spark, docs, none):
     assert shard_documents(docs, 4).count() == len(TEXTS) + 1 and shard_documents(none, 4).count() == 0
 
 
+def test_shards_keep_the_order_of_the_stream(spark, tmp_path):
+    # Two passes over the same documents: a document's copies lie a pass apart in its shard.
+    stream = [(i * 37 % 2000, prose(i * 37 % 2000, 20)) for i in range(2000)] * 2
+    path = str(tmp_path / "stream")
+    spark.createDataFrame([(n, *row) for n, row in enumerate(stream)], "n long, doc_id long, text string").orderBy("n").drop("n").write.parquet(path)
+    rows = corpus_pipeline.deal_shards(spark, spark.read.parquet(path), "").toPandas().sort_values(["shard", "slot"])
+    assert len(rows) == 4000
+    for _, shard in rows.groupby("shard"):
+        ids, half = shard.doc_id.tolist(), len(shard) // 2
+        place = {i: n for n, (i, _) in enumerate(stream[:2000])}
+        assert ids[:half] == ids[half:] == sorted(set(ids), key=place.get) and shard.slot.tolist() == list(range(2 * half))
+
+
 def test_best_fit_takes_the_tightest_room():
     assert pack([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
     assert pack([11], 10) is None and pack([6, 6], 10, most=1) is None and pack([], 10) == []

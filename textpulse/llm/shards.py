@@ -21,7 +21,7 @@ from textpulse.llm.common import saved
 
 BUNDLES = 4096
 PIECES_PER_SHARD = 8
-# Rows of a shard are numbered in this many parts.
+# Rows of a shard are numbered in this many parts if no order is asked for.
 SECTIONS = 256
 ROW_BYTES = 16
 
@@ -111,15 +111,21 @@ def pack_evenly(sizes: list[int], shards: int, steps: int = 14) -> list[int]:
     return best
 
 
-def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, order: str | None = None) -> DataFrame:
     """Place every row of ``docs`` in one of ``shards`` shards of nearly equal bytes.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes and a fixed cost of a row), ``text_crc32``, ``shard``
     and ``slot`` (0, 1, ... within the shard). NULL texts count as empty; repeated rows are placed each.
+    Slots follow the column ``order`` if one is named.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = saved(docs.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "shards")
+    ordered = [F.col(order).alias("order")] if order else []
+    rows = saved(docs.select("doc_id", *ordered, (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "shards")
+    section, ties = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SECTIONS)).cast("int"), ["doc_id", "size", "text_crc32"]
+    if order:  # sections are ranges of the order, stored because a range's limits come from a sample
+        rows = saved(rows.repartitionByRange("order").withColumn("section", F.spark_partition_id()), "shards")
+        section, ties = F.col("section"), ["order", *ties]
     total = rows.agg(F.sum("size")).first()[0] or 0
     group = ["text_hash", "text_crc32", "size"]
     large = rows.groupBy(*group).agg((F.count("*") * F.col("size")).alias("whole")).where(F.col("whole") * BUNDLES > total).orderBy(*group).collect()
@@ -127,12 +133,12 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     listed = [(*(r[c] for c in group), -(n + 1) * 2**20, math.ceil(r["whole"] / piece) if r["whole"] * shards > total else 1) for n, r in enumerate(large)]
     known = spark.createDataFrame(listed, "text_hash long, text_crc32 long, size long, base long, pieces int")
     item = F.coalesce(F.col("base") - F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.pmod("text_hash", F.lit(BUNDLES)))
-    rows = rows.join(F.broadcast(known), group, "left").select("doc_id", "size", "text_crc32", item.alias("item"), F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SECTIONS)).cast("int").alias("section"))
+    rows = rows.join(F.broadcast(known), group, "left").select(*ties, item.alias("item"), section.alias("section"))
 
     items = rows.groupBy("item").agg(F.sum("size").alias("size")).orderBy("item").collect()
     placed = spark.createDataFrame(list(zip([r["item"] for r in items], pack_evenly([r["size"] for r in items], shards))), "item long, shard int")
     rows = rows.join(F.broadcast(placed), "item")
     before = Window.partitionBy("shard").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
     sections = rows.groupBy("shard", "section").agg(F.count("*").alias("n")).select("shard", "section", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    nth = F.row_number().over(Window.partitionBy("shard", "section").orderBy("doc_id", "size", "text_crc32"))
+    nth = F.row_number().over(Window.partitionBy("shard", "section").orderBy(*ties))
     return rows.withColumn("nth", nth).join(F.broadcast(sections), ["shard", "section"]).select("doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("nth") - 1).alias("slot"))
