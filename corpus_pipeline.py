@@ -27,15 +27,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity(F.col("text"), network) < 0.5)
 
 
+def with_copy_id(docs: DataFrame) -> DataFrame:
+    """Adds ``copy_id``: the document's id, but a high one of its own for each further text under the same id."""
+    text_hash = F.xxhash64("text")
+    shared = saved(docs.groupBy("doc_id").agg(F.min(text_hash).alias("first"), F.max(text_hash).alias("last")).where("first <> last").select("doc_id", "first"), "pipeline")
+    own = F.col("doc_id").cast("long")
+    if shared.isEmpty():
+        return docs.withColumn("copy_id", own)
+    further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(2**62))
+    return docs.join(shared, "doc_id", "left").withColumn("copy_id", F.when(F.col("first") != text_hash, further).otherwise(own)).select(*docs.columns, "copy_id")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies (five-word runs, similarity 0.8)."""
-    groups = saved(near_copies(docs), "pipeline")
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    named = with_copy_id(docs)
+    groups = saved(near_copies(named.select(F.col("copy_id").alias("doc_id"), "text")), "pipeline").withColumnRenamed("doc_id", "copy_id")
+    kept = named.join(groups.where("not kept").select("copy_id").distinct(), "copy_id", "left_anti")
+    repeated = groups.where("kept and copy_id is not null").groupBy("copy_id").count().where("count > 1").select("copy_id")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(once)
+        return kept.select(docs.columns)
+    once = kept.join(repeated, "copy_id", "left_semi").dropDuplicates(["copy_id"]).select(docs.columns)
+    return kept.join(repeated, "copy_id", "left_anti").select(docs.columns).unionAll(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -105,6 +105,15 @@ def test_many_near_copies_form_one_group(spark):
     assert {got[i][0] for i in range(200)} == {0} and all(got[i][0] == i for i in range(200, 250))
 
 
+def test_texts_under_one_id_are_judged_each(spark):
+    # Id 1 has a near copy of document 0 and a text of its own, id 2 two different texts, id 3 the same text twice.
+    near = BASE.replace(BASE.split()[-1], "changed")
+    rows = [(0, BASE), (1, near), (1, prose(11, 60)), (2, prose(12, 60)), (2, prose(13, 60)), (3, prose(14, 60)), (3, prose(14, 60)), (None, "no id")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    texts = sorted(r["text"] for r in kept)
+    assert len(texts) == 6 and {BASE, near} & set(texts) and set(texts) >= {t for _, t in rows[2:]}
+
+
 def test_token_counts_equal_the_library(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
