@@ -13,7 +13,7 @@ import sentencepiece
 
 import corpus_pipeline
 from textpulse.llm.contamination import find_leaks
-from textpulse.llm.language_model import score_documents
+from textpulse.llm.language_model import WordSeating, score_documents
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.near_copies import near_copies
 from textpulse.llm.near_vectors import near_vectors
@@ -146,6 +146,14 @@ def test_language_model_learns_which_word_follows_which(spark):
     assert 10 ** (-sum(r["score"] for r in held) / tokens) < 2
 
 
+def test_word_model_averages_sampled_states_only():
+    seating = WordSeating((0.75, 0.5))
+    seating.totals = [(10.0, 5.0)] * 7
+    one, key = np.array([0]), np.array([7], np.uint64)
+    score = lambda start: seating.log_probabilities(np.array([1]), key, one, one, {"uses": np.array([3]), "spelling": np.array([-5.0], np.float32), "samples": np.array([start + [3, 1, 2] * 3])})
+    assert score([3, 1, 2]) == score([9, 1, 9])
+
+
 def test_toxicity_is_learned_from_documents(spark, docs, none):
     toxic = lambda i: i % 4 == 0
     texts = [(i, f"{prose(i, 70)} {'you utter numbskull' if toxic(i) else 'you kind friend'} {prose(i + 5000, 70)}") for i in range(600)]

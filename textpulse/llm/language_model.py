@@ -32,7 +32,7 @@ SPACE = 32
 CONTEXTS, SYMBOLS = 256 * 32, 256
 DISCOUNTS, STRENGTH = (0.3, 0.5, 0.7), 1.0
 BURN_IN, SAMPLES = 5, 5
-WORD_SWEEPS, WORD_SAMPLES = 3, 4
+WORD_BURN_IN, WORD_SAMPLES = 3, 3
 CONTEXT_DISCOUNT = 0.75
 GROUP_DOCUMENTS = 4000
 
@@ -280,8 +280,9 @@ class WordSeating:
         return words
 
     def log_probabilities(self, n: np.ndarray, keys: np.ndarray, word: np.ndarray, previous: np.ndarray, known: dict[str, np.ndarray]) -> np.ndarray:
-        """log10 probability of each pair's word after the previous one, averaged over the samples.
+        """log10 probability of each pair's word after the previous one, averaged over the last samples.
 
+        The first sample held only tells how pairs are seated in the next.
         ``known`` holds ``uses``, ``spelling`` and ``samples`` of words, ``word`` and ``previous`` places in it.
         """
         child, top = self.discounts
@@ -292,10 +293,9 @@ class WordSeating:
             sample = len(self.totals) - count + k
             served, above, tables = known["samples"][:, 3 * k : 3 * k + 3].T
             parent = self.parent(sample, served, above, known["spelling"])
-            if k >= count - WORD_SAMPLES:
+            if k:
                 drawn = np.minimum(n, 1).astype(np.float64)
-                if k:
-                    drawn[often] = self.pair_tables(sample, n[often], keys[often], before[0][previous[often]], before[1][word[often]])
+                drawn[often] = self.pair_tables(sample, n[often], keys[often], before[0][previous[often]], before[1][word[often]])
                 open_ = (STRENGTH + child * tables) / customers
                 mean += (n - child * drawn) / customers[previous] + open_[previous] * parent[word]
                 fresh += open_ * (STRENGTH + top * self.totals[sample][1]) / (self.totals[sample][0] + STRENGTH)
@@ -334,7 +334,7 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
     total, types, once, twice = (int(x or 0) for x in words.agg(F.sum("uses"), *[F.count_if(c) for c in (F.col("uses") > 0, F.col("uses") == 1, F.col("uses") == 2)]).first())
 
     seating = WordSeating((CONTEXT_DISCOUNT, _discount(once, twice)))
-    for _ in range(1 + WORD_SWEEPS):
+    for _ in range(1 + WORD_BURN_IN + WORD_SAMPLES):
         words = seating.sweep(pairs, words, WORD_SAMPLES)
 
     asked = _unpacked(answers, "known").withColumnRenamed("known", "word").join(words.select("word", "uses", "spelling", "samples").hint("shuffle_hash"), "word")
