@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import zlib
@@ -223,3 +224,13 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [(r["call_id"], r["role"], r["problem"]) for r in one] == [("a", "assistant", None), ("a", "tool", None), ("b", "assistant", None), ("b", "tool", None), ("z", "tool", "orphan")]
     assert one[0]["line"] == '{"role":"assistant","tool_call":{"arguments":{"q":"x"},"id":"a","name":"find"}}'
     assert [r["problem"] for r in chats.where("conv_id = 2 and call_id = 'a'").collect()] == ["arguments.q: not of type string"]
+
+
+def test_tool_calls_cut_off_in_the_log_are_reported(spark):
+    # Made up for the test: the second list of calls ends in the middle.
+    cut = '[{"id":"b","name":"fi'
+    rows = [(1, 0, "assistant", "", '[{"id":"a","name":"find","arguments":"{}"}]', None), (1, 1, "assistant", "", cut, None), (1, 2, "assistant", "", "", None)]
+    chats = format_tool_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string"), {"find": {}})
+    calls = chats.where("part = 1").orderBy("turn").collect()
+    assert [r["problem"] for r in calls] == ["unanswered", "tool_calls: not JSON"]
+    assert json.loads(calls[1]["line"])["tool_call"]["arguments"] == cut

@@ -110,18 +110,21 @@ def format_tool_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     arguments) and, for results, ``tool_call_id``. ``tools`` maps names to JSON schemas.
 
     Returns ``conv_id``, ``turn``, ``depth``, ``nth``, ``part`` (the order within a conversation), ``role``,
-    ``call_id``, ``problem`` and ``line``. Problems: an invalid call, a ``repeated id``, a call without
+    ``call_id``, ``problem`` and ``line``. Problems: an invalid call, calls that are not JSON (one row with their text), a ``repeated id``, a call without
     a result (``unanswered``), a result without a call (``orphan``) and ``cyclic`` references; no message
     is dropped. NULL texts are written as empty, NULL ids match nothing, repeated rows are kept.
     """
     said = messages.select("conv_id", F.coalesce("turn", F.lit(0)).cast("long").alias("turn"), "role", F.coalesce("text", F.lit("")).alias("text"), "tool_calls", "tool_call_id")
 
     @pandas_udf("arguments string, uses array<string>, problem string")
-    def checked(names: pd.Series, arguments: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([check_call(n, a, tools) for n, a in zip(names, arguments)], columns=["arguments", "uses", "problem"])
-
-    calls = said.where("tool_calls is not null").select("conv_id", "turn", F.posexplode(F.from_json("tool_calls", CALLS)).alias("nth", "call"))
-    calls = saved(calls.select("conv_id", "turn", "nth", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"), checked("call.name", "call.arguments").alias("c")).select("conv_id", "turn", "nth", "call_id", "name", "c.*"), "tool-chats")
+    def checked(names: pd.Series, arguments: pd.Series, broken: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(canonical(a), [], "tool_calls: not JSON") if b else check_call(n, a, tools) for n, a, b in zip(names, arguments, broken)], columns=["arguments", "uses", "problem"])
+
+    listed = said.where("tool_calls is not null").select("conv_id", "turn", "tool_calls", F.from_json("tool_calls", CALLS).alias("calls"))
+    listed = listed.withColumn("broken", F.col("calls").isNull() & ~F.trim("tool_calls").isin("", "null"))
+    unread = F.array(F.struct(F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("name"), F.col("tool_calls").alias("arguments")))
+    calls = listed.select("conv_id", "turn", "broken", F.posexplode(F.when(F.col("broken"), unread).otherwise(F.col("calls"))).alias("nth", "call"))
+    calls = saved(calls.select("conv_id", "turn", "nth", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"), checked("call.name", "call.arguments", "broken").alias("c")).select("conv_id", "turn", "nth", "call_id", "name", "c.*"), "tool-chats")
     key = ["conv_id", "call_id"]
     places = _ordered(calls.where("conv_id is not null and call_id is not null"))
     first = calls.groupBy(*key).agg(F.min("nth").alias("nth"), F.count("*").alias("times"))
