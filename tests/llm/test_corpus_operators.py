@@ -174,6 +174,12 @@ def test_shards_are_even_and_slots_gapless(spark, docs, none):
     assert shard_documents(docs, 4).count() == len(TEXTS) + 1 and shard_documents(none, 4).count() == 0
 
 
+def test_many_shards_are_even_too(spark):
+    texts = spark.range(30_000).selectExpr("id as doc_id", "concat('page ', id, repeat(' x', cast(id % 40 as int))) as text")
+    sizes = shard_documents(texts, 3000).groupBy("shard").sum("size").toPandas()["sum(size)"]
+    assert len(sizes) == 3000 and sizes.max() / sizes.mean() < 1.1
+
+
 def test_shards_keep_the_order_of_the_stream(spark, tmp_path):
     # Two passes over the same documents: a document's copies lie a pass apart in its shard.
     stream = [(i * 37 % 2000, prose(i * 37 % 2000, 20)) for i in range(2000)] * 2

@@ -4,8 +4,8 @@ Equal texts form groups that stay together. Sorted by size, each group enters th
 least remaining room that still holds it; a balanced tree orders the shards by their room. For a
 given number of shards the smallest capacity that suffices is found by bisection.
 
-Only a bounded number of items is packed: groups of at least a ``BUNDLES``-th of all bytes one by
-one, the rest in ``BUNDLES`` bundles by hash. A group larger than a shard cannot stay whole; it is
+Only a bounded number of items is packed: the rarer large groups one by one, the rest
+in bundles by hash, whose number follows the number of shards. A group larger than a shard cannot stay whole; it is
 dealt out in pieces.
 """
 
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from textpulse.llm.common import saved
 
-BUNDLES = 4096
+# At least so many bundles, and more for many shards.
+BUNDLES, BUNDLES_PER_SHARD = 4096, 100
 PIECES_PER_SHARD = 8
 # Rows of a shard are numbered in this many parts if no order is asked for.
 SECTIONS = 256
@@ -126,13 +127,14 @@ def shard_documents(docs: DataFrame, shards: int, order: str | None = None) -> D
     if order:  # sections are ranges of the order, stored because a range's limits come from a sample
         rows = saved(rows.repartitionByRange("order").withColumn("section", F.spark_partition_id()), "shards")
         section, ties = F.col("section"), ["order", *ties]
+    bundles = max(BUNDLES, BUNDLES_PER_SHARD * shards)
     total = rows.agg(F.sum("size")).first()[0] or 0
     group = ["text_hash", "text_crc32", "size"]
-    large = rows.groupBy(*group).agg((F.count("*") * F.col("size")).alias("whole")).where(F.col("whole") * BUNDLES > total).orderBy(*group).collect()
+    large = rows.groupBy(*group).agg((F.count("*") * F.col("size")).alias("whole")).where(F.col("whole") * bundles > total).orderBy(*group).collect()
     piece = max(1, total // (shards * PIECES_PER_SHARD))
     listed = [(*(r[c] for c in group), -(n + 1) * 2**20, math.ceil(r["whole"] / piece) if r["whole"] * shards > total else 1) for n, r in enumerate(large)]
     known = spark.createDataFrame(listed, "text_hash long, text_crc32 long, size long, base long, pieces int")
-    item = F.coalesce(F.col("base") - F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.pmod("text_hash", F.lit(BUNDLES)))
+    item = F.coalesce(F.col("base") - F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.pmod("text_hash", F.lit(bundles)))
     rows = rows.join(F.broadcast(known), group, "left").select(*ties, item.alias("item"), section.alias("section"))
 
     items = rows.groupBy("item").agg(F.sum("size").alias("size")).orderBy("item").collect()
