@@ -7,16 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textpulse.llm.collocations import find_collocations
 from textpulse.llm.common import read_table
 from textpulse.llm.contamination import find_leaks
 from textpulse.llm.language_model import score_documents
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.near_copies import near_copies
 from textpulse.llm.near_vectors import near_vectors
+from textpulse.llm.packing import pack_pieces, token_pieces
 from textpulse.llm.personal_data import find_personal_data
 from textpulse.llm.shards import shard_documents
 from textpulse.llm.token_counts import count_tokens
 from textpulse.llm.toxicity import score_toxicity
+from textpulse.llm.whitening import whiten
 
 SHARDS = 40
 TOKEN_LIMIT = 4096
@@ -72,3 +75,22 @@ def text_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, one row for each item held."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their 32 strongest components, each of unit variance and unrelated to the others."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most closely bound phrases of each language, for a phrase vocabulary or to spot boilerplate."""
+    return find_collocations(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each document's tokens go in training sequences of 2048 tokens, with a checksum of the token ids.
+
+    ``tokenizer_path`` is a tokenizer's JSON file; by default the 49k one in the folder TOKENIZER_DIR names.
+    """
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
