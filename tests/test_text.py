@@ -96,7 +96,7 @@ def test_count_cast(spark):
     vals = ["", "12.7", " 12 ", "1e3", "3000000000", "-3.9", "+5", "n/a", "1,000", "12\n", "12.", None, "2147483647"]
     df = spark.createDataFrame([(v,) for v in vals], "c STRING")
     got = [r[0] for r in df.select(count_to_int("c")).collect()]
-    assert got == [None, 12, 12, None, None, -3, 5, None, None, None, None, None, 2147483647]
+    assert got == [None, 12, 12, None, None, -3, 5, None, None, None, 12, None, 2147483647]
 
 
 def test_id_and_time_casts(spark):

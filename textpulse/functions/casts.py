@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Count text: optional spaces, optional sign, digits, optional '.' and digits, optional spaces.
-COUNT_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
+# Count text: optional spaces, optional sign, digits, optional '.' and any digits, optional spaces.
+COUNT_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 
 # Decimal id: digits only.
 ID_PATTERN = r"^[0-9]+\z"
@@ -34,7 +34,7 @@ def _col(c: Column | str) -> Column:
 
 
 def count_to_int(c: Column | str) -> Column:
-    """Integer part of a count text ('12.7' -> 12, ' 12 ' -> 12); NULL if malformed or outside 32 bits."""
+    """Integer part of a count text ('12.7' and '12.' -> 12, ' 12 ' -> 12); NULL if malformed or outside 32 bits."""
     c = _col(c)
     whole = F.regexp_extract(c, COUNT_PATTERN, 1)
     return F.when(c.rlike(COUNT_PATTERN), whole.try_cast("int"))
