@@ -31,6 +31,9 @@ PAIRS = {
     "top_terms": (cj.top_terms, cj.TOP_TERMS_SQL),
     "keyword_top_terms": (cj.keyword_top_terms, cj.KEYWORD_TOP_TERMS_SQL),
     "daily_top_hashtags": (cj.daily_top_hashtags, cj.DAILY_TOP_HASHTAGS_SQL),
+    "trending_terms": (cj.trending_terms, cj.TRENDING_TERMS_SQL),
+    "keyword_backfill": (st.keyword_backfill, st.KEYWORD_BACKFILL_SQL),
+    "model_vocabulary_coverage": (sj.model_vocabulary_coverage, sj.MODEL_VOCABULARY_COVERAGE_SQL),
     "capture_typed_read": (cj.capture_typed_read, cj.CAPTURE_TYPED_READ_SQL),
     "csv_sink_roundtrip": (st.csv_sink_roundtrip, cj.CAPTURE_TYPED_READ_SQL),
     "remove_pattern": (cj.remove_pattern, cj.REMOVE_PATTERN_SQL),

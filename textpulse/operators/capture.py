@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
@@ -73,6 +73,40 @@ def capture_records(
     return accepted_records(statuses, keywords, link_prefix, keep).dropDuplicates(["tweet_id"])
 
 
+def first_captured(
+    statuses: DataFrame,
+    keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,
+    link_prefix: str = tx.LINK_PREFIX,
+    keep: Sequence[str] = (),
+    received: str = "received_at",
+) -> DataFrame:
+    """Capture records, one per status id: of its accepted copies, the one that was received first.
+
+    For jobs whose result must not depend on which copy is kept. ``received`` names the column
+    that orders the copies. Rules run first, so only accepted posts are shuffled; the minimum
+    combines map-side.
+    """
+    records = accepted_records(statuses, keywords, link_prefix, [*keep, *({received} - set(keep))])
+    return _first_per_id(records, received).select(*[c for c in records.columns if c != received or c in keep])
+
+
+def _first_per_id(records: DataFrame, received: str, **more: Column) -> DataFrame:
+    """The first row per ``tweet_id`` by ``received``, with further aggregates over all its rows."""
+    first = F.min(F.struct(received, *[c for c in records.columns if c not in (received, "tweet_id")])).alias("first")
+    return records.groupBy("tweet_id").agg(first, *[c.alias(name) for name, c in more.items()]).select("tweet_id", "first.*", *more)
+
+
+def missed_by(statuses: DataFrame, keywords: Sequence[str], added: Sequence[str], link_prefix: str = tx.LINK_PREFIX) -> DataFrame:
+    """Records of the ids that a capture with ``keywords`` and then ``added`` accepts and one with ``keywords`` alone doesn't.
+
+    An id counts as accepted if any of its copies is. ``matched_keywords`` comes from the longer list.
+    """
+    records = accepted_records(statuses, [*keywords, *added], link_prefix, keep=("received_at",))
+    known = F.max(tx.any_keyword("tweet", keywords))
+    columns = [c for c in records.columns if c != "received_at"]
+    return _first_per_id(records, "received_at", known=known).where(~F.col("known")).select(columns)
+
+
 def accepted_records(
     statuses: DataFrame,
     keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,

@@ -169,3 +169,54 @@ def province_daily_growth(reports: DataFrame) -> DataFrame:
         }
     )
     return out.withColumn("change", F.col("confirmed") - F.col("previous_confirmed"))
+
+
+# ---- dashboard and comparison with posts ------------------------------------------------
+
+def case_dashboard(payloads: DataFrame, points: DataFrame, reports: DataFrame, country_codes: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """(chart, label, value): every point of the dashboard's five charts in one table.
+
+    ``totals`` holds the three world totals of the newest payload (NULL where missing), ``world`` and
+    ``states`` the two maps by code, ``cases`` and ``recovered`` the sums per date text.
+    """
+    fields = ("total_confirmed", "new_confirmed", "total_deaths")
+    newest = payloads.agg(F.max_by("global", F.struct("fetched_at", "payload_id")).alias("world"))
+    stack = lambda pairs: F.expr(f"stack({len(pairs)}, {', '.join(f'{name}, {value}' for name, value in pairs)}) as (label, value)")
+    totals = newest.select(F.lit("totals").alias("chart"), stack([(f"'{f}'", f"world.{f}") for f in fields]))
+    world = world_case_map(payloads, country_codes).select(F.lit("world").alias("chart"), F.col("country").alias("label"), "value")
+    states = state_case_map(reports, state_codes).select(F.lit("states").alias("chart"), F.col("state").alias("label"), "value")
+    daily = cases_vs_recovered(points).select("date", F.expr("stack(2, 'cases', cases, 'recovered', recovered) as (chart, value)"))
+    return totals.unionAll(world).unionAll(states).unionAll(daily.select("chart", F.col("date").alias("label"), "value"))
+
+
+# Month, day and two-digit year, as in '4/5/20'.
+SHORT_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+
+
+def cases_by_day(points: DataFrame) -> DataFrame:
+    """(day, cases) per calendar day of this century; date texts of one day are added, others and NULL sums left out."""
+    month, day, year = (F.regexp_extract("date", SHORT_DATE_PATTERN, i) for i in (1, 2, 3))
+    iso = F.concat(F.lit("20"), year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0"))
+    dated = cases_by_date(points).where(F.col("date").rlike(SHORT_DATE_PATTERN)).select(iso.try_cast("date").alias("day"), "cases")
+    return dated.where("day is not null").groupBy("day").agg(F.sum("cases").alias("cases")).where("cases is not null")
+
+
+LONGEST_LAG = 14
+
+
+def lagged_correlation(cases: DataFrame, posts: DataFrame, longest: int = LONGEST_LAG) -> DataFrame:
+    """(lag, days, posts_corr, mood_corr): how each day's cases go with the posts of the day ``lag`` days later.
+
+    ``cases`` has ``day`` and ``cases``; ``posts`` has ``day``, ``posts`` and ``mood``, a row per day with posts.
+    One row per lag from 0 on; a correlation is NULL with fewer than two days or when either side is constant.
+    """
+    lags = cases.sparkSession.range(longest + 1).select(F.col("id").cast("int").alias("lag"))
+    shifted = cases.select("cases", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(longest)), lambda n: F.date_add("day", n))).alias("lag", "day"))
+    pairs = shifted.join(posts, "day")
+    varies = lambda c: F.min(c) < F.max(c)
+    # not F.corr, which raises for a constant side
+    corr = lambda c: F.try_divide(F.covar_pop("cases", c), F.stddev_pop("cases") * F.stddev_pop(c))
+    bounded = lambda c: F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr(c)))
+    found = pairs.groupBy("lag").agg(
+        F.count(F.lit(1)).alias("days"), *[F.when(varies("cases") & varies(c), bounded(c)).alias(f"{c}_corr") for c in ("posts", "mood")])
+    return lags.join(found, "lag", "left").na.fill(0, ["days"])

@@ -131,3 +131,45 @@ def daily_top_hashtags(captured: DataFrame, k: int = DAILY_HASHTAGS) -> DataFram
     w = Window.partitionBy("day").orderBy(F.col("posts").desc(), F.col("hashtag").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("day", "rank", "hashtag", "posts")
+
+
+TRENDING_TERMS = 20
+
+
+def trending_terms(captured: DataFrame, k: int = TRENDING_TERMS) -> DataFrame:
+    """(week, rank, term, posts, previous_posts, rise): the k terms whose share of posts rose most since the week before.
+
+    ``captured`` holds one record per post. Weeks start on Monday (UTC); a term counts once per post, and a
+    share is taken of all posts of the week, those without terms included. Weeks after one without posts
+    have no rows. Both weeks' totals are the same for all terms of a week, so the shares' difference times
+    both totals is a whole number and ranks terms without rounding.
+    """
+    day = utc_day("date")
+    dated = captured.select(F.date_sub(day, F.weekday(day)).alias("week"), "tweet")
+    totals = dated.groupBy("week").agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("total"))
+    before = totals.select(F.date_add("week", 7).alias("week"), F.col("total").alias("previous_total"))
+    terms = clean_posts(dated).select("week", F.explode(F.array_distinct(tx.words("cleaned"))).alias("term")).where(tx.is_term("term"))
+    counts = terms.groupBy("week", "term").agg(F.count(F.lit(1)).alias("posts"))
+    earlier = counts.select(F.date_add("week", 7).alias("week"), "term", F.col("posts").alias("previous_posts"))
+    both = counts.join(earlier, ["week", "term"], "left").join(totals.join(before, "week"), "week").na.fill(0, ["previous_posts"])
+    grown = F.col("posts") * F.col("previous_total") - F.col("previous_posts") * F.col("total")
+    rising = both.withColumn("grown", grown).where("grown > 0")
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("grown"), "term"))
+    rise = F.col("grown").cast("double") / F.col("total").cast("double") / F.col("previous_total").cast("double")
+    return rising.withColumn("rank", rank).where(F.col("rank") <= k).select("week", "rank", "term", "posts", "previous_posts", rise.alias("rise"))
+
+
+def sentiment_word_clouds(scored: DataFrame, k: int = WORD_CLOUD_SIZE) -> DataFrame:
+    """(sentiment, term, count, weight, total): the k most frequent terms of negative and of positive posts.
+
+    ``scored`` has ``tweet`` and ``prediction`` (0.0 negative, 1.0 positive); repeated rows count each.
+    ``weight`` is relative to the cloud's most frequent term, and ``total`` counts the term in all posts.
+    One aggregation counts a term for both clouds.
+    """
+    terms = term_rows(clean_posts(scored.select("prediction", "tweet")), keep=("prediction",))
+    counts = terms.groupBy("term").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("prediction") == 0.0).alias("negative"), F.count_if(F.col("prediction") == 1.0).alias("positive"))
+    long = counts.select("term", "total", F.expr("stack(2, 'negative', negative, 'positive', positive) as (sentiment, count)")).where("count > 0")
+    cloud = Window.partitionBy("sentiment")
+    top = long.withColumn("place", F.row_number().over(cloud.orderBy(F.desc("count"), "term"))).where(F.col("place") <= k)
+    return top.select("sentiment", "term", "count", (F.col("count") / F.max("count").over(cloud)).alias("weight"), "total")

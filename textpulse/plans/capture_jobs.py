@@ -79,6 +79,11 @@ def keyword_daily_counts(spark: SparkSession, data_dir: str, keywords: Sequence[
     return cap.keyword_daily_counts(_statuses(spark, data_dir), keywords)
 
 
+def trending_terms(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    """Per week, the 20 terms whose share of the captured posts rose most."""
+    return terms.trending_terms(cap.first_captured(_statuses(spark, data_dir), keywords))
+
+
 def capture_sources(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
     return cap.capture_sources(_statuses(spark, data_dir), keywords)
 
@@ -161,9 +166,9 @@ def _lower(t: str) -> str:
     return f"translate({t}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-def _keywords_sql(t: str) -> str:
+def _keywords_sql(t: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> str:
     low = _lower(t)
-    parts = [f"CASE WHEN strpos({low}, '{tx.ascii_lower_text(k)}') > 0 THEN '{k}' END" for k in tx.DEFAULT_KEYWORDS]
+    parts = [f"CASE WHEN strpos({low}, '{tx.ascii_lower_text(k)}') > 0 THEN '{k}' END" for k in keywords]
     return f"coalesce(concat_ws(', ', {', '.join(parts)}), '')"
 
 
@@ -196,7 +201,7 @@ STATUS_DEDUPE_SQL = (
 )
 
 _ANNOTATED = (
-    f"SELECT id, created_at, author.screen_name AS \"user\", source, lang, tweet, "
+    f"SELECT id, created_at, received_at, author.screen_name AS \"user\", source, lang, tweet, "
     f"{_keywords_sql('tweet')} AS matched_keywords, "
     f"CASE WHEN lang IS DISTINCT FROM 'en' THEN 'not_english' WHEN tweet IS NULL THEN 'no_text' "
     f"WHEN {_keywords_sql('tweet')} = '' THEN 'no_keyword' WHEN {_spam_sql('tweet')} THEN 'spam' "
@@ -297,6 +302,37 @@ DAILY_TOP_HASHTAGS_SQL = (
     "SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, posts FROM r WHERE rank <= 10"
 )
 
+# Each captured post once: its accepted copy that was received first.
+FIRST_CAPTURED_SQL = (
+    f"SELECT id AS tweet_id, tweet, created_at AS date FROM ({_ANNOTATED}) WHERE stage = 'accepted' "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at) = 1"
+)
+
+TRENDING_TERMS_SQL = (
+    f"WITH p AS (SELECT tweet_id, CAST(date_trunc('week', {_UTC_DAY.format(t='date')}) AS DATE) AS week, {_URL_SQL.format(t='tweet')} AS link_free "
+    f"FROM ({FIRST_CAPTURED_SQL})), totals AS (SELECT week, count(*) AS total FROM p GROUP BY week), "
+    f"w AS (SELECT DISTINCT tweet_id, week, unnest(string_split({_lower(_CLEAN_FROM_LINK_FREE)}, ' ')) AS term FROM p WHERE NOT starts_with(link_free, 'RT')), "
+    f"n AS (SELECT week, term, count(*) AS posts FROM w WHERE term <> '' AND term NOT IN {sql_list()} GROUP BY ALL), "
+    "g AS (SELECT n.week, n.term, n.posts, coalesce(b.posts, 0) AS previous_posts, t.total, s.total AS previous_total FROM n "
+    "JOIN totals t ON t.week = n.week JOIN totals s ON s.week = n.week - 7 LEFT JOIN n b ON b.week = n.week - 7 AND b.term = n.term), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY posts * previous_total - previous_posts * total DESC, term) AS rank "
+    "FROM g WHERE posts * previous_total > previous_posts * total) "
+    "SELECT week, CAST(rank AS INTEGER) AS rank, term, posts, previous_posts, posts / total - previous_posts / previous_total AS rise FROM r WHERE rank <= 20"
+)
+
+
+def backfill_sql(added: Sequence[str]) -> str:
+    """SQL for the posts that a capture finds only once ``added`` keywords are tracked too."""
+    every, old = _keywords_sql("tweet", [*tx.DEFAULT_KEYWORDS, *added]), _keywords_sql("tweet")
+    return (
+        f"WITH a AS (SELECT *, {every} AS found, {old} <> '' AS known FROM (SELECT *, {_decoded()} AS tweet FROM statuses WHERE lang = 'en') "
+        f"WHERE tweet IS NOT NULL AND NOT {_spam_sql('tweet')} AND {every} <> '') "
+        "SELECT tweet, found AS matched_keywords, created_at AS date, author.screen_name AS \"user\", source, id AS tweet_id, "
+        f"'{tx.LINK_PREFIX}' || CAST(id AS VARCHAR) AS tweet_url FROM a WHERE id NOT IN (SELECT id FROM a WHERE known) "
+        "QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at) = 1"
+    )
+
+
 _CAPTURE_TIME = (
     "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
     "THEN try_strptime(date || '+00:00', '%Y-%m-%d %H:%M:%S%z') "

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textpulse.operators import cases
+from textpulse.sources.landed import read_province_reports, read_summary_responses, read_timeline_responses
 from textpulse.sources.tables import read_table
 
 
@@ -77,6 +78,22 @@ def state_case_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.state_case_map(_t(spark, data_dir, "province_reports"), _t(spark, data_dir, "state_codes"))
 
 
+def case_dashboard(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Every point of the dashboard's charts, from the service's responses and the code tables of ``data_dir``.
+
+    ``feed_dir`` (by default ``responses`` in the data folder) has folders ``summary``, ``timeline`` and
+    ``provinces`` with one response per line.
+    """
+    responses = feed_dir or f"{data_dir}/responses"
+    return cases.case_dashboard(
+        read_summary_responses(spark, f"{responses}/summary"),
+        read_timeline_responses(spark, f"{responses}/timeline", multi_line=False),
+        read_province_reports(spark, f"{responses}/provinces", multi_line=False),
+        _t(spark, data_dir, "country_codes"),
+        _t(spark, data_dir, "state_codes"),
+    )
+
+
 # ---- the same results in SQL ------------------------------------------------------------
 
 _ENTRIES = (
@@ -109,7 +126,7 @@ LATEST_COUNTRY_TOTALS_SQL = (
 )
 
 _CAST = (
-    "CASE WHEN regexp_full_match({c}, ' *([+-]?[0-9]+)([.][0-9]+)? *') "
+    "CASE WHEN regexp_full_match({c}, ' *([+-]?[0-9]+)([.][0-9]*)? *') "
     "THEN TRY_CAST(regexp_extract({c}, '^ *([+-]?[0-9]+)', 1) AS INTEGER) END"
 )
 CAST_COUNTS_SQL = (

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from textpulse.models import evaluation as ev
 from textpulse.models import features as fx
 from textpulse.models import search
+from textpulse.models.coverage import known_tokens, vocabulary_coverage
+from textpulse.operators.capture import first_captured
+from textpulse.plans.capture_jobs import FIRST_CAPTURED_SQL
 from textpulse.sources.tables import read_table
 from textpulse.workspace import new_run_dir, shared_root
 
@@ -236,6 +239,12 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.calibration(predict_sentiment(spark, data_dir), "label", "probability")
 
 
+def model_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much of the captured posts' wording the model has learned from its training rows."""
+    train = fx.with_split(fx.complete_rows(_posts(spark, data_dir))).where(F.col("split") == "train")
+    return vocabulary_coverage(first_captured(read_table(spark, data_dir, "statuses")), known_tokens(train))
+
+
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None):
     """The model saved at ``model_path``, or else the winner of this data folder's search."""
     return search.load_model(model_path or model_search_run(spark, data_dir).model)
@@ -260,3 +269,13 @@ INDEX_LABELS_SQL = (
     "FROM (SELECT DISTINCT CAST(target AS VARCHAR) AS t FROM c)) "
     "SELECT tweet_id, target, label FROM c JOIN v ON v.t = CAST(c.target AS VARCHAR)"
 )
+_WORDS = "string_split(regexp_replace(lower({t}), '[ \\t\\n\\x0B\\f\\r]', ' ', 'g'), ' ')"
+MODEL_VOCABULARY_COVERAGE_SQL = (
+    f"WITH train AS (SELECT row_number() OVER () AS n, text FROM ({_COMPLETE}) WHERE {_BUCKET} < 7000), "
+    f"known AS (SELECT token FROM (SELECT DISTINCT n, unnest({_WORDS.format(t='text')}) AS token FROM train) GROUP BY token HAVING count(*) >= 5), "
+    f"p AS (SELECT tweet_id, CAST(timezone('UTC', date) AS DATE) AS day, tweet FROM ({FIRST_CAPTURED_SQL})), "
+    f"w AS (SELECT tweet_id, unnest({_WORDS.format(t='tweet')}) AS word FROM p), "
+    "c AS (SELECT tweet_id, count(*) AS tokens, count(*) FILTER (WHERE word IN (SELECT token FROM known)) AS known FROM w WHERE word <> '' GROUP BY tweet_id) "
+    "SELECT day, count(*) AS posts, CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens, CAST(coalesce(sum(known), 0) AS BIGINT) AS known_tokens, "
+    "count(*) FILTER (WHERE coalesce(known, 0) = 0) AS blind_posts FROM p LEFT JOIN c USING (tweet_id) GROUP BY day"
+)

@@ -10,6 +10,8 @@ parser decides on form and types. All of it is native and works on batch and str
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason", "line")
 
 
-def accepted_statuses(parsed: DataFrame) -> DataFrame:
-    """Valid lines as statuses with a UTC ``created_at`` and the line id as arrival key."""
+def accepted_statuses(parsed: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Valid lines as statuses with a UTC ``created_at`` and the line id as arrival key (or the columns of ``keep``)."""
     s = "status"
     return parsed.where(F.col("reason").isNull()).select(
         F.col(f"{s}.id").alias("id"),
@@ -58,5 +60,5 @@ def accepted_statuses(parsed: DataFrame) -> DataFrame:
         feed_time(F.col(f"{s}.created_at")).alias("created_at"),
         F.col(f"{s}.source").alias("source"),
         F.col(f"{s}.lang").alias("lang"),
-        F.col("line_id"),
+        *keep,
     )

@@ -26,9 +26,12 @@ from textpulse.sources.capture_file import CSV_READ_OPTIONS
 from textpulse.sources.schemas import COUNTRY_CODE, FEED_LINE, PROVINCE_REPORT, STATE_CODE, SUMMARY_PAYLOAD, TIMELINE_POINT, TRAINING_POST
 from textpulse.sources.tables import FILES_PER_TRIGGER
 
-# Keys of a summary response and of each country entry, as the service names them.
+# Keys of a summary response and of each country entry, as the service names them. The landing job
+# may have added the number and time of the request.
 SUMMARY_RESPONSE = T.StructType(
     [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("fetched_at", T.StringType()),
         T.StructField("Date", T.StringType()),
         T.StructField(
             "Global",
@@ -79,32 +82,34 @@ def summary_columns(response: Column) -> list[Column]:
             c["Date"].alias("date"),
         ),
     )
-    return [iso_utc_time(response["Date"]).alias("fetched_at"), world.alias("global"), countries.alias("countries")]
+    return [iso_utc_time(F.coalesce(response["fetched_at"], response["Date"])).alias("fetched_at"), world.alias("global"), countries.alias("countries")]
 
 
 def read_summary_responses(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Landed summary responses as ``summary_payloads`` rows.
 
-    ``payload_id`` is a 64-bit hash of the file path and the response time, so it is stable
-    across re-reads of the same landing folder without any coordination between tasks.
+    ``payload_id`` and ``fetched_at`` are those kept with the document. Without them, the id is a 64-bit
+    hash of the file path and the response time, stable across re-reads of the same landing folder, and
+    the response time is the time of the fetch.
     """
     raw = spark.read.schema(SUMMARY_RESPONSE).option("multiLine", multi_line).option("mode", "PERMISSIVE").json(path)
     with_file = raw.select(F.struct(*[F.col(f.name) for f in SUMMARY_RESPONSE.fields]).alias("r"), F.col("_metadata.file_path").alias("file"))
-    rows = with_file.select(F.xxhash64("file", F.col("r.Date")).alias("payload_id"), *summary_columns(F.col("r")))
+    rows = with_file.select(F.coalesce("r.payload_id", F.xxhash64("file", "r.Date")).alias("payload_id"), *summary_columns(F.col("r")))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_PAYLOAD.fields])
 
 
 TIMELINE_RESPONSE = (
     "data ARRAY<STRUCT<countrycode: STRING, area: STRING, date: STRING, cases: STRING, deaths: STRING, recovered: STRING>>"
 )
-PROVINCE_RECORD = "Country STRING, Province STRING, Confirmed BIGINT, Status STRING, Date STRING"
+PROVINCE_RECORD = "report_id BIGINT, Country STRING, Province STRING, Confirmed BIGINT, Status STRING, Date STRING"
 
 
-def _identified(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """``rows`` (file path, then the table's columns after its id) with a stable 64-bit id of file and content."""
+def _identified(rows: DataFrame, schema: T.StructType, given: str | None = None) -> DataFrame:
+    """``rows`` (file path, then the table's columns after its id) with the id of column ``given`` or else a stable hash of file and content."""
     key, *rest = schema.fields
-    named = rows.toDF("file", *[f.name for f in rest])
-    return named.select(F.xxhash64("*").alias(key.name), *[f.name for f in rest])
+    content = [c for c in rows.columns if c != given]
+    own = F.xxhash64(*content)
+    return rows.select(F.coalesce(given, own) if given else own, *content[1:]).toDF(key.name, *[f.name for f in rest])
 
 
 def read_timeline_responses(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -114,9 +119,12 @@ def read_timeline_responses(spark: SparkSession, path: str, multi_line: bool = T
 
 
 def read_province_reports(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Landed arrays of province records as ``province_reports`` rows; equal records of a file share an id."""
+    """Landed arrays of province records as ``province_reports`` rows.
+
+    A record keeps the ``report_id`` it carries; equal records of a file that carry none share an id.
+    """
     raw = spark.read.schema(PROVINCE_RECORD).option("multiLine", multi_line).json(path)
-    return _identified(raw.select(F.col("_metadata.file_path"), "*"), PROVINCE_REPORT)
+    return _identified(raw.select(F.col("_metadata.file_path"), "*"), PROVINCE_REPORT, "report_id")
 
 
 def _feed_lines(text: DataFrame) -> DataFrame:
@@ -126,14 +134,14 @@ def _feed_lines(text: DataFrame) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Landed feed files as ``feed_lines`` rows. Equal lines of a file share an id, so ids don't depend on how it is read."""
-    return _feed_lines(spark.read.option("lineSep", "\n").text(path))
+    """Landed feed files as ``feed_lines`` rows. LF, CR and CRLF end a line; equal lines of a file share an id, so ids don't depend on how it is read."""
+    return _feed_lines(spark.read.text(path))
 
 
 def stream_feed_files(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """``read_feed_files`` as a stream: every file that lands in the folder is taken once."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _feed_lines(reader.option("lineSep", "\n").text(path))
+    return _feed_lines(reader.text(path))
 
 
 def read_code_csv(spark: SparkSession, path: str, kind: str = "country") -> DataFrame:

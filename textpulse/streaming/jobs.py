@@ -19,15 +19,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.functions import text as tx
 from textpulse.models.features import probability_of_positive
-from textpulse.operators.capture import accepted_records, annotate, capture_records
-from textpulse.sources.capture_file import stream_csv_writer
-from textpulse.sources.feed import accepted_statuses, parse_feed_lines, rejected_lines
+from textpulse.operators.capture import accepted_records, annotate, capture_records, first_captured
+from textpulse.sources.capture_file import read_capture_csv, stream_csv_writer, write_capture_csv
+from textpulse.sources.feed import CORRUPT, INVALID, accepted_statuses, parse_feed_lines, rejected_lines
+from textpulse.sources.schemas import CAPTURE_RECORD, QUARANTINE_RECORD
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -158,6 +159,65 @@ def start_quarantine(lines: DataFrame, quarantine_dir: str, checkpoint_dir: str,
     )
 
 
+FILE_COUNTS = "file_name STRING, lines BIGINT, corrupt BIGINT, invalid BIGINT"
+DELIVERIES = "file_name STRING, tweet_id BIGINT"
+
+
+def start_recorded_capture(
+    lines: DataFrame,
+    run_dir: str,
+    keywords: Sequence[str] = tx.DEFAULT_KEYWORDS,
+    link_prefix: str = tx.LINK_PREFIX,
+    trigger: dict = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Capture from landed feed files and keep account of every file.
+
+    Each batch is parsed once and leaves four parts in ``run_dir``, each in a folder of the batch's own, so
+    that a replayed batch replaces what it had written: ``capture`` (CSV, ids captured by no earlier batch),
+    ``quarantine`` (rejected lines), ``files`` (lines by outcome) and ``deliveries`` (accepted ids by file).
+    The ids seen so far are those files, not state of the stream. ``feed_ledger`` adds the account up.
+    """
+    spark = lines.sparkSession
+    for name, schema in (("quarantine", QUARANTINE_RECORD), ("files", FILE_COUNTS), ("deliveries", DELIVERIES)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{run_dir}/{name}/batch_id=-1")
+    write_capture_csv(spark.createDataFrame([], CAPTURE_RECORD), f"{run_dir}/capture/batch_id=-1", "ignore")
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        put = lambda rows, name: rows.write.mode("overwrite").parquet(f"{run_dir}/{name}/batch_id={batch_id}")
+        # ids of one file's rows rise in the order of its lines
+        parsed = parse_feed_lines(batch.withColumn("place", F.monotonically_increasing_id())).persist()
+        try:
+            outcomes = [F.count_if(F.col("reason") == r).alias(r) for r in (CORRUPT, INVALID)]
+            put(parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), *outcomes), "files")
+            put(rejected_lines(parsed), "quarantine")
+            statuses = accepted_statuses(parsed, keep=("file_name", "place")).withColumn("delivery", F.struct("file_name", "place"))
+            put(accepted_records(statuses, keywords, link_prefix, keep=("file_name",)).select("file_name", "tweet_id").distinct(), "deliveries")
+            earlier = batch.sparkSession.read.parquet(f"{run_dir}/deliveries").where(F.col("batch_id") < batch_id).select("tweet_id")
+            posts = first_captured(statuses, keywords, link_prefix, received="delivery").join(earlier, "tweet_id", "left_anti")
+            write_capture_csv(posts.select(CAPTURE_RECORD.names), f"{run_dir}/capture/batch_id={batch_id}", "overwrite")
+        finally:
+            parsed.unpersist()
+
+    return lines.writeStream.foreachBatch(record).option("checkpointLocation", f"{run_dir}/checkpoint").trigger(**trigger).start()
+
+
+def read_recorded_capture(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The posts captured by ``start_recorded_capture``."""
+    return read_capture_csv(spark, f"{run_dir}/capture", CAPTURE_RECORD).select(CAPTURE_RECORD.names)
+
+
+def feed_ledger(spark: SparkSession, run_dir: str) -> DataFrame:
+    """(file_name, lines, corrupt, invalid, captured) per file taken so far.
+
+    An id counts as captured in the first file by name that has it accepted, whichever run took that file, so
+    the ledger doesn't depend on how files were spread over runs.
+    """
+    files = spark.read.parquet(f"{run_dir}/files").groupBy("file_name").agg(*[F.sum(c).alias(c) for c in ("lines", CORRUPT, INVALID)])
+    first = spark.read.parquet(f"{run_dir}/deliveries").groupBy("tweet_id").agg(F.min("file_name").alias("file_name"))
+    captured = first.groupBy("file_name").agg(F.count(F.lit(1)).alias("captured"))
+    return files.join(captured, "file_name", "left").na.fill(0, ["captured"])
+
+
 def start_keyword_counts(
     statuses: DataFrame,
     table_dir: str,
