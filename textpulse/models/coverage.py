@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.functions.casts import utc_day
 from textpulse.models import features as fx
+from textpulse.models.search import score
 
 
 def known_tokens(train: DataFrame, min_rows: int = fx.MIN_DOC_FREQ) -> DataFrame:
     """(token): tokens in at least ``min_rows`` rows of ``train``; the model gives rarer ones no weight."""
-    tokens = fx.tokenizer().transform(train.select("text")).select(F.explode(F.array_distinct("words")).alias("token"))
-    return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_rows).select("token")
+    return _token_rows(train.select("text"), min_rows).select("token")
+
+
+def _token_rows(train: DataFrame, min_rows: int, *more: Column) -> DataFrame:
+    tokens = fx.tokenizer().transform(train).select("*", F.explode(F.array_distinct("words")).alias("token"))
+    return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("rows"), *more).where(F.col("rows") >= min_rows)
+
+
+def word_effects(model: PipelineModel, train: DataFrame, min_rows: int = fx.MIN_DOC_FREQ) -> DataFrame:
+    """(word, train_rows, positive_rows, probability) of each word the model has learned.
+
+    ``probability`` is that of a positive post for a text of this word alone.
+    """
+    words = _token_rows(train.select("text", "label"), min_rows, F.count_if(F.col("label") == 1.0).alias("positive_rows")).where("token <> ''")
+    scored = score(model, words.select("rows", "positive_rows", F.col("token").alias("text")))
+    return scored.select(F.col("text").alias("word"), F.col("rows").alias("train_rows"), "positive_rows", F.col("probability_1").alias("probability"))
 
 
 def vocabulary_coverage(posts: DataFrame, known: DataFrame) -> DataFrame:

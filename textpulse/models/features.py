@@ -22,6 +22,7 @@ SPLIT_SEED = 2000
 SPLIT_WEIGHTS = (0.70, 0.01, 0.29)
 SPLIT_NAMES = ("train", "validation", "test")
 SPLIT_BUCKETS = 10_000
+TRAIN_BUCKETS = round(SPLIT_WEIGHTS[0] * SPLIT_BUCKETS)
 
 FOLD_SALT = "fold"
 NUM_FOLDS = 3
@@ -38,9 +39,14 @@ def _hash_bucket(key: Column, salt: str, buckets: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets
 
 
+def split_number(id_col: str = "tweet_id", seed: int = SPLIT_SEED) -> Column:
+    """The id's place among the split's buckets; the lowest ``TRAIN_BUCKETS`` are train rows."""
+    return _hash_bucket(F.col(id_col), str(seed), SPLIT_BUCKETS)
+
+
 def split_column(id_col: str = "tweet_id", seed: int = SPLIT_SEED, weights=SPLIT_WEIGHTS) -> Column:
     """'train' / 'validation' / 'test' from a seeded md5 bucket of the id."""
-    b = _hash_bucket(F.col(id_col), str(seed), SPLIT_BUCKETS)
+    b = split_number(id_col, seed)
     cut_train = round(weights[0] * SPLIT_BUCKETS)
     cut_val = cut_train + round(weights[1] * SPLIT_BUCKETS)
     return (

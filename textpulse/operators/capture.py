@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
@@ -212,3 +212,34 @@ def capture_sources(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KE
         F.max("n").alias("top_author_posts"),
     )
     return per_source.withColumn("top_author_share", F.col("top_author_posts") / F.col("posts"))
+
+
+# Seconds that the capture waits after a fault before it connects again.
+RECONNECT_SECONDS = 1001
+
+
+def capture_sessions(statuses: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS, wait: int = RECONNECT_SECONDS) -> DataFrame:
+    """(started, ended, pause_seconds, arrivals, captured): stretches of arrivals less than ``wait`` seconds apart.
+
+    ``captured`` counts the posts whose first received accepted copy arrived in the session. Arrivals are first
+    summed per slot of ``wait`` seconds, within which no session can end, so the one window over all of
+    time sorts a row for each slot instead of each arrival.
+    """
+    slot = lambda c: F.floor(F.unix_micros(c) / (wait * 1_000_000))
+    arrivals = statuses.groupBy(slot("received_at").alias("slot")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count(F.lit(1)).alias("arrivals"))
+    posts = first_captured(statuses, keywords, keep=("received_at",)).groupBy(slot("received_at").alias("slot")).agg(F.count(F.lit(1)).alias("captured"))
+    in_time = Window.orderBy("slot")
+    slots = arrivals.join(posts, "slot", "left").withColumn("pause", F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time)))
+    begins = F.col("pause").isNull() | (F.col("pause") >= wait * 1_000_000)
+    numbered = slots.withColumn("session", F.count_if(begins).over(in_time))
+    return numbered.groupBy("session").agg(
+        F.min("first").alias("started"), F.max("last").alias("ended"), F.floor(F.min_by("pause", "slot") / 1_000_000).alias("pause_seconds"),
+        F.sum("arrivals").alias("arrivals"), F.coalesce(F.sum("captured"), F.lit(0)).alias("captured")).drop("session")
+
+
+def first_unspammed(statuses: DataFrame) -> DataFrame:
+    """(tweet_id, tweet) of English posts that aren't spam, with or without a keyword, in the first received such copy."""
+    kept = kept_value(tx.decoded_text(tx.full_text()), lambda t: t.isNotNull() & ~tx.is_spam(t))
+    rows = statuses.where(F.col("lang") == ENGLISH).select(F.col("id").alias("tweet_id"), "received_at", F.explode(kept).alias("tweet"))
+    return _first_per_id(rows, "received_at").select("tweet_id", "tweet")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.casts import count_is_rejected, count_to_int, iso_utc_time, utc_day
+from textpulse.functions.text import ascii_lower
 from textpulse.operators.joins import join_code_table
 
 YEAR_TEXT = "2020"
@@ -220,3 +221,32 @@ def lagged_correlation(cases: DataFrame, posts: DataFrame, longest: int = LONGES
     found = pairs.groupBy("lag").agg(
         F.count(F.lit(1)).alias("days"), *[F.when(varies("cases") & varies(c), bounded(c)).alias(f"{c}_corr") for c in ("posts", "mood")])
     return lags.join(found, "lag", "left").na.fill(0, ["days"])
+
+
+# ---- what the maps leave out ------------------------------------------------------------
+
+def name_gaps(reported: DataFrame, coded: DataFrame) -> DataFrame:
+    """(place, missing, value, lookalike) of names that only one side has.
+
+    ``reported`` has ``place`` and ``value``, ``coded`` has ``place``. ``missing`` names the side without the
+    place, ``value`` is its highest reported count, and ``lookalike`` the smallest name of the other side that
+    differs only in outer spaces and the case of ASCII letters.
+    """
+    counts = reported.groupBy("place").agg(F.max("value").alias("value")).withColumn("reported", F.lit(True))
+    names = coded.select("place").distinct().withColumn("coded", F.lit(True))
+    both = counts.alias("r").join(names.alias("c"), F.col("r.place").eqNullSafe(F.col("c.place")), "full")
+    sides = both.select(F.coalesce("r.place", "c.place").alias("place"), "value", "reported", "coded")
+    missing = F.when(F.col("coded").isNull(), "code").when(F.col("reported").isNull(), "report")
+    key = ascii_lower(F.btrim("place", F.lit(" ")))
+    found = F.explode(F.array_compact(F.array(F.when(F.col("coded"), "code"), F.when(F.col("reported"), "report"))))
+    alike = sides.select(key.alias("key"), found.alias("missing"), "place").groupBy("key", "missing").agg(F.min("place").alias("lookalike"))
+    gaps = sides.withColumns({"missing": missing, "key": key}).where("missing is not null")
+    return gaps.join(alike, ["key", "missing"], "left").select("place", "missing", "value", "lookalike")
+
+
+def map_gaps(payloads: DataFrame, reports: DataFrame, country_codes: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """(chart, place, missing, value, lookalike): places that the world map or the state map can't show."""
+    entries = year_entries(country_entries(newest_payload(payloads))).select(F.col("country").alias("place"), F.col("total_confirmed").alias("value"))
+    provinces = latest_per_province(reports).select(F.col("province").alias("place"), F.col("confirmed").alias("value"))
+    world = name_gaps(entries, country_codes.select(F.col("country").alias("place"))).select(F.lit("world").alias("chart"), "*")
+    return world.unionAll(name_gaps(provinces, state_codes.select(F.col("state").alias("place"))).select(F.lit("states"), "*"))

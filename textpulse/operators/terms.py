@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
@@ -173,3 +173,31 @@ def sentiment_word_clouds(scored: DataFrame, k: int = WORD_CLOUD_SIZE) -> DataFr
     cloud = Window.partitionBy("sentiment")
     top = long.withColumn("place", F.row_number().over(cloud.orderBy(F.desc("count"), "term"))).where(F.col("place") <= k)
     return top.select("sentiment", "term", "count", (F.col("count") / F.max("count").over(cloud)).alias("weight"), "total")
+
+
+SUGGESTED_KEYWORDS = 50
+
+
+def keyword_suggestions(posts: DataFrame, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS, k: int = SUGGESTED_KEYWORDS) -> DataFrame:
+    """(rank, term, on_topic, missed, score): terms typical of posts with a keyword that other posts have too.
+
+    ``posts`` has ``tweet``, one row per post. ``on_topic`` and ``missed`` count the posts with the term that a
+    keyword matches and those that none matches. ``score`` is the log-likelihood ratio of the two by two table
+    of term and topic; only terms that are more frequent on the topic and occur off it are ranked.
+    """
+    marked = clean_posts(posts.select("tweet", tx.any_keyword("tweet", keywords).alias("topic")))
+    all_on, everything = (int(x or 0) for x in marked.agg(F.count_if("topic"), F.count(F.lit(1))).first())
+    each = marked.select("topic", F.explode(F.array_distinct(tx.words("cleaned"))).alias("term")).where(tx.is_term("term"))
+    counts = each.groupBy("term").agg(F.count_if("topic").alias("on_topic"), F.count_if(~F.col("topic")).alias("missed"))
+    on, off = F.col("on_topic"), F.col("missed")
+    exact = lambda c: c.cast("decimal(19,0)")
+    typical = counts.where((off > 0) & (exact(on) * everything > exact(on + off) * all_on))
+
+    def cell(seen: Column, row: Column, column: int) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * F.lit(float(everything)) / (row * F.lit(float(column))))).otherwise(0.0)
+
+    present, absent = on + off, F.lit(everything) - on - off
+    score = 2 * (cell(on, present, all_on) + cell(off, present, everything - all_on)
+                 + cell(F.lit(all_on) - on, absent, all_on) + cell(F.lit(everything - all_on) - off, absent, everything - all_on))
+    best = typical.withColumn("score", score).orderBy(F.desc("score"), "term").limit(k)
+    return best.select(F.row_number().over(Window.orderBy(F.desc("score"), "term")).alias("rank"), "term", "on_topic", "missed", "score")

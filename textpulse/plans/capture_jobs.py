@@ -84,6 +84,16 @@ def trending_terms(spark: SparkSession, data_dir: str, keywords: Sequence[str] =
     return terms.trending_terms(cap.first_captured(_statuses(spark, data_dir), keywords))
 
 
+def capture_sessions(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    """When the capture was up: each stretch of unbroken arrivals and the pause before it."""
+    return cap.capture_sessions(_statuses(spark, data_dir), keywords)
+
+
+def keyword_suggestions(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
+    """The 50 terms most typical of posts on the topic that the tracked keywords would find more posts with."""
+    return terms.keyword_suggestions(cap.first_unspammed(_statuses(spark, data_dir)), keywords)
+
+
 def capture_sources(spark: SparkSession, data_dir: str, keywords: Sequence[str] = tx.DEFAULT_KEYWORDS) -> DataFrame:
     return cap.capture_sources(_statuses(spark, data_dir), keywords)
 

@@ -78,6 +78,11 @@ def state_case_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.state_case_map(_t(spark, data_dir, "province_reports"), _t(spark, data_dir, "state_codes"))
 
 
+def map_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places with counts but no code, and coded places without a count, on both maps."""
+    return cases.map_gaps(*[_t(spark, data_dir, name) for name in ("summary_payloads", "province_reports", "country_codes", "state_codes")])
+
+
 def case_dashboard(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Every point of the dashboard's charts, from the service's responses and the code tables of ``data_dir``.
 

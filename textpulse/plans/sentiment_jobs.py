@@ -9,6 +9,7 @@ scores. Reporting and scoring jobs read those saved outputs instead of retrainin
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from textpulse.models import evaluation as ev
 from textpulse.models import features as fx
 from textpulse.models import search
-from textpulse.models.coverage import known_tokens, vocabulary_coverage
+from textpulse.models.coverage import known_tokens, vocabulary_coverage, word_effects
+from textpulse.models.daily import add_posts, read_days
+from textpulse.models.label_check import check_labels
 from textpulse.operators.capture import first_captured
 from textpulse.plans.capture_jobs import FIRST_CAPTURED_SQL
+from textpulse.sources.landed import read_labelled_csv
 from textpulse.sources.tables import read_table
 from textpulse.workspace import new_run_dir, shared_root
 
@@ -250,6 +254,59 @@ def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = Non
     return search.load_model(model_path or model_search_run(spark, data_dir).model)
 
 
+def labelled_file_check(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Findings in the labelled CSV file ``feed_dir`` (by default ``labelled`` in the data folder)."""
+    return check_labels(read_labelled_csv(spark, feed_dir or f"{data_dir}/labelled"))
+
+
+def model_word_effects(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every word the saved model has learned: its use in the training rows and the sentiment read from it."""
+    return word_effects(saved_model(spark, data_dir, model_path), _labelled(spark, data_dir).where(F.col("split") == "train"))
+
+
+# Parts of the train rows on which the winner is fitted, in eighths.
+CURVE_EIGHTHS = (1, 2, 4, 8)
+
+
+def training_size_curve(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """(eighths, train_rows, train_auc, test_auc): the winning candidate fitted on growing parts of the train rows.
+
+    The winner comes from the search saved in ``run_dir``, or else from this data folder's. The parts are
+    nested and cut by a hash of the post id; a part without rows of both labels has no AUC.
+    """
+    search_run = SearchRun(run_dir) if run_dir else model_search_run(spark, data_dir)
+    best = search.candidate(spark.read.parquet(search_run.leaderboard).where(F.col("rank") == 1).first()["candidate"])
+    rows = _labelled(spark, data_dir).withColumn("number", fx.split_number()).persist()
+    points = []
+    try:
+        for eighths in CURVE_EIGHTHS:
+            part = rows.where((F.col("split") == "train") & (F.col("number") * 8 < fx.TRAIN_BUCKETS * eighths))
+            n, low, high = part.agg(F.count(F.lit(1)), F.min("label"), F.max("label")).first()
+            aucs = [None, None]
+            if n and low != high:
+                model = search.refit(part, best)
+                aucs = [ev.roc_auc(search.score(model, side), "label", "probability_1").first()["auc"] for side in (part, rows.where(F.col("split") == "test"))]
+            points.append((eighths, n, *aucs))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(points, "eighths INT, train_rows BIGINT, train_auc DOUBLE, test_auc DOUBLE")
+
+
+# Times at which the daily table was brought up to date.
+REFRESH_CUTS = ("2020-04-01T00:00:00Z", "2020-05-01T00:00:00Z", "2020-06-01T00:00:00Z")
+
+
+def daily_sentiment_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None, model_path: str | None = None, cuts: Sequence[str] = REFRESH_CUTS) -> DataFrame:
+    """The daily sentiment table after a run at each of ``cuts`` and one at the end, each on what was received since the last."""
+    model, folder = saved_model(spark, data_dir, model_path), run_dir or new_run_dir(spark, "daily_sentiment_refresh")
+    received, statuses = F.col("received_at"), read_table(spark, data_dir, "statuses")
+    times = [F.to_timestamp(F.lit(c)) for c in cuts]
+    for run, (since, until) in enumerate(zip([None, *times], [*times, None]), 1):
+        since_then = statuses if since is None else statuses.where(received >= since)
+        add_posts(first_captured(since_then if until is None else since_then.where(received < until)), model, folder, run)
+    return read_days(spark, folder)
+
+
 # ---- the same results in SQL ------------------------------------------------------------
 
 _COMPLETE = "SELECT tweet_id, text, target FROM training_posts WHERE text IS NOT NULL AND target IS NOT NULL"
