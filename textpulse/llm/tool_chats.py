@@ -27,6 +27,15 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _no_number(text: str):
+    raise ValueError(f"{text} is not JSON")
+
+
+def _has_type(value, kind: str) -> bool:
+    """A kind that JSON schemas don't know fits nothing; true and false aren't numbers."""
+    return isinstance(value, TYPES.get(kind, ())) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
 def _refers(value) -> bool:
     return isinstance(value, dict) and set(value) == {"$result"}
 
@@ -39,12 +48,13 @@ def schema_error(value, schema: dict, at: str = "arguments") -> str | None:
     """
     if _refers(value):
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_has_type(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not an allowed value"
-    if kind in ("integer", "number") and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
+    if _has_type(value, "number") and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         return f"{at}: out of range"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -69,13 +79,20 @@ def references(value) -> list[str]:
 
 
 def check_call(name: str | None, arguments: str | None, tools: dict[str, dict]) -> tuple[str | None, list[str], str | None]:
-    """Canonical arguments of a call, the calls it refers to, and what is wrong with it."""
+    """Canonical arguments of a call, the calls it refers to, and what is wrong with it.
+
+    Arguments with NaN, half a character or thousands of nested values can't be written as JSON that others read.
+    """
     try:
-        value = json.loads(arguments or "{}")
+        value = json.loads(arguments or "{}", parse_constant=_no_number)
+        text = canonical(value)
+        text.encode()
+        error = schema_error(value, tools[name]) if name in tools else "unknown tool"
+        return text, references(value), error
     except ValueError:
         return None, [], "arguments: not JSON"
-    error = schema_error(value, tools[name]) if name in tools else "unknown tool"
-    return canonical(value), references(value), error
+    except RecursionError:
+        return None, [], "arguments: nested too deeply"
 
 
 def _ordered(calls: DataFrame) -> DataFrame:
@@ -109,10 +126,11 @@ def format_tool_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     ``messages``: ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (JSON list of id, name and
     arguments) and, for results, ``tool_call_id``. ``tools`` maps names to JSON schemas.
 
-    Returns ``conv_id``, ``turn``, ``depth``, ``nth``, ``part`` (the order within a conversation), ``role``,
-    ``call_id``, ``problem`` and ``line``. Problems: an invalid call, calls that are not JSON (one row with their text), a ``repeated id``, a call without
+    Returns ``conv_id``, ``turn``, ``depth``, ``nth``, ``part``, ``role``, ``call_id``, ``problem`` and ``line``.
+    The order within a conversation is by ``turn``, ``depth``, ``nth``, ``call_id`` and ``part``. Problems: an invalid call, calls that are not JSON (one row with their text), a ``repeated id``, a call without
     a result (``unanswered``), a result without a call (``orphan``) and ``cyclic`` references; no message
-    is dropped. NULL texts are written as empty, NULL ids match nothing, repeated rows are kept.
+    is dropped. NULL texts are written as empty, NULL ids match nothing, repeated rows are kept,
+    other columns are ignored.
     """
     said = messages.select("conv_id", F.coalesce("turn", F.lit(0)).cast("long").alias("turn"), "role", F.coalesce("text", F.lit("")).alias("text"), "tool_calls", "tool_call_id")
 
@@ -145,8 +163,10 @@ def format_tool_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     @pandas_udf("string")
     def line(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for parts, roles, ids, names, bodies in batches:
+            # a call's arguments are canonical JSON already
             yield pd.Series([
-                canonical({"role": role, "tool_call": {"id": i, "name": name, "arguments": json.loads(body) if body else None}} if part == 1 else {"role": role, "content": body} | ({"tool_call_id": i} if part == 2 else {}))
+                f'{{"role":{canonical(role)},"tool_call":{{"arguments":{body or "null"},"id":{canonical(i)},"name":{canonical(name)}}}}}' if part == 1
+                else canonical({"role": role, "content": body} | ({"tool_call_id": i} if part == 2 else {}))
                 for part, role, i, name, body in zip(parts, roles, ids, names, bodies)
             ], dtype="object")
 
