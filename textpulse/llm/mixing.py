@@ -6,7 +6,8 @@ sources the same. The budget is the smallest that reads every document at least
 
 Each source's documents lie in blocks. A pass reads all blocks in an order of its own, and the
 last pass stops at the block where the source's budget ends, so sources meet their weights to
-within half a block. Everything is expressed in DataFrame functions.
+within half a block. Within its block's stretch of the stream each document has a place of its own,
+so sources alternate finely however large the blocks are. Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -84,9 +85,14 @@ def mix_sources(docs: DataFrame, most_repeats: float | None = MOST_REPEATS, entr
     order = Window.partitionBy("name", "mix_pass").orderBy(F.xxhash64("name", "block", "mix_pass", F.lit(seed)), "block").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("tokens").over(order), F.lit(0)) + F.col("mix_pass") * F.col("whole")
     budget = F.col("repeats") * F.col("whole")
+    # where the block's stretch of the stream begins and how long it is; sources without words lie anywhere
+    start = F.col("before") / F.greatest(budget, F.lit(1.0))
+    length = F.when(F.col("whole") > 0, F.least("tokens", budget - F.col("before")) / budget).otherwise(1.0)
     plan = (
         passes.join(sizes, "name").withColumn("before", before)
         .where((F.col("mix_pass") == 0) | (F.col("before") + F.col("tokens") / 2 <= budget))
-        .groupBy("name", "block").agg(F.collect_list(F.struct("mix_pass", (F.col("before") / F.greatest(budget, F.lit(1.0))).alias("mix_position"))).alias("turns"))
+        .groupBy("name", "block").agg(F.collect_list(F.struct("mix_pass", start.alias("start"), length.alias("length"))).alias("turns"))
     )
-    return docs.select(row.alias("row"), name.alias("name"), block.alias("block")).join(plan, ["name", "block"]).select("row", F.explode("turns").alias("turn")).select("row.*", "turn.*")
+    placed = docs.select(row.alias("row"), name.alias("name"), block.alias("block")).join(plan, ["name", "block"]).select("row", F.explode("turns").alias("turn"))
+    own = F.pmod(F.xxhash64("row.doc_id", "turn.mix_pass", F.lit(seed)), F.lit(2**30)) / 2**30
+    return placed.select("row.*", "turn.mix_pass", (F.col("turn.start") + own * F.col("turn.length")).alias("mix_position"))
