@@ -31,8 +31,9 @@ VOCABULARY, LEAST_DOCUMENTS = 20_000, 4
 # Empty texts added to the sample as clean ones, so that a text without words scores low.
 EMPTY = 50
 ROUNDS, LEAST_STEPS, BATCH, RATE = 4, 30, 256, 0.01
-# Distinct words a worker keeps prepared, and words scored at once.
-PREPARED, AT_ONCE = 60_000, 24_000
+# Distinct words a worker keeps prepared, and words scored at once: a whole number of strides and the rest
+# of a window, so that the parts of a very long text have the windows that it has as a whole.
+PREPARED, AT_ONCE = 60_000, 1000 * STRIDE + WINDOW - STRIDE
 
 
 def triples(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
