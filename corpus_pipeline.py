@@ -28,14 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def with_copy_id(docs: DataFrame) -> DataFrame:
-    """Adds ``copy_id``: the document's id, but a high one of its own for each further text under the same id."""
+    """``row`` (all columns), ``text`` and ``copy_id``: the document's id, but a high one of its own for each further text under the same id."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
     text_hash = F.xxhash64("text")
-    shared = saved(docs.groupBy("doc_id").agg(F.min(text_hash).alias("first"), F.max(text_hash).alias("last")).where("first <> last").select("doc_id", "first"), "pipeline")
+    shared = saved(rows.groupBy("doc_id").agg(F.min(text_hash).alias("first"), F.max(text_hash).alias("last")).where("first <> last").select("doc_id", "first"), "pipeline")
     own = F.col("doc_id").cast("long")
     if shared.isEmpty():
-        return docs.withColumn("copy_id", own)
+        return rows.select("row", "text", own.alias("copy_id"))
     further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(2**62))
-    return docs.join(shared, "doc_id", "left").withColumn("copy_id", F.when(F.col("first") != text_hash, further).otherwise(own)).select(*docs.columns, "copy_id")
+    return rows.join(shared, "doc_id", "left").select("row", "text", F.when(F.col("first") != text_hash, further).otherwise(own).alias("copy_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     kept = named.join(groups.where("not kept").select("copy_id").distinct(), "copy_id", "left_anti")
     repeated = groups.where("kept and copy_id is not null").groupBy("copy_id").count().where("count > 1").select("copy_id")
     if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "copy_id", "left_semi").dropDuplicates(["copy_id"]).select(docs.columns)
-    return kept.join(repeated, "copy_id", "left_anti").select(docs.columns).unionAll(once)
+        return kept.select("row.*")
+    once = kept.join(repeated, "copy_id", "left_semi").dropDuplicates(["copy_id"])
+    return kept.join(repeated, "copy_id", "left_anti").unionByName(once).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
