@@ -8,8 +8,10 @@ has room. Only lengths matter to the rule, so token ids stay out of the packing.
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,34 +27,54 @@ CAPACITY, END = 2048, 0
 # Pieces packed together; each such part wastes less than about one sequence.
 PART_PIECES = 200_000
 # Distinct words a worker remembers before it starts afresh, and characters it splits at once.
-REMEMBERED, CHUNK = 400_000, 1_000_000
+REMEMBERED, CHUNK = 600_000, 1_000_000
+# Letters, and perhaps marks after them.
+PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?#*&]*)")
 
 
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers; agrees with encoding each whole text.
 
-    A tokenizer that drops spaces and never merges across them encodes each distinct word once.
+    A tokenizer that drops spaces and never merges across them encodes each distinct word once. If it
+    also marks the tokens that end a word, new words are encoded as one text and told apart by the marks.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker for each core
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer, self.known = Tokenizer.from_str(definition), {"": b""}
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, first, second = self._encode(["a  b ", "a", "b"])
-        self.by_word = whole == first + second
+        whole, *alone = self._encode(["a\n b.. ", "a", "b", ".."])
+        self.by_word = whole == b"".join(alone)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        last = {i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)}
+        self.closes = np.isin(np.arange(max(last, default=0) + 1), list(last))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are letters only or marks only."""
+        ids = self._encode([" ".join(words)])[0]
+        tokens = np.frombuffer(ids, "<u4")
+        ends = [0, *(4 * (np.flatnonzero(self.closes[np.minimum(tokens, len(self.closes) - 1)]) + 1)).tolist()]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])] if len(ends) == len(words) + 1 else self._encode(words)
+
+    def _learn(self, words: set[str]) -> None:
+        split = {w: m.groups() for w in words if (m := PLAIN.fullmatch(w))}
+        parts = [p for p in {p for pair in split.values() for p in pair} if p not in self.known]
+        self.known.update(zip(parts, self._encode_words(parts)))
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in split.items())
+        others = [w for w in words if w not in split]
+        self.known.update(zip(others, self._encode(others)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        split = [t.split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        self.known.update(zip(new, self._encode(new)))
+            self.known = {"": b""}
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn({w for words in split for w in words if w not in self.known})
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
