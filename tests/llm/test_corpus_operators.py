@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
 
 import corpus_pipeline
+from textpulse.llm import language_model
+from textpulse.llm.common import words_of
 from textpulse.llm.contamination import find_leaks
-from textpulse.llm.language_model import WordSeating, score_documents
+from textpulse.llm.language_model import WordSeating, _pack, _pack_sorted, score_documents
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.near_copies import near_copies
 from textpulse.llm.near_vectors import near_vectors
@@ -147,12 +151,35 @@ def test_language_model_learns_which_word_follows_which(spark):
     assert 10 ** (-sum(r["score"] for r in held) / tokens) < 2
 
 
-def test_word_model_averages_sampled_states_only():
-    seating = WordSeating((0.75, 0.5))
+def test_word_model_averages_sampled_states_only(spark):
+    seating = WordSeating((0.75, 0.5), 1)
     seating.totals = [(10.0, 5.0)] * 7
-    one, key = np.array([0]), np.array([7], np.uint64)
-    score = lambda start: seating.log_probabilities(np.array([1]), key, one, one, {"uses": np.array([3]), "spelling": np.array([-5.0], np.float32), "samples": np.array([start + [3, 1, 2] * 3])})
-    assert score([3, 1, 2]) == score([9, 1, 9])
+    one = np.array([0])
+    facts = lambda *samples: {"uses": np.array([3]), "spelling": np.array([-5.0], np.float32), "samples": [np.array([x]) for pair in samples for x in pair]}
+    score = lambda *samples: 10 ** seating.log_probabilities(np.array([0.25]), one, one, facts(*samples))[0]
+    # The mean of three equal samples is one of them; a mix lies at the mean of its samples.
+    a, b = (2.5, 2), (8.5, 9)
+    assert score(a, a, b) == pytest.approx((2 * score(a, a, a) + score(b, b, b)) / 3)
+    state = {"range": 0, "known": _pack_sorted(np.array([7], np.uint64)), "uses": _pack(one), "spelling": _pack(np.array([-5.0], np.float32))}
+    for _ in range(9):
+        state = seating.settle(state, [])[0]
+    assert len(state["samples"]) == 2 * 3
+
+
+def test_unigram_columns_and_contexts_equal_plain_counts(spark, docs, monkeypatch):
+    # Several groups and parts, so that counts are added up and answered across them.
+    monkeypatch.setattr(language_model, "GROUP_DOCUMENTS", 2)
+    rows = docs.select("doc_id", "text").collect()
+    tokens = {r["doc_id"]: [*words_of((r["text"] or "").encode()), b""] for r in rows}
+    held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in tokens}
+    uses = Counter(w for r in rows if not held[r["doc_id"]] for w in tokens[r["doc_id"]])
+    total, floor = sum(uses.values()), math.log10(sum(uses.values()) + 0.5 * (len(uses) + 1))
+    scored = score_documents(docs).collect()
+    assert Counter(r["doc_id"] for r in scored) == Counter(r["doc_id"] for r in rows)
+    for r in scored:
+        mine = tokens[r["doc_id"]]
+        assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (held[r["doc_id"]], len(mine), sum(w in uses for w in mine), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10(uses[w] + 0.5) - floor for w in mine), rel=1e-9)
 
 
 def test_toxicity_is_learned_from_documents(spark, docs, none):

@@ -10,9 +10,12 @@ probabilities of all words and of the end mark (the empty word) sum to one.
 Seating is sampled by Gibbs sweeps and predictive probabilities are averaged over the sweeps.
 Spelling statistics fill a table of fixed size, so they are sampled where the job was
 submitted; word statistics grow with the corpus and stay distributed. Documents are read in
-groups. A group counts its distinct word pairs and deals them out in parts by hash, packed as
-arrays; each part adds up its pairs over all groups and answers in the order it was asked. A pair
-seen once has one table in every sample, so sweeps only visit the pairs seen more often.
+groups. A group counts its distinct word pairs and deals them out in parts by a hash of the pair,
+so a frequent word is spread over all parts; each part adds up its pairs over all groups. Words are
+dealt out in ranges of their hash, one for each part. A sweep seats the pairs of each part, then
+the words of each range; between the two travel sums and answers for the distinct words of a part,
+packed as compressed arrays. A pair seen once has one table in every sample, so sweeps only visit
+the pairs seen more often.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +38,7 @@ DISCOUNTS, STRENGTH = (0.3, 0.5, 0.7), 1.0
 BURN_IN, SAMPLES = 5, 5
 WORD_BURN_IN, WORD_SAMPLES = 3, 3
 CONTEXT_DISCOUNT = 0.75
-GROUP_DOCUMENTS = 4000
+GROUP_DOCUMENTS, PART_GROUPS = 4000, 2
 
 
 def seat(customers: np.ndarray, new_mass: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
@@ -114,11 +118,22 @@ def spelling_model(cells: np.ndarray, counts: np.ndarray, seed: int = 1) -> np.n
     return total / SAMPLES
 
 
-def _tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """All tokens of the texts, their hashes, and the number of tokens of each text."""
-    lists = [[*words_of(t), b""] for t in texts]
-    words = [w for x in lists for w in x]
-    return words, hash_words(words, len(words)), np.array([len(x) for x in lists])
+def _pack(values: np.ndarray) -> bytes:
+    """The values' bytes, compressed with the bytes of equal weight side by side."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T), 1)
+
+
+def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    weights = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(weights.T).view(kind).ravel()
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def _unpack_sorted(packed: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.cumsum(_unpack(packed, kind), dtype=kind)
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -126,23 +141,54 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _cuts(sorted_parts: np.ndarray, parts: int) -> list[tuple[int, slice]]:
+    """The parts that occur, each with its place."""
+    edges = np.searchsorted(sorted_parts, np.arange(parts + 1)).tolist()
+    return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+
+
 def _pair_keys(word: np.ndarray, previous: np.ndarray) -> np.ndarray:
     return mix(word + mix(previous ^ np.uint64(0x9E3779B97F4A7C15)))
 
 
-def word_pairs(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of a token and the one before it: word, previous, part, and each token's pair.
+class GroupTokens:
+    """The tokens of a group of texts: its distinct words by hash, and its distinct pairs by part.
 
-    Pairs are sorted by part, then word: equal values side by side compress well. The end mark
-    closes every text, so it also stands before the first word of the next.
+    A pair is a token and the one before it. The end mark closes every text, so it also stands
+    before the first word of the next.
     """
-    before = np.concatenate((hash_words([b""], 1), hashes[:-1]))
-    keys, first, place = np.unique(_pair_keys(hashes, before), return_index=True, return_inverse=True)
-    order = np.lexsort((hashes[first], _part(keys, parts)))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    first = first[order]
-    return hashes[first], before[first], _part(keys[order], parts), rank[place]
+
+    def __init__(self, texts: list[bytes], parts: int, spelled: bool = False):
+        hashes, sizes, words = [], [], {}
+        for text in texts:
+            found = [*words_of(text), b""]
+            if spelled:
+                words.update(dict.fromkeys(found))
+            hashes.append(hash_words(found, len(found)))
+            sizes.append(len(found))
+        self.sizes, self.words = np.array(sizes), list(words)
+        self.known, self.word_of_token = np.unique(np.concatenate(hashes), return_inverse=True)
+        end = np.searchsorted(self.known, hash_words([b""], 1))
+        pairs, place = np.unique(np.concatenate((end, self.word_of_token[:-1])) * len(self.known) + self.word_of_token, return_inverse=True)
+        previous, word = np.divmod(pairs, len(self.known))
+        part = _part(_pair_keys(self.known[word], self.known[previous]), parts)
+        order = np.argsort(part, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.word, self.previous, self.part, self.pair_of_token = word[order], previous[order], part[order], rank[place]
+
+
+def _rows(rows: list[dict], schema: str) -> pa.Table:
+    """A table of the rows, with NULL where a row lacks a column."""
+    kinds = {"long": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "array<binary>": pa.list_(pa.binary())}
+    return pa.Table.from_pylist(rows, pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(", "))]))
+
+
+CELLS = "part long, bucket long, names binary, word binary, previous binary, n binary, known binary, uses binary, spelling binary"
+COUNTS = "part long, bucket long, range long, pairs binary, places binary, names binary, word binary, previous binary, n binary, served binary, tables binary, known binary, uses binary, spelling binary"
+ANSWERS = "bucket long, part long, range long, kept binary, uses binary, spelling binary, samples array<binary>"
+SUMS = "range long, part long, names binary, served binary, tables binary"
+STATES = "range long, part long, known binary, uses binary, spelling binary, served binary, tables binary, samples array<binary>, base binary, customers double, parents double"
 
 
 def _group_counts(docs: DataFrame, spelling: np.ndarray, parts: int) -> DataFrame:
@@ -150,214 +196,262 @@ def _group_counts(docs: DataFrame, spelling: np.ndarray, parts: int) -> DataFram
     log_spelling = np.log(spelling)
 
     def count(table: pa.Table) -> pa.Table:
-        words, hashes, sizes = _tokens(utf8_values(table.column("text")))
-        used = np.repeat(table.column("train").to_numpy(), sizes)
-        word, previous, part, place = word_pairs(hashes, parts)
-        known, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-        context, symbol, starts = _stream([words[i] for i in first])
-        spelled = np.add.reduceat(log_spelling[context, symbol].astype(np.float64), starts).astype(np.float32)
-        pairs = (word, previous, np.bincount(place, used, len(word)).astype(np.int32))
-        alone = (known, np.bincount(at, used, len(known)).astype(np.int32), spelled)
-        cut = lambda arrays, of: [[x.tobytes() for x in np.split(a, np.searchsorted(of, np.arange(1, parts)))] for a in arrays]
-        columns = [*cut(pairs, part), *cut(alone, _part(known, parts))]
-        bucket = np.full(parts, table.column("bucket")[0].as_py(), np.int64)
-        return pa.table([pa.array(np.arange(parts)), pa.array(bucket), *[pa.array(c, pa.binary()) for c in columns]], names=["part", "bucket", "word", "previous", "n", "known", "uses", "spelling"])
-
-    return docs.groupBy("bucket").applyInArrow(count, "part long, bucket long, word binary, previous binary, n binary, known binary, uses binary, spelling binary")
-
-
-def _joined(table: pa.Table | pa.RecordBatch, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x or b"" for x in table.column(column).to_pylist()), kind)
-
-
-def _whole_counts(groups: DataFrame) -> DataFrame:
-    """The groups' counts added up, packed.
-
-    A row with a ``bucket`` answers that group: ``n`` of its pairs in their order, and its words.
-    The row without one holds the part's pairs seen more than once, and what it knows of words:
-    ``uses`` and ``spelling`` of its own, and for all in its pairs seen once, the number of those
-    that end (``served``) and start (``tables``) with the word.
+        group = GroupTokens(utf8_values(table.column("text")), parts, spelled=True)
+        used = np.repeat(table.column("train").to_numpy(), group.sizes)
+        context, symbol, starts = _stream(group.words)
+        spelled = np.empty(len(group.known), np.float32)
+        spelled[np.searchsorted(group.known, hash_words(group.words, len(group.words)))] = np.add.reduceat(log_spelling[context, symbol].astype(np.float64), starts)
+        n = np.bincount(group.pair_of_token, used).astype(np.int64)
+        uses = np.bincount(group.word_of_token, used).astype(np.int64)
+        bucket, cells = table.column("bucket")[0].as_py(), {}
+        for part, at in _cuts(group.part, parts):
+            own, place = np.unique(np.concatenate((group.word[at], group.previous[at])), return_inverse=True)
+            word, previous = np.split(place.astype(np.int32), 2)
+            cells[part] = {"names": _pack_sorted(group.known[own]), "word": _pack(word), "previous": _pack(previous), "n": _pack(n[at])}
+        for part, at in _cuts(_part(group.known, parts), parts):
+            cells.setdefault(part, {}).update(known=_pack_sorted(group.known[at]), uses=_pack(uses[at]), spelling=_pack(spelled[at]))
+        return _rows([{"part": part, "bucket": bucket, **cell} for part, cell in cells.items()], CELLS)
+
+    return docs.groupBy("bucket").applyInArrow(count, CELLS)
+
+
+def _sums(names: np.ndarray, word: np.ndarray, previous: np.ndarray, tables: np.ndarray, parts: int) -> list[dict]:
+    """For each range of words: tables that serve each word, and tables in its own restaurant."""
+    served, own = (np.bincount(x, tables, len(names)).astype(np.int64) for x in (word, previous))
+    return [{"range": i, "names": _pack_sorted(names[at]), "served": _pack(served[at]), "tables": _pack(own[at])} for i, at in _cuts(_part(names, parts), parts)]
+
+
+def _whole_counts(groups: DataFrame, parts: int) -> DataFrame:
+    """The groups' counts added up, in four kinds of rows.
+
+    - with ``pairs`` or ``places``: where a group finds its pairs (0: not in training, 1: seen once,
+      others from 2 on) and its words;
+    - with ``n``: the part's pairs seen more than once, as places in ``names``;
+    - with ``served``: sums of the part's pairs seen once, for each range of words;
+    - with ``known``: the words of the range.
     """
 
     def add(table: pa.Table) -> pa.Table:
-        word, previous, n = (_joined(table, c, t) for c, t in (("word", np.uint64), ("previous", np.uint64), ("n", np.int32)))
-        _, first, place = np.unique(_pair_keys(word, previous), return_index=True, return_inverse=True)
-        total = np.bincount(place, n, len(first)).astype(np.int64)
-        ends = np.cumsum([len(x) // 4 for x in table.column("n").to_pylist()])[:-1]
-        answers = [x.tobytes() for x in np.split(total[place], ends)]
-        often, once = first[total > 1], first[total == 1]
-        own = _joined(table, "known", np.uint64)
-        known, at = np.unique(np.concatenate((own, word[once], previous[once])), return_inverse=True)
-        own_at, word_at, previous_at = np.split(at, [len(own), len(own) + len(once)])
-        spelling = np.full(len(known), np.nan, np.float32)
-        spelling[own_at] = _joined(table, "spelling", np.float32)
-        sums = (np.bincount(own_at, _joined(table, "uses", np.int32), len(known)), np.bincount(word_at, minlength=len(known)), np.bincount(previous_at, minlength=len(known)))
-        part, none = table.column("part")[0].as_py(), [None] * len(answers)
-        packed = {"previous": previous[often], "spelling": spelling, **dict(zip(("uses", "served", "tables"), (x.astype(np.int64) for x in sums)))}
-        return pa.table({
-            "part": pa.array([part] * (len(answers) + 1), pa.int64()),
-            "bucket": pa.array([*table.column("bucket").to_pylist(), None], pa.int64()),
-            "word": pa.array([*none, word[often].tobytes()], pa.binary()),
-            "n": pa.array([*answers, total[total > 1].tobytes()], pa.binary()),
-            "known": pa.array([*table.column("known").to_pylist(), known.tobytes()], pa.binary()),
-            **{k: pa.array([*none, v.tobytes()], pa.binary()) for k, v in packed.items()},
-        })
-
-    return groups.groupBy("part").applyInArrow(add, "part long, bucket long, word binary, n binary, known binary, previous binary, spelling binary, uses binary, served binary, tables binary")
-
-
-def _unpacked(packed: DataFrame, *columns: str) -> DataFrame:
-    """One row for each value of the packed columns, with the row's bucket."""
-    kinds = {c: np.float32 if c == "spelling" else np.int64 for c in columns}
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [len(x) // 8 for x in batch.column(columns[0]).to_pylist()]
-            buckets = batch.column("bucket").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
-            yield pa.RecordBatch.from_arrays([buckets, *[pa.array(_joined(batch, c, k)) for c, k in kinds.items()]], ["bucket", *columns])
-
-    return packed.select("bucket", *columns).mapInArrow(unpack, "bucket long, " + ", ".join(f"{c} {'float' if k is np.float32 else 'long'}" for c, k in kinds.items()))
+        cells = table.to_pylist()
+        part, out = cells[0]["part"], []
+        held = [c for c in cells if c["names"]]
+        if held:
+            word, previous, n = [], [], []
+            for cell in held:
+                names = _unpack_sorted(cell["names"])
+                word.append(names[_unpack(cell["word"], np.int32)])
+                previous.append(names[_unpack(cell["previous"], np.int32)])
+                n.append(_unpack(cell["n"]))
+            ends = np.cumsum([len(x) for x in n])[:-1]
+            word, previous, n = map(np.concatenate, (word, previous, n))
+            _, first, place = np.unique(_pair_keys(word, previous), return_index=True, return_inverse=True)
+            total = np.bincount(place, n, len(first)).astype(np.int64)
+            often, once = np.flatnonzero(total > 1), first[total == 1]
+            code = np.minimum(total, 1).astype(np.int32)
+            code[often] = np.arange(2, len(often) + 2)
+            out += [{"part": part, "bucket": cell["bucket"], "pairs": _pack(x)} for cell, x in zip(held, np.split(code[place], ends))]
+            for kind, chosen in (("often", first[often]), ("once", once)):
+                names, at = np.unique(np.concatenate((word[chosen], previous[chosen])), return_inverse=True)
+                words, contexts = np.split(at, 2)
+                if kind == "often":
+                    out.append({"part": part, "names": _pack_sorted(names), "word": _pack(words.astype(np.int32)), "previous": _pack(contexts.astype(np.int32)), "n": _pack(total[often])})
+                else:
+                    out += _sums(names, words, contexts, np.ones(len(chosen)), parts)
+        held = [c for c in cells if c["known"]]
+        if held:
+            lists = [_unpack_sorted(c["known"]) for c in held]
+            known, first, place = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
+            uses = np.bincount(place, np.concatenate([_unpack(c["uses"]) for c in held])).astype(np.int64)
+            spelling = np.concatenate([_unpack(c["spelling"], np.float32) for c in held])[first]
+            out.append({"range": part, "known": _pack_sorted(known), "uses": _pack(uses), "spelling": _pack(spelling)})
+            out += [{"range": part, "bucket": c["bucket"], "places": _pack_sorted(x)} for c, x in zip(held, np.split(place, np.cumsum([len(x) for x in lists])[:-1]))]
+        return _rows(out, COUNTS)
+
+    return groups.groupBy("part").applyInArrow(add, COUNTS)
 
 
 class WordSeating:
     """Gibbs sweeps over the word restaurants: one for each preceding word, and their parent.
 
-    A sample is a triple for each word: ``served`` (tables with this dish in all contexts, the
-    parent's customers), ``above`` (the parent's tables with it) and ``tables`` (of the word's own
-    restaurant, as a context). A pair's tables follow from its count and the sample before, so
-    they are drawn again where they are needed and never stored.
+    A sample gives for each word ``base`` (its customers at the parent less the discount of its
+    tables there) and ``tables`` (of the word's own restaurant, as a context). A pair's tables
+    follow from its count and the sample before, so they are drawn again where they are needed and
+    never stored.
     """
 
-    def __init__(self, discounts: tuple[float, float]):
-        self.discounts = discounts
+    def __init__(self, discounts: tuple[float, float], parts: int):
+        self.discounts, self.parts = discounts, parts
         self.totals: list[tuple[float, float]] = []  # per sample: customers and tables of the parent
+        self.states: list[DataFrame] = []  # per sample: words by range, and the answers to each part
 
-    def parent(self, sample: int, served: np.ndarray, above: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        """Probability of words at the parent."""
+    def new_word(self, sample: int) -> float:
+        """Probability that the parent passes a customer on to the spelling model."""
         customers, tables = self.totals[sample]
-        d = self.discounts[1]
-        return (served - d * above + (STRENGTH + d * tables) * np.exp(spelling.astype(np.float64))) / (customers + STRENGTH)
-
-    def pair_tables(self, sample: int, n: np.ndarray, keys: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        """Tables of pairs in a sample, from the context's tables and the parent in the one before."""
-        return seat(n, (STRENGTH + self.discounts[0] * tables) * parent, self.discounts[0], mix(keys + np.uint64(sample)))
+        return (STRENGTH + self.discounts[1] * tables) / (customers + STRENGTH)
 
-    def sweep(self, pairs: DataFrame, words: DataFrame, keep: int) -> DataFrame:
-        """``words`` with one more sample, and the ``keep`` before it; the first has one table for each pair."""
-        sample, d = len(self.totals), self.discounts[1]
+    def parent(self, sample: int, base: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Probability of words at the parent."""
+        return base / (self.totals[sample][0] + STRENGTH) + self.new_word(sample) * np.exp(spelling.astype(np.float64))
+
+    def pair_tables(self, sample: int, pairs: dict, answers: list[dict]) -> tuple[np.ndarray, ...]:
+        """Names, words, contexts and tables of a part's pairs in a sample; ``answers`` are of the sample before."""
+        names, n = _unpack_sorted(pairs["names"]), _unpack(pairs["n"])
+        word, previous = (_unpack(pairs[c], np.int32) for c in ("word", "previous"))
+        if not sample or not len(n):
+            return names, word, previous, np.ones(len(n))
+        answers = sorted(answers, key=lambda x: x["range"])
+        base, tables, spelling = (np.concatenate([_unpack(x[c], kind) for x in answers]) for c, kind in (("base", np.float64), ("tables", np.int64), ("spelling", np.float32)))
+        child = self.discounts[0]
+        new = (STRENGTH + child * tables)[previous] * self.parent(sample - 1, base, spelling)[word]
+        return names, word, previous, seat(n, new, child, mix(_pair_keys(names[word], names[previous]) + np.uint64(sample)))
+
+    def settle(self, state: dict, sums: list[dict]) -> list[dict]:
+        """A range's words after one more sample, and what each part asked about them."""
+        sample, top = len(self.totals), self.discounts[1]
+        known, spelling = _unpack_sorted(state["known"]), _unpack(state["spelling"], np.float32)
+        fixed = [_unpack(state[c]) if state.get(c) else np.zeros(len(known), np.int64) for c in ("served", "tables")]
+        moved, places = [np.zeros(len(known), np.int64) for _ in fixed], []
+        for row in sums:
+            at = np.searchsorted(known, _unpack_sorted(row["names"]))
+            for total, column in zip(fixed if row["part"] is None else moved, ("served", "tables")):
+                total[at] += _unpack(row[column])
+            if row["part"] is not None:
+                places.append((row["part"], at))
+        served, tables = (a + b for a, b in zip(fixed, moved))
+        above = np.minimum(served, 1)
+        if sample:
+            above = seat(served, (STRENGTH + top * self.totals[-1][1]) * np.exp(spelling.astype(np.float64)), top, mix(known + np.uint64(sample))).astype(np.int64)
+        base = served - top * above
+        samples = [*(state.get("samples") or []), _pack(base), _pack(tables)][-2 * WORD_SAMPLES :]
+        new = {c: state[c] for c in ("range", "known", "uses", "spelling")} | {"served": _pack(fixed[0]), "tables": _pack(fixed[1]), "samples": samples, "customers": float(served.sum()), "parents": float(above.sum())}
+        return [new, *[{"range": state["range"], "part": part, "base": _pack(base[at]), "tables": _pack(tables[at]), "spelling": _pack(spelling[at])} for part, at in places]]
+
+    def sweep(self, pairs: DataFrame, words: DataFrame, once: DataFrame) -> None:
+        """Draw one more sample; the first has one table for each pair."""
+        sample = len(self.totals)
+
+        def seat_pairs(pairs: pa.Table, answers: pa.Table) -> pa.Table:
+            rows = []
+            for row in pairs.to_pylist():
+                rows += [{**x, "part": row["part"]} for x in _sums(*self.pair_tables(sample, row, answers.to_pylist()), self.parts)]
+            return _rows(rows, SUMS)
+
+        def seat_words(words: pa.Table, sums: pa.Table) -> pa.Table:
+            return _rows([row for state in words.to_pylist() for row in self.settle(state, sums.to_pylist())], STATES)
+
+        states, self.states = self.states, []  # tables of the session don't travel with the functions
+        before = states[-1] if states else None
+        asked = pairs.groupBy("part").cogroup((before.where("part is not null") if sample else pairs.limit(0)).groupBy("part")).applyInArrow(seat_pairs, SUMS)
         if sample:
-            last = [F.element_at("samples", i).alias(c) for i, c in ((-3, "served"), (-2, "above"))]
-            pairs = pairs.join(words.select("word", "spelling", *last).hint("shuffle_hash"), "word").join(words.select(F.col("word").alias("previous"), F.element_at("samples", -1).alias("tables")).hint("shuffle_hash"), "previous")
-
-        def seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                get = lambda c: batch.column(c).to_numpy()
-                word, previous, found = get("word"), get("previous"), np.ones(batch.num_rows)
-                if sample:
-                    parent = self.parent(sample - 1, get("served"), get("above"), get("spelling"))
-                    found = self.pair_tables(sample, get("n"), _pair_keys(word.view(np.uint64), previous.view(np.uint64)), get("tables"), parent)
-                both, at = np.unique(np.concatenate((word, previous)), return_inverse=True)
-                sums = [np.bincount(x, found, len(both)).astype(np.int64) for x in np.split(at, 2)]
-                yield pa.RecordBatch.from_arrays([pa.array(both), *map(pa.array, sums)], ["word", "more_served", "more_tables"])
-
-        def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                get = lambda c: batch.column(c).to_numpy()
-                served = get("served") + get("more_served")
-                above = np.minimum(served, 1)
-                if sample:
-                    new = (STRENGTH + d * self.totals[-1][1]) * np.exp(get("spelling").astype(np.float64))
-                    above = seat(served, new, d, mix(get("word").view(np.uint64) + np.uint64(sample))).astype(np.int64)
-                new = np.stack([served, above, get("tables") + get("more_tables")], 1)
-                samples = np.concatenate((batch.column("samples").flatten().to_numpy().reshape(len(new), -1), new), 1)[:, -3 * (keep + 1) :]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(new) + 1) * samples.shape[1], pa.int32()), pa.array(samples.ravel()))
-                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names[:-1]], lists], names)
-
-        names = ["word", "uses", "spelling", "served", "tables", "samples"]
-        sums = pairs.mapInArrow(seat_pairs, "word long, more_served long, more_tables long").groupBy("word").agg(F.sum("more_served").alias("more_served"), F.sum("more_tables").alias("more_tables"))
-        words = saved(words.join(sums.hint("shuffle_hash"), "word", "left").na.fill(0, ["more_served", "more_tables"]).mapInArrow(seat_words, words.select(names).schema), "language-model")
-        self.totals.append(tuple(float(x or 0) for x in words.agg(*[F.sum(F.element_at("samples", i)) for i in (-3, -2)]).first()))
-        return words
-
-    def log_probabilities(self, n: np.ndarray, keys: np.ndarray, word: np.ndarray, previous: np.ndarray, known: dict[str, np.ndarray]) -> np.ndarray:
+            words = before.where("part is null")
+        else:
+            asked = asked.unionByName(once)
+        after = saved(words.groupBy("range").cogroup(asked.groupBy("range")).applyInArrow(seat_words, STATES), "language-model")
+        self.totals.append(tuple(float(x or 0) for x in after.agg(F.sum("customers"), F.sum("parents")).first()))
+        self.states = [*states, after][-WORD_SAMPLES - 1 :]
+
+    def log_probabilities(self, kept: np.ndarray, word: np.ndarray, previous: np.ndarray, known: dict[str, np.ndarray]) -> np.ndarray:
         """log10 probability of each pair's word after the previous one, averaged over the last samples.
 
-        The first sample held only tells how pairs are seated in the next.
-        ``known`` holds ``uses``, ``spelling`` and ``samples`` of words, ``word`` and ``previous`` places in it.
+        ``kept`` is the pair's count less the discount of its mean tables. ``known`` holds ``uses``,
+        ``spelling`` and ``samples`` (base and tables in turn) of words, ``word`` and ``previous`` places in it.
         """
-        child, top = self.discounts
-        count = known["samples"].shape[1] // 3
-        mean, fresh, often = np.zeros(len(n)), np.zeros(len(known["uses"])), np.flatnonzero(n > 1)
         customers = known["uses"] + STRENGTH
-        for k in range(count):
-            sample = len(self.totals) - count + k
-            served, above, tables = known["samples"][:, 3 * k : 3 * k + 3].T
-            parent = self.parent(sample, served, above, known["spelling"])
-            if k:
-                drawn = np.minimum(n, 1).astype(np.float64)
-                drawn[often] = self.pair_tables(sample, n[often], keys[often], before[0][previous[often]], before[1][word[often]])
-                open_ = (STRENGTH + child * tables) / customers
-                mean += (n - child * drawn) / customers[previous] + open_[previous] * parent[word]
-                fresh += open_ * (STRENGTH + top * self.totals[sample][1]) / (self.totals[sample][0] + STRENGTH)
-            before = tables, parent
+        mean, fresh = kept / customers[previous], np.zeros(len(customers))
+        for k in range(WORD_SAMPLES):
+            sample = len(self.totals) - WORD_SAMPLES + k
+            base, tables = known["samples"][2 * k : 2 * k + 2]
+            passed_on = (STRENGTH + self.discounts[0] * tables) / customers / WORD_SAMPLES
+            mean += passed_on[previous] * self.parent(sample, base, known["spelling"])[word]
+            fresh += passed_on * self.new_word(sample)
         # an unseen word of thousands of bytes underflows as a product; its logarithm does not
-        unseen = known["spelling"].astype(np.float64)[word] + np.log(fresh / WORD_SAMPLES)[previous]
-        return np.where(known["uses"][word] > 0, np.log(np.maximum(mean / WORD_SAMPLES, 1e-300)), unseen) / math.log(10)
+        unseen = known["spelling"].astype(np.float64)[word] + np.log(fresh)[previous]
+        return np.where(known["uses"][word] > 0, np.log(np.maximum(mean, 1e-300)), unseen) / math.log(10)
 
 
 def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5
 
 
+def _word_totals(words: DataFrame) -> tuple[int, int, int, int]:
+    """Training tokens, distinct words among them, and words used once and twice."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses = [_unpack(x) for x in batch.column("uses").to_pylist()]
+            found = [[int(f(x)) for x in uses] for f in (np.sum, np.count_nonzero, lambda x: np.sum(x == 1), lambda x: np.sum(x == 2))]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["total", "types", "once", "twice"])
+
+    sums = words.select("uses").mapInArrow(count, "total long, types long, once long, twice long")
+    return tuple(int(x or 0) for x in sums.agg(*map(F.sum, sums.columns)).first())
+
+
 def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) -> DataFrame:
     """log10 probability of every whole text, learned from the documents outside one fold.
 
     Returns per document: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end mark),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (add-one-half
     unigram model) and ``score`` (this model). Perplexity is ``10 ** (-score / n_tokens)``.
-    NULL and empty texts are a single end mark; repeated rows count each; with no training
-    document every probability comes from the untrained spelling model.
+    NULL and empty texts are a single end mark; repeated rows count each; other columns are left
+    out; with no training document every probability comes from the untrained spelling model.
     """
     n_groups = max(1, math.ceil(docs.count() / GROUP_DOCUMENTS))
+    parts = math.ceil(n_groups / PART_GROUPS)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.coalesce(id_fold(F.col("doc_id"), folds) == held_out_fold, F.lit(False)).alias("held_out"))
     cells = spelling_counts(docs.where("not held_out")).toPandas()
     spelling = spelling_model(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64))
 
     grouped = docs.select("doc_id", "text", (~F.col("held_out")).cast("double").alias("train"), F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).alias("bucket"))
-    counts = saved(_whole_counts(_group_counts(grouped, spelling, n_groups)), "language-model")
-    answers, whole = counts.where("bucket is not null"), counts.where("bucket is null")
-    pairs = saved(_unpacked(whole, "word", "previous", "n").drop("bucket"), "language-model")
-    words = _unpacked(whole, "known", "uses", "spelling", "served", "tables").withColumn("spelling", F.nanvl("spelling", F.lit(None)))
-    words = words.groupBy(F.col("known").alias("word")).agg(*[F.sum(c).alias(c) if c != "spelling" else F.max(c).alias(c) for c in ("uses", "spelling", "served", "tables")])
-    words = saved(words.withColumn("samples", F.array().cast("array<long>")), "language-model")
-    total, types, once, twice = (int(x or 0) for x in words.agg(F.sum("uses"), *[F.count_if(c) for c in (F.col("uses") > 0, F.col("uses") == 1, F.col("uses") == 2)]).first())
-
-    seating = WordSeating((CONTEXT_DISCOUNT, _discount(once, twice)))
-    for _ in range(1 + WORD_BURN_IN + WORD_SAMPLES):
-        words = seating.sweep(pairs, words, WORD_SAMPLES)
+    counts = saved(_whole_counts(_group_counts(grouped, spelling, parts), parts), "language-model")
+    pairs = counts.where("n is not null").select("part", "names", "word", "previous", "n")
+    words = counts.where("known is not null").select("range", "known", "uses", "spelling")
+    once = counts.where("served is not null").select("range", "part", "names", "served", "tables")
+    total, types, n_once, n_twice = _word_totals(words)
 
-    asked = _unpacked(answers, "known").withColumnRenamed("known", "word").join(words.select("word", "uses", "spelling", "samples").hint("shuffle_hash"), "word")
-    values = answers.select("bucket", "part", "n").unionByName(asked, allowMissingColumns=True)
+    seating = WordSeating((CONTEXT_DISCOUNT, _discount(n_once, n_twice)), parts)
+    for _ in range(1 + WORD_BURN_IN + WORD_SAMPLES):
+        seating.sweep(pairs, words, once)
+    states, seating.states = seating.states, []
+
+    def answer_pairs(asked: pa.Table, held: pa.Table) -> pa.Table:
+        held = held.to_pylist()
+        own = next(x for x in held if x["n"])
+        first = len(seating.totals) - WORD_SAMPLES
+        drawn = [seating.pair_tables(first + k, own, [x for x in held if x["sample"] == k])[-1] for k in range(WORD_SAMPLES)]
+        kept = np.concatenate(([0, 1 - CONTEXT_DISCOUNT], _unpack(own["n"]) - CONTEXT_DISCOUNT * np.mean(drawn, 0))).astype(np.float32)
+        return _rows([{"bucket": x["bucket"], "part": x["part"], "kept": _pack(kept[_unpack(x["pairs"], np.int32)])} for x in asked.to_pylist()], ANSWERS)
+
+    def answer_words(asked: pa.Table, words: pa.Table) -> pa.Table:
+        own = words.to_pylist()[0]
+        uses, spelled, samples = _unpack(own["uses"]), _unpack(own["spelling"], np.float32), [_unpack(x, (np.float64, np.int64)[i % 2]) for i, x in enumerate(own["samples"])]
+        rows = []
+        for x in asked.to_pylist():
+            at = _unpack_sorted(x["places"], np.int64)
+            rows.append({"bucket": x["bucket"], "range": x["range"], "uses": _pack(uses[at]), "spelling": _pack(spelled[at]), "samples": [_pack(s[at]) for s in samples]})
+        return _rows(rows, ANSWERS)
+
+    held = pairs
+    for k, state in enumerate(states[:-1]):
+        held = held.unionByName(state.where("part is not null").select("part", "range", "base", "tables", "spelling", F.lit(k).alias("sample")), allowMissingColumns=True)
+    values = counts.where("pairs is not null").select("part", "bucket", "pairs").groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer_pairs, ANSWERS).unionByName(
+        counts.where("places is not null").select("range", "bucket", "places").groupBy("range").cogroup(states[-1].where("part is null").groupBy("range")).applyInArrow(answer_words, ANSWERS))
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
-        hashes, sizes = _tokens(utf8_values(texts.column("text")))[1:]
-        word, previous, _, place = word_pairs(hashes, n_groups)
-        packed = values.column("part").is_valid()
-        n = _joined(values.filter(packed).sort_by("part"), "n", np.int64)
-        known = values.filter(values.column("word").is_valid())
-        names = known.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(names)
-        facts = {c: known.column(c).to_numpy()[order] for c in ("uses", "spelling")}
-        facts["samples"] = known.column("samples").combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order]
-        at = np.searchsorted(names[order], word)
-        score = seating.log_probabilities(n, _pair_keys(word, previous), at, np.searchsorted(names[order], previous), facts)[place]
-        uses = facts["uses"][at][place]
-        starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+        group = GroupTokens(utf8_values(texts.column("text")), parts)
+        values = values.to_pylist()
+        kept = np.concatenate([_unpack(x["kept"], np.float32) for x in sorted((x for x in values if x["kept"]), key=lambda x: x["part"])])
+        ranges = sorted((x for x in values if x["uses"]), key=lambda x: x["range"])
+        joined = lambda get, kind: np.concatenate([_unpack(get(x), kind) for x in ranges])
+        known = {"uses": joined(lambda x: x["uses"], np.int64), "spelling": joined(lambda x: x["spelling"], np.float32)}
+        known["samples"] = [joined(lambda x, i=i: x["samples"][i], (np.float64, np.int64)[i % 2]) for i in range(2 * WORD_SAMPLES)]
+        score = seating.log_probabilities(kept, group.word, group.previous, known)[group.pair_of_token]
+        uses = known["uses"][group.word_of_token]
+        starts = np.concatenate(([0], np.cumsum(group.sizes)[:-1]))
         return pa.table({
             "doc_id": texts.column("doc_id"),
             "held_out": pa.array(texts.column("train").to_numpy() == 0),
-            "n_tokens": sizes.astype(np.int64),
+            "n_tokens": group.sizes.astype(np.int64),
             "n_known": np.add.reduceat((uses > 0).astype(np.int64), starts),
             "base_sum": np.add.reduceat(np.log10(uses + 0.5), starts),
             "score": np.add.reduceat(score, starts),
