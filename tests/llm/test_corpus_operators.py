@@ -18,7 +18,7 @@ import corpus_pipeline
 from textpulse.llm import language_model
 from textpulse.llm.common import words_of
 from textpulse.llm.contamination import find_leaks
-from textpulse.llm.language_model import WordSeating, _pack, _pack_sorted, score_documents
+from textpulse.llm.language_model import WordSeating, _pack, _pack_sorted, _unpack, score_documents
 from textpulse.llm.mixing import mix_sources
 from textpulse.llm.near_copies import near_copies
 from textpulse.llm.near_vectors import near_vectors
@@ -151,7 +151,7 @@ def test_language_model_learns_which_word_follows_which(spark):
     assert 10 ** (-sum(r["score"] for r in held) / tokens) < 2
 
 
-def test_word_model_averages_sampled_states_only(spark):
+def test_word_model_averages_its_samples():
     seating = WordSeating((0.75, 0.5), 1)
     seating.totals = [(10.0, 5.0)] * 7
     one = np.array([0])
@@ -160,10 +160,18 @@ def test_word_model_averages_sampled_states_only(spark):
     # The mean of three equal samples is one of them; a mix lies at the mean of its samples.
     a, b = (2.5, 2), (8.5, 9)
     assert score(a, a, b) == pytest.approx((2 * score(a, a, a) + score(b, b, b)) / 3)
-    state = {"range": 0, "known": _pack_sorted(np.array([7], np.uint64)), "uses": _pack(one), "spelling": _pack(np.array([-5.0], np.float32))}
-    for _ in range(9):
-        state = seating.settle(state, [])[0]
-    assert len(state["samples"]) == 2 * 3
+
+
+def test_words_are_seated_with_the_sums_of_all_parts():
+    seating = WordSeating((0.75, 0.5), 1)
+    seating.totals = [(10.0, 5.0)]
+    known, count = np.array([7, 8, 9], np.uint64), lambda *x: _pack(np.array(x))
+    words = {"range": 0, "known": _pack_sorted(known), "spelling": _pack(np.full(3, -5, np.float32)), "served": count(1, 0, 0), "tables": count(0, 2, 0)}
+    sums = [{"part": i, "names": _pack_sorted(known[i:]), "served": count(*[40] * (3 - i)), "tables": count(*[1] * (3 - i))} for i in (0, 1)]
+    own, *answers = seating.settle(words, sums)
+    assert own["customers"] == 41 + 80 + 80 and 3 <= own["parents"] <= own["customers"]
+    assert _unpack(own["tables"]).tolist() == [1, 4, 2]
+    assert [_unpack(x["tables"]).tolist() for x in answers] == [[1, 4, 2], [4, 2]]
 
 
 def test_unigram_columns_and_contexts_equal_plain_counts(spark, docs, monkeypatch):

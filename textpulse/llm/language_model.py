@@ -186,9 +186,11 @@ def _rows(rows: list[dict], schema: str) -> pa.Table:
 
 CELLS = "part long, bucket long, names binary, word binary, previous binary, n binary, known binary, uses binary, spelling binary"
 COUNTS = "part long, bucket long, range long, pairs binary, places binary, names binary, word binary, previous binary, n binary, served binary, tables binary, known binary, uses binary, spelling binary"
+SAMPLED = (("base", np.float32), ("tables", np.int64))
 ANSWERS = "bucket long, part long, range long, kept binary, uses binary, spelling binary, samples array<binary>"
 SUMS = "range long, part long, names binary, served binary, tables binary"
-STATES = "range long, part long, known binary, uses binary, spelling binary, served binary, tables binary, samples array<binary>, base binary, customers double, parents double"
+WORDS = "range long, known binary, uses binary, spelling binary, served binary, tables binary"
+SAMPLE_ROWS = "range long, part long, base binary, tables binary, spelling binary, customers double, parents double"
 
 
 def _group_counts(docs: DataFrame, spelling: np.ndarray, parts: int) -> DataFrame:
@@ -270,6 +272,31 @@ def _whole_counts(groups: DataFrame, parts: int) -> DataFrame:
     return groups.groupBy("part").applyInArrow(add, COUNTS)
 
 
+def _add_sums(known: np.ndarray, sums: list[dict]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Sums of parts by word of the range: tables that serve it and tables of its own, and where each part's words are."""
+    served, tables = np.zeros((2, len(known)), np.int64)
+    places = [np.searchsorted(known, _unpack_sorted(x["names"])) for x in sums]
+    for at, x in zip(places, sums):
+        served[at] += _unpack(x["served"])
+        tables[at] += _unpack(x["tables"])
+    return served, tables, places
+
+
+def _whole_words(counts: DataFrame) -> DataFrame:
+    """The words of each range, with the tables of the pairs seen once, which no sample changes."""
+
+    def add(words: pa.Table, sums: pa.Table) -> pa.Table:
+        rows = words.to_pylist()
+        for row in rows:
+            served, tables, _ = _add_sums(_unpack_sorted(row["known"]), sums.to_pylist())
+            row |= {"served": _pack(served), "tables": _pack(tables)}
+        return _rows(rows, WORDS)
+
+    words = counts.where("known is not null").select("range", "known", "uses", "spelling")
+    once = counts.where("served is not null").select("range", "names", "served", "tables")
+    return words.groupBy("range").cogroup(once.groupBy("range")).applyInArrow(add, WORDS)
+
+
 class WordSeating:
     """Gibbs sweeps over the word restaurants: one for each preceding word, and their parent.
 
@@ -282,7 +309,7 @@ class WordSeating:
     def __init__(self, discounts: tuple[float, float], parts: int):
         self.discounts, self.parts = discounts, parts
         self.totals: list[tuple[float, float]] = []  # per sample: customers and tables of the parent
-        self.states: list[DataFrame] = []  # per sample: words by range, and the answers to each part
+        self.samples: list[DataFrame] = []  # the last ones: words by range, and the answers to each part
 
     def new_word(self, sample: int) -> float:
         """Probability that the parent passes a customer on to the spelling model."""
@@ -300,33 +327,25 @@ class WordSeating:
         if not sample or not len(n):
             return names, word, previous, np.ones(len(n))
         answers = sorted(answers, key=lambda x: x["range"])
-        base, tables, spelling = (np.concatenate([_unpack(x[c], kind) for x in answers]) for c, kind in (("base", np.float64), ("tables", np.int64), ("spelling", np.float32)))
+        base, tables, spelling = (np.concatenate([_unpack(x[c], kind) for x in answers]) for c, kind in (("base", np.float32), ("tables", np.int64), ("spelling", np.float32)))
         child = self.discounts[0]
         new = (STRENGTH + child * tables)[previous] * self.parent(sample - 1, base, spelling)[word]
         return names, word, previous, seat(n, new, child, mix(_pair_keys(names[word], names[previous]) + np.uint64(sample)))
 
-    def settle(self, state: dict, sums: list[dict]) -> list[dict]:
-        """A range's words after one more sample, and what each part asked about them."""
+    def settle(self, words: dict, sums: list[dict]) -> list[dict]:
+        """One more sample of a range's words, and what each part asked about them."""
         sample, top = len(self.totals), self.discounts[1]
-        known, spelling = _unpack_sorted(state["known"]), _unpack(state["spelling"], np.float32)
-        fixed = [_unpack(state[c]) if state.get(c) else np.zeros(len(known), np.int64) for c in ("served", "tables")]
-        moved, places = [np.zeros(len(known), np.int64) for _ in fixed], []
-        for row in sums:
-            at = np.searchsorted(known, _unpack_sorted(row["names"]))
-            for total, column in zip(fixed if row["part"] is None else moved, ("served", "tables")):
-                total[at] += _unpack(row[column])
-            if row["part"] is not None:
-                places.append((row["part"], at))
-        served, tables = (a + b for a, b in zip(fixed, moved))
+        known, spelling = _unpack_sorted(words["known"]), _unpack(words["spelling"], np.float32)
+        served, tables, places = _add_sums(known, sums)
+        served, tables = served + _unpack(words["served"]), tables + _unpack(words["tables"])
         above = np.minimum(served, 1)
         if sample:
-            above = seat(served, (STRENGTH + top * self.totals[-1][1]) * np.exp(spelling.astype(np.float64)), top, mix(known + np.uint64(sample))).astype(np.int64)
-        base = served - top * above
-        samples = [*(state.get("samples") or []), _pack(base), _pack(tables)][-2 * WORD_SAMPLES :]
-        new = {c: state[c] for c in ("range", "known", "uses", "spelling")} | {"served": _pack(fixed[0]), "tables": _pack(fixed[1]), "samples": samples, "customers": float(served.sum()), "parents": float(above.sum())}
-        return [new, *[{"range": state["range"], "part": part, "base": _pack(base[at]), "tables": _pack(tables[at]), "spelling": _pack(spelling[at])} for part, at in places]]
+            above = seat(served, (STRENGTH + top * self.totals[-1][1]) * np.exp(spelling.astype(np.float64)), top, mix(known + np.uint64(sample)))
+        base = (served - top * above).astype(np.float32)
+        own = {"range": words["range"], "base": _pack(base), "tables": _pack(tables), "customers": float(served.sum()), "parents": float(above.sum())}
+        return [own, *[{"range": words["range"], "part": x["part"], "base": _pack(base[at]), "tables": _pack(tables[at]), "spelling": _pack(spelling[at])} for x, at in zip(sums, places)]]
 
-    def sweep(self, pairs: DataFrame, words: DataFrame, once: DataFrame) -> None:
+    def sweep(self, pairs: DataFrame, words: DataFrame) -> None:
         """Draw one more sample; the first has one table for each pair."""
         sample = len(self.totals)
 
@@ -337,18 +356,14 @@ class WordSeating:
             return _rows(rows, SUMS)
 
         def seat_words(words: pa.Table, sums: pa.Table) -> pa.Table:
-            return _rows([row for state in words.to_pylist() for row in self.settle(state, sums.to_pylist())], STATES)
+            return _rows([x for row in words.to_pylist() for x in self.settle(row, sums.to_pylist())], SAMPLE_ROWS)
 
-        states, self.states = self.states, []  # tables of the session don't travel with the functions
-        before = states[-1] if states else None
-        asked = pairs.groupBy("part").cogroup((before.where("part is not null") if sample else pairs.limit(0)).groupBy("part")).applyInArrow(seat_pairs, SUMS)
-        if sample:
-            words = before.where("part is null")
-        else:
-            asked = asked.unionByName(once)
-        after = saved(words.groupBy("range").cogroup(asked.groupBy("range")).applyInArrow(seat_words, STATES), "language-model")
-        self.totals.append(tuple(float(x or 0) for x in after.agg(F.sum("customers"), F.sum("parents")).first()))
-        self.states = [*states, after][-WORD_SAMPLES - 1 :]
+        samples, self.samples = self.samples, []  # tables of the session don't travel with the functions
+        answers = samples[-1].where("part is not null") if samples else pairs.limit(0)
+        sums = pairs.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(seat_pairs, SUMS)
+        new = saved(words.groupBy("range").cogroup(sums.groupBy("range")).applyInArrow(seat_words, SAMPLE_ROWS), "language-model")
+        self.totals.append(tuple(float(x or 0) for x in new.agg(F.sum("customers"), F.sum("parents")).first()))
+        self.samples = [*samples, new][-WORD_SAMPLES - 1 :]
 
     def log_probabilities(self, kept: np.ndarray, word: np.ndarray, previous: np.ndarray, known: dict[str, np.ndarray]) -> np.ndarray:
         """log10 probability of each pair's word after the previous one, averaged over the last samples.
@@ -405,14 +420,13 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
     grouped = docs.select("doc_id", "text", (~F.col("held_out")).cast("double").alias("train"), F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).alias("bucket"))
     counts = saved(_whole_counts(_group_counts(grouped, spelling, parts), parts), "language-model")
     pairs = counts.where("n is not null").select("part", "names", "word", "previous", "n")
-    words = counts.where("known is not null").select("range", "known", "uses", "spelling")
-    once = counts.where("served is not null").select("range", "part", "names", "served", "tables")
+    words = saved(_whole_words(counts), "language-model")
     total, types, n_once, n_twice = _word_totals(words)
 
     seating = WordSeating((CONTEXT_DISCOUNT, _discount(n_once, n_twice)), parts)
     for _ in range(1 + WORD_BURN_IN + WORD_SAMPLES):
-        seating.sweep(pairs, words, once)
-    states, seating.states = seating.states, []
+        seating.sweep(pairs, words)
+    samples, seating.samples = seating.samples, []
 
     def answer_pairs(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.to_pylist()
@@ -423,19 +437,22 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
         return _rows([{"bucket": x["bucket"], "part": x["part"], "kept": _pack(kept[_unpack(x["pairs"], np.int32)])} for x in asked.to_pylist()], ANSWERS)
 
     def answer_words(asked: pa.Table, words: pa.Table) -> pa.Table:
-        own = words.to_pylist()[0]
-        uses, spelled, samples = _unpack(own["uses"]), _unpack(own["spelling"], np.float32), [_unpack(x, (np.float64, np.int64)[i % 2]) for i, x in enumerate(own["samples"])]
+        words = sorted(words.to_pylist(), key=lambda x: x["sample"])
+        uses, spelled = _unpack(words[0]["uses"]), _unpack(words[0]["spelling"], np.float32)
+        drawn = [_unpack(x[c], kind) for x in words[1:] for c, kind in SAMPLED]
         rows = []
         for x in asked.to_pylist():
             at = _unpack_sorted(x["places"], np.int64)
-            rows.append({"bucket": x["bucket"], "range": x["range"], "uses": _pack(uses[at]), "spelling": _pack(spelled[at]), "samples": [_pack(s[at]) for s in samples]})
+            rows.append({"bucket": x["bucket"], "range": x["range"], "uses": _pack(uses[at]), "spelling": _pack(spelled[at]), "samples": [_pack(s[at]) for s in drawn]})
         return _rows(rows, ANSWERS)
 
-    held = pairs
-    for k, state in enumerate(states[:-1]):
-        held = held.unionByName(state.where("part is not null").select("part", "range", "base", "tables", "spelling", F.lit(k).alias("sample")), allowMissingColumns=True)
+    held, known_words = pairs, words.select("range", "uses", "spelling", F.lit(-1).alias("sample"))
+    for k in range(WORD_SAMPLES):
+        told = samples[k].where("part is not null").select("part", "range", "base", "tables", "spelling", F.lit(k).alias("sample"))
+        held = held.unionByName(told, allowMissingColumns=True)
+        known_words = known_words.unionByName(samples[k + 1].where("part is null").select("range", "base", "tables", F.lit(k).alias("sample")), allowMissingColumns=True)
     values = counts.where("pairs is not null").select("part", "bucket", "pairs").groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer_pairs, ANSWERS).unionByName(
-        counts.where("places is not null").select("range", "bucket", "places").groupBy("range").cogroup(states[-1].where("part is null").groupBy("range")).applyInArrow(answer_words, ANSWERS))
+        counts.where("places is not null").select("range", "bucket", "places").groupBy("range").cogroup(known_words.groupBy("range")).applyInArrow(answer_words, ANSWERS))
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
         group = GroupTokens(utf8_values(texts.column("text")), parts)
@@ -444,7 +461,7 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
         ranges = sorted((x for x in values if x["uses"]), key=lambda x: x["range"])
         joined = lambda get, kind: np.concatenate([_unpack(get(x), kind) for x in ranges])
         known = {"uses": joined(lambda x: x["uses"], np.int64), "spelling": joined(lambda x: x["spelling"], np.float32)}
-        known["samples"] = [joined(lambda x, i=i: x["samples"][i], (np.float64, np.int64)[i % 2]) for i in range(2 * WORD_SAMPLES)]
+        known["samples"] = [joined(lambda x, i=i: x["samples"][i], kind) for i, (_, kind) in enumerate(SAMPLED * WORD_SAMPLES)]
         score = seating.log_probabilities(kept, group.word, group.previous, known)[group.pair_of_token]
         uses = known["uses"][group.word_of_token]
         starts = np.concatenate(([0], np.cumsum(group.sizes)[:-1]))
