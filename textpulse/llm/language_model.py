@@ -327,7 +327,7 @@ class WordSeating:
         if not sample or not len(n):
             return names, word, previous, np.ones(len(n))
         answers = sorted(answers, key=lambda x: x["range"])
-        base, tables, spelling = (np.concatenate([_unpack(x[c], kind) for x in answers]) for c, kind in (("base", np.float32), ("tables", np.int64), ("spelling", np.float32)))
+        base, tables, spelling = (np.concatenate([_unpack(x[c], kind) for x in answers if x[c]]) for c, kind in (("base", np.float32), ("tables", np.int64), ("spelling", np.float32)))
         child = self.discounts[0]
         new = (STRENGTH + child * tables)[previous] * self.parent(sample - 1, base, spelling)[word]
         return names, word, previous, seat(n, new, child, mix(_pair_keys(names[word], names[previous]) + np.uint64(sample)))
@@ -343,10 +343,13 @@ class WordSeating:
             above = seat(served, (STRENGTH + top * self.totals[-1][1]) * np.exp(spelling.astype(np.float64)), top, mix(known + np.uint64(sample)))
         base = (served - top * above).astype(np.float32)
         own = {"range": words["range"], "base": _pack(base), "tables": _pack(tables), "customers": float(served.sum()), "parents": float(above.sum())}
-        return [own, *[{"range": words["range"], "part": x["part"], "base": _pack(base[at]), "tables": _pack(tables[at]), "spelling": _pack(spelling[at])} for x, at in zip(sums, places)]]
+        return [own, *[{"range": words["range"], "part": x["part"], "base": _pack(base[at]), "tables": _pack(tables[at]), "spelling": None if sample else _pack(spelling[at])} for x, at in zip(sums, places)]]
 
-    def sweep(self, pairs: DataFrame, words: DataFrame) -> None:
-        """Draw one more sample; the first has one table for each pair."""
+    def sweep(self, pairs: DataFrame, words: DataFrame, spelled: DataFrame | None) -> None:
+        """Draw one more sample; the first has one table for each pair.
+
+        Only the first sample tells the parts how their words are spelled; later sweeps get that as ``spelled``.
+        """
         sample = len(self.totals)
 
         def seat_pairs(pairs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -359,7 +362,7 @@ class WordSeating:
             return _rows([x for row in words.to_pylist() for x in self.settle(row, sums.to_pylist())], SAMPLE_ROWS)
 
         samples, self.samples = self.samples, []  # tables of the session don't travel with the functions
-        answers = samples[-1].where("part is not null") if samples else pairs.limit(0)
+        answers = samples[-1].where("part is not null").select("part", "range", "base", "tables").unionByName(spelled, allowMissingColumns=True) if samples else pairs.limit(0)
         sums = pairs.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(seat_pairs, SUMS)
         new = saved(words.groupBy("range").cogroup(sums.groupBy("range")).applyInArrow(seat_words, SAMPLE_ROWS), "language-model")
         self.totals.append(tuple(float(x or 0) for x in new.agg(F.sum("customers"), F.sum("parents")).first()))
@@ -424,15 +427,18 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
     total, types, n_once, n_twice = _word_totals(words)
 
     seating = WordSeating((CONTEXT_DISCOUNT, _discount(n_once, n_twice)), parts)
+    spelled = None
     for _ in range(1 + WORD_BURN_IN + WORD_SAMPLES):
-        seating.sweep(pairs, words)
+        seating.sweep(pairs, words, spelled)
+        if spelled is None:
+            spelled = seating.samples[0].where("part is not null").select("part", "range", "spelling")
     samples, seating.samples = seating.samples, []
 
     def answer_pairs(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.to_pylist()
         own = next(x for x in held if x["n"])
         first = len(seating.totals) - WORD_SAMPLES
-        drawn = [seating.pair_tables(first + k, own, [x for x in held if x["sample"] == k])[-1] for k in range(WORD_SAMPLES)]
+        drawn = [seating.pair_tables(first + k, own, [x for x in held if x["sample"] in (k, -1)])[-1] for k in range(WORD_SAMPLES)]
         kept = np.concatenate(([0, 1 - CONTEXT_DISCOUNT], _unpack(own["n"]) - CONTEXT_DISCOUNT * np.mean(drawn, 0))).astype(np.float32)
         return _rows([{"bucket": x["bucket"], "part": x["part"], "kept": _pack(kept[_unpack(x["pairs"], np.int32)])} for x in asked.to_pylist()], ANSWERS)
 
@@ -446,9 +452,10 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
             rows.append({"bucket": x["bucket"], "range": x["range"], "uses": _pack(uses[at]), "spelling": _pack(spelled[at]), "samples": [_pack(s[at]) for s in drawn]})
         return _rows(rows, ANSWERS)
 
-    held, known_words = pairs, words.select("range", "uses", "spelling", F.lit(-1).alias("sample"))
+    held = pairs.unionByName(spelled.withColumn("sample", F.lit(-1)), allowMissingColumns=True)
+    known_words = words.select("range", "uses", "spelling", F.lit(-1).alias("sample"))
     for k in range(WORD_SAMPLES):
-        told = samples[k].where("part is not null").select("part", "range", "base", "tables", "spelling", F.lit(k).alias("sample"))
+        told = samples[k].where("part is not null").select("part", "range", "base", "tables", F.lit(k).alias("sample"))
         held = held.unionByName(told, allowMissingColumns=True)
         known_words = known_words.unionByName(samples[k + 1].where("part is null").select("range", "base", "tables", F.lit(k).alias("sample")), allowMissingColumns=True)
     values = counts.where("pairs is not null").select("part", "bucket", "pairs").groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer_pairs, ANSWERS).unionByName(
