@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from textpulse.llm.linking import comparison_cells
 from textpulse.llm.mixing import mix_sources
+from textpulse.llm.near_vectors import BLOCK, MISS, hash_shape, links_within, near_vectors
 from textpulse.llm.tool_chats import check_call, format_tool_chats, schema_error
 from textpulse.llm.toxicity import AT_ONCE, STRIDE, WINDOW
 
@@ -86,3 +88,38 @@ def test_near_copies_go_whatever_the_other_columns_are_called(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r["first"] for r in kept.collect()) == ["a", "c", "d", "e", "f"]
+
+
+def test_a_hot_bucket_is_compared_whole_and_dealt_out_once(spark):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((3, 8))[rng.integers(0, 3, 1500)] + rng.standard_normal((1500, 8)) * 0.3
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    upper, weight = np.arange(1500) % 2 == 1, rng.integers(1, 4, 1500)
+    for sides in (np.zeros(1500, bool), upper):
+        near = (unit @ unit.T >= 0.93) & ~np.eye(1500, dtype=bool) & ((sides[:, None] != sides) | ~sides.any())
+        links, group = links_within(x, weight, np.zeros((1500, 0), np.uint32), sides, 0.93)
+        assert near.sum() > 1500 and links.tolist() == (near @ weight).tolist()
+        first, before = np.arange(1500), None
+        while before is None or (first != before).any():
+            before = first
+            first = np.array([min(first[n].min(initial=i), first[i]) for i, n in enumerate(near)])
+        assert group.tolist() == first.tolist()
+    hot = lambda n: comparison_cells(spark.range(n).select("id", F.lit(1).alias("key")), "id", BLOCK).count()
+    assert hot(3_000) == 3_000 and hot(15_000) == 15_000
+
+
+def test_hashes_grow_with_the_labels():
+    small, large = hash_shape(1000, 0.93), hash_shape(10**9, 0.93)
+    assert small[0] == 14 and 10**9 / 2 ** large[0] <= 64
+    for bits, tables in (small, large):
+        assert (1 - (1 - np.arccos(0.93) / np.pi) ** bits) ** tables <= MISS
+    assert hash_shape(0, 1.0)[1] >= 1
+
+
+def test_vectors_with_other_columns_and_none_at_all(spark):
+    # The columns have the names of the steps' own ones.
+    rows = [(1, [1.0, 0.0], 1, "a", 5), (2, [1.0, 0.1], 1, "b", 5), (2, [1.0, 0.1], 1, "b", 5), (3, [0.0, 1.0], 1, None, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, hashes string, weight int")
+    got = sorted(tuple(r) for r in near_vectors(vectors).collect())
+    assert got == [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True)]
+    assert near_vectors(vectors.limit(0)).count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,18 @@ def comparison_cells(members: DataFrame, id_column: str, block: int) -> DataFram
     )
 
 
+def joined(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Groups of rows, each named by its smallest row, once rows ``i`` and ``j`` are linked pairwise."""
+    while len(i):
+        a, b = group[i], group[j]
+        apart = a != b
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group != group[group]).any():
+            group = group[group]
+    return group
+
+
 def connected_components(edges: DataFrame, job: str) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every id that has a link.
 
