@@ -16,10 +16,9 @@ from textpulse.workspace import new_run_dir
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as Parquet under the session's shared folder and read back.
+def written(df: DataFrame, job: str) -> str:
+    """Path of ``df`` written as Parquet under the session's shared folder.
 
-    Later steps then start from files that survive lost executors, and nothing upstream runs twice.
     The shuffle files behind the table are freed once it is written.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
@@ -29,7 +28,21 @@ def saved(df: DataFrame, job: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written under the session's shared folder and read back.
+
+    Later steps then start from files that survive lost executors, and nothing upstream runs twice.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(written(df, job))
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that ``written`` made in this run, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def id_fold(doc_id: Column, folds: int = 5) -> Column:

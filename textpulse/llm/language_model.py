@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.llm.common import hash_words, id_fold, mix, saved, utf8_values, words_of
+from textpulse.llm.common import discard, hash_words, id_fold, mix, saved, utf8_values, words_of, written
 
 SPACE = 32
 # One restaurant per preceding byte and low five bits of the byte before it (a letter's identity).
@@ -310,6 +310,7 @@ class WordSeating:
         self.discounts, self.parts = discounts, parts
         self.totals: list[tuple[float, float]] = []  # per sample: customers and tables of the parent
         self.samples: list[DataFrame] = []  # the last ones: words by range, and the answers to each part
+        self.paths: list[str] = []  # where they are stored
 
     def new_word(self, sample: int) -> float:
         """Probability that the parent passes a customer on to the spelling model."""
@@ -364,9 +365,12 @@ class WordSeating:
         samples, self.samples = self.samples, []  # tables of the session don't travel with the functions
         answers = samples[-1].where("part is not null").select("part", "range", "base", "tables").unionByName(spelled, allowMissingColumns=True) if samples else pairs.limit(0)
         sums = pairs.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(seat_pairs, SUMS)
-        new = saved(words.groupBy("range").cogroup(sums.groupBy("range")).applyInArrow(seat_words, SAMPLE_ROWS), "language-model")
+        self.paths.append(written(words.groupBy("range").cogroup(sums.groupBy("range")).applyInArrow(seat_words, SAMPLE_ROWS), "language-model"))
+        new = words.sparkSession.read.schema(SAMPLE_ROWS).parquet(self.paths[-1])
         self.totals.append(tuple(float(x or 0) for x in new.agg(F.sum("customers"), F.sum("parents")).first()))
         self.samples = [*samples, new][-WORD_SAMPLES - 1 :]
+        if len(self.paths) > len(self.samples):  # the averages don't read the oldest any more
+            discard(words.sparkSession, self.paths.pop(0))
 
     def log_probabilities(self, kept: np.ndarray, word: np.ndarray, previous: np.ndarray, known: dict[str, np.ndarray]) -> np.ndarray:
         """log10 probability of each pair's word after the previous one, averaged over the last samples.
@@ -431,7 +435,7 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) ->
     for _ in range(1 + WORD_BURN_IN + WORD_SAMPLES):
         seating.sweep(pairs, words, spelled)
         if spelled is None:
-            spelled = seating.samples[0].where("part is not null").select("part", "range", "spelling")
+            spelled = saved(seating.samples[0].where("part is not null").select("part", "range", "spelling"), "language-model")
     samples, seating.samples = seating.samples, []
 
     def answer_pairs(asked: pa.Table, held: pa.Table) -> pa.Table:
