@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from textpulse.llm.collocations import find_collocations, sort_suffixes
-from textpulse.llm.packing import pack_pieces, place, token_pieces, training_sequences
+from textpulse.llm.packing import WordEncoder, pack_pieces, place, token_pieces, training_sequences
 from textpulse.llm.whitening import plane_moments, whiten
 
 WORDS = "salt lake city north gate old river stone bridge light".split()
@@ -129,6 +129,19 @@ def test_pieces_hold_the_tokens_of_whole_texts(spark, file):
     assert found == want
 
 
+def test_new_words_are_encoded_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    sent, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = [f"{i:06}".translate(letters) for i in range(700_000)]  # made up
+    first = encoder.encode([" ".join(words)])
+    sent.clear()
+    assert encoder.encode([" ".join(words[:1000]), "aaaaaa, newword."]) == encode([" ".join(words[:1000]), "aaaaaa, newword."])
+    assert {w for text in sent for w in text.split()} == {",", "newword", "."} and first == encode([" ".join(words)])
+
+
 def test_sequences_hold_every_piece_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     docs = spark.createDataFrame([(i % 7, t) for i, t in enumerate(ODD_TEXTS * 3)], "doc_id int, text string")

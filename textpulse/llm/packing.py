@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ CAPACITY, END = 2048, 0
 # Pieces packed together; each such part wastes less than about one sequence.
 PART_PIECES = 200_000
 # Distinct words a worker remembers before it starts afresh, and characters it splits at once.
-REMEMBERED, CHUNK = 600_000, 1_000_000
-# Letters, and perhaps marks after them.
-PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?#*&]*)")
+REMEMBERED, CHUNK = 1_200_000, 1_000_000
+# Letters, and perhaps marks after them, alone in their line.
+PLAIN = re.compile(r"^([^\W\d_]+)([.,;:!?#*&]*)$", re.MULTILINE)
 
 
 class WordEncoder:
@@ -61,11 +62,13 @@ class WordEncoder:
         return [ids[a:b] for a, b in zip(ends, ends[1:])] if len(ends) == len(words) + 1 else self._encode(words)
 
     def _learn(self, words: set[str]) -> None:
-        split = {w: m.groups() for w in words if (m := PLAIN.fullmatch(w))}
-        parts = [p for p in {p for pair in split.values() for p in pair} if p not in self.known]
+        pairs = PLAIN.findall("\n".join(words))
+        heads, marks = [a for a, _ in pairs], [b for _, b in pairs]
+        parts = list({*heads, *marks}.difference(self.known))
         self.known.update(zip(parts, self._encode_words(parts)))
-        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in split.items())
-        others = [w for w in words if w not in split]
+        plain, ids = list(map(add, heads, marks)), self.known.__getitem__
+        self.known.update(zip(plain, map(add, map(ids, heads), map(ids, marks))))
+        others = list(words.difference(plain))
         self.known.update(zip(others, self._encode(others)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -74,7 +77,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn({w for words in split for w in words if w not in self.known})
+        self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
