@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from textpulse.llm.collocations import find_collocations, sort_suffixes
+from textpulse.llm.collocations import find_collocations, sort_suffixes, unpacked
 from textpulse.llm.packing import WordEncoder, pack_pieces, place, token_pieces, training_sequences
 from textpulse.llm.whitening import plane_moments, whiten
 
@@ -78,6 +80,22 @@ def test_quicksort_counts_each_phrase_once():
     assert dict((tuple(words[:size, row].tolist()), n) for row, size, n in sort_suffixes(words, uses, 30, 5)) == dict(want)
 
 
+def test_unpacking_suffixes_needs_little_more_than_their_size():
+    rng, rows, want = np.random.default_rng(4), [], []
+    for i in range(40):
+        known = np.sort(rng.choice(np.arange(1, 90_000, dtype=np.uint64), 5000, replace=False))
+        at = rng.integers(0, 5000, (4, 20_000)).astype(np.int32)
+        rows.append({"depth": 1 + i % 2, "known": known.tobytes(), "words": at.tobytes(), "uses": np.full(20_000, i, np.int32).tobytes()})
+        want += [known[at]] if i % 2 == 0 else []
+    part = pa.Table.from_pylist(rows)
+    tracemalloc.start()
+    known, words, uses = unpacked(part, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (known[words] == np.concatenate(want, 1)).all() and uses.tolist() == np.repeat(np.arange(0, 40, 2), 20_000).tolist()
+    assert peak < 1.5 * part.nbytes / 2
+
+
 def test_bit_planes_give_exact_products():
     for spread in (1, 60, 2**40):
         x = np.random.default_rng(1).integers(-spread, spread + 1, (777, 5))

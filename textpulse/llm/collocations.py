@@ -27,7 +27,7 @@ LONGEST, LEAST, TOP = 4, 30, 2000
 ABSORBED = 80  # percent of a phrase's uses that lie inside a longer phrase and make it redundant
 NO_LANGUAGE = "und"
 # Text bytes split at once, text bytes whose suffixes are sorted as one part, and counters for each part.
-CHUNK, PART_BYTES, SLOTS_PER_PART, MOST_SLOTS = 4_000_000, 10_000_000, 64, 2**20
+CHUNK, PART_BYTES, SLOTS_PER_PART, MOST_SLOTS = 2_000_000, 10_000_000, 64, 2**20
 # Separators of pieces become a mark of their own; A-Z become lower case.
 BREAK = b"."
 FOLDED = bytes(46 if b in b".,;:!?" or 10 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -38,7 +38,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
     for batch in batches:
         held: dict[str, list[bytes]] = {}
         size = dict.fromkeys(batch.column("lang").unique().to_pylist(), 0)
-        for last, (lang, text) in enumerate(zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()), 1 - batch.num_rows):
+        for last, (lang, text) in enumerate(zip(batch.column("lang").to_pylist(), (t.as_py() for t in batch.column("text").cast(pa.binary()))), 1 - batch.num_rows):
             held.setdefault(lang, []).append(text or b"")
             size[lang] += len(text or b"")
             for full in list(held) if last == 0 else [lang] if size[lang] >= CHUNK else []:
@@ -121,6 +121,7 @@ def _dealt_suffixes(docs: DataFrame, routes: Routes) -> DataFrame:
             part, depth = routes.route(prefixes)
             order = np.lexsort((prefixes[-1], part * (LONGEST + 1) + depth))
             words, part, depth = words[:, order], part[order], depth[order]
+            del prefixes, order
             new = np.concatenate(([True], (words[:, 1:] != words[:, :-1]).any(0)))
             first = np.flatnonzero(new)
             uses = np.diff(np.append(first, len(new))).astype(np.int32)
@@ -161,18 +162,30 @@ def sort_suffixes(words: np.ndarray, uses: np.ndarray, least: int, whole_from: i
                     stack.append((other, place))
 
 
+def unpacked(part: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, suffixes as numbers of those hashes, and uses, of the rows that ``depth`` words decided.
+
+    Several tasks share an executor's memory, so the packed arrays are read in place and unpacked one by one.
+    """
+    rows = np.flatnonzero(part.column("depth").to_numpy() == depth).tolist()
+    known, packed, uses = ([np.frombuffer(part.column(name)[i].as_buffer(), kind) for i in rows] for name, kind in (("known", np.uint64), ("words", np.int32), ("uses", np.int32)))
+    starts = np.cumsum([1, *map(len, known)]).tolist()
+    known, numbers = np.unique(np.concatenate(([np.uint64(0)], *known)), return_inverse=True)
+    numbers, uses = numbers.astype(np.int32), np.concatenate(uses)
+    words, at = np.empty((LONGEST, len(uses)), np.int32), 0
+    for start, end, x in zip(starts, starts[1:], packed):
+        words[:, at : at + len(x) // LONGEST] = numbers[start:end][x.reshape(LONGEST, -1)]
+        at += len(x) // LONGEST
+    return known, words, uses
+
+
 def _phrase_counts(dealt: DataFrame, least: int) -> DataFrame:
     """Phrases of two words or more (arrays of word hashes) with at least ``least`` uses."""
 
     def sort(part: pa.Table) -> pa.Table:
         phrases, counts = [], []
         for depth in part.column("depth").unique().to_pylist():
-            rows = part.filter(pa.compute.equal(part.column("depth"), depth))
-            lists = [np.frombuffer(x, np.uint64) for x in rows.column("known").to_pylist()]
-            known, numbers = np.unique(np.concatenate(([np.uint64(0)], *lists)), return_inverse=True)
-            starts = np.cumsum([1, *map(len, lists)])
-            words = np.concatenate([numbers[s + np.frombuffer(x, np.int32).reshape(LONGEST, -1)] for s, x in zip(starts, rows.column("words").to_pylist())], 1).astype(np.int32)
-            uses = np.concatenate([np.frombuffer(x, np.int32) for x in rows.column("uses").to_pylist()]).astype(np.int64)
+            known, words, uses = unpacked(part, depth)
             for row, size, count in sort_suffixes(words, uses, least, depth):
                 phrases.append(known[words[:size, row]].view(np.int64))
                 counts.append(count)
